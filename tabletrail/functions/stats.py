@@ -108,7 +108,11 @@ def t_quantile(prob: float, df: float) -> float:
     return 0.5 * (lo + hi)
 
 
-@pandas_udf("double")
-def t_quantile_975(df: pd.Series) -> pd.Series:
-    """Upper 97.5% Student t quantile per row (two-sided 95%); null for df < 1."""
+def _quantile_975(df: pd.Series) -> pd.Series:
     return df.map(lambda d: None if pd.isna(d) or d < 1 else t_quantile(0.975, float(d))).astype("float64")
+
+
+def t_quantile_975(df: Column) -> Column:
+    """Upper 97.5% Student t quantile (two-sided 95%) of a degrees-of-freedom column; null
+    for df < 1. Runs as an Arrow-batched pandas function on the few aggregated rows."""
+    return pandas_udf(_quantile_975, "double")(df)

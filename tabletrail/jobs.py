@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from tabletrail.functions.clicks import load_click_rules
 from tabletrail.functions.pages import page_uri
 from tabletrail.functions.params import param_int, param_text
-from tabletrail.operators import audience, facts as facts_ops, funnel, identity
+from tabletrail.operators import audience, clicks, engagement, events as event_ops, funnel, identity, orders
+from tabletrail.operators import facts as facts_ops
+from tabletrail.operators import stats, visits
+from tabletrail.operators.ordered import position_within
 from tabletrail.plans import build, prepare
 from tabletrail.sources.tables import (read_click_rules, read_dining_sessions, read_order_records,
                                        read_web_events)
@@ -80,7 +83,7 @@ def prepare_analysis_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stitch_login_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's login id, filled from the visitor's greatest login id when missing."""
-    ev = read_web_events(spark, data_dir).filter(F.col("user_pseudo_id").isNotNull())
+    ev = _events_with(spark, data_dir, page_location=param_text).filter(F.col("user_pseudo_id").isNotNull())
     return identity.stitch_login_ids(ev).select("export_id", "event_timestamp", "user_pseudo_id", "user_id",
                                                 "login_id")
 
@@ -150,3 +153,231 @@ def funnel_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_step_per_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's final fact: its step and outcome."""
     return funnel.last_fact_per_visitor(prepared_facts(spark, data_dir))
+
+
+# --- engagement and cohorts ------------------------------------------------------------
+
+def engagement_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean engagement per UI label, for all facts and per session outcome."""
+    return engagement.engagement_by_label(prepared_facts(spark, data_dir))
+
+
+def top_engagement_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 labels with the highest mean engagement, overall and in failed sessions."""
+    return engagement.top_engagement_labels(prepared_facts(spark, data_dir))
+
+
+def scrolling_label_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of the horizontal menu-scroll label, overall and in failed sessions."""
+    return engagement.label_rank(engagement.top_engagement_labels(prepared_facts(spark, data_dir)))
+
+
+def transition_engagement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed versus successful mean engagement per transition button."""
+    return engagement.transition_engagement_gaps(prepared_facts(spark, data_dir))
+
+
+def largest_transition_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transition button with the largest failed-versus-success gap."""
+    return engagement.largest_transition_gap(engagement.transition_engagement_gaps(prepared_facts(spark, data_dir)))
+
+
+def transition_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks and visitors per transition button and outcome."""
+    return engagement.transition_click_counts(prepared_facts(spark, data_dir))
+
+
+def visitors_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct visitors per session outcome, largest first."""
+    return engagement.visitors_by_outcome(prepared_facts(spark, data_dir))
+
+
+def recurring_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers seen under more than one browser id."""
+    return engagement.recurring_customers(prepared_facts(spark, data_dir))
+
+
+def distinct_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct UI labels (null included) with their fact counts."""
+    return engagement.distinct_values(prepared_facts(spark, data_dir), "css_label")
+
+
+def sample_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded sample of up to 3,000 transition clicks per session outcome."""
+    return stats.sample_cohorts(prepared_facts(spark, data_dir))
+
+
+def transition_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """t-test of sampled transition-click engagement, failed versus successful sessions."""
+    return stats.transition_ttest(prepared_facts(spark, data_dir))
+
+
+def label_ttests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed-versus-success t-test of engagement for every UI label."""
+    return stats.label_ttests(prepared_facts(spark, data_dir))
+
+
+def engagement_mean_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean engagement per outcome with a 95% confidence interval."""
+    return stats.engagement_mean_intervals(prepared_facts(spark, data_dir))
+
+
+def profile_fact_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profile of the prepared facts."""
+    return stats.profile_columns(prepared_facts(spark, data_dir))
+
+
+def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of engagement per label."""
+    return stats.approx_engagement_quantiles(prepared_facts(spark, data_dir))
+
+
+def approx_funnel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct visitors per funnel step."""
+    return funnel.approx_funnel_reach(prepared_facts(spark, data_dir))
+
+
+# --- visitors and visits ---------------------------------------------------------------
+
+def failed_visit_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last-page counts and shares per session outcome."""
+    return visits.exit_pages(funnel.last_fact_per_visitor(prepared_facts(spark, data_dir)))
+
+
+def number_visitor_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw event's position within its visitor's time-ordered events."""
+    ev = read_web_events(spark, data_dir).filter(F.col("user_pseudo_id").isNotNull())
+    numbered = position_within(ev, ["user_pseudo_id"], "event_timestamp", "event_seq", "position")
+    return numbered.select("user_pseudo_id", "event_timestamp", "event_name", "export_id", "position")
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of moves between consecutive different pages within visitors."""
+    return visits.page_transitions(prepared_facts(spark, data_dir))
+
+
+def time_to_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time from a visitor's first QR scan to their first payment page."""
+    return visits.time_to_payment(prepared_facts(spark, data_dir))
+
+
+def new_vs_returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement and outcomes of first-visit versus returning visitors."""
+    return visits.new_vs_returning_visitors(prepared_facts(spark, data_dir))
+
+
+def daily_store_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct visitors per store, local day and main funnel step."""
+    return visits.daily_store_funnel(prepared_facts(spark, data_dir))
+
+
+def visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per visit of the de-duplicated raw events."""
+    return visits.visit_summary(event_ops.dedup_events(read_web_events(spark, data_dir)))
+
+
+def order_journey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: browsers, visits, events, engagement and the dining outcome."""
+    v = visits.visit_summary(event_ops.dedup_events(read_web_events(spark, data_dir)))
+    cur = orders.upsert_order_status(read_order_records(spark, data_dir), read_dining_sessions(spark, data_dir))
+    return visits.order_journey(v, cur)
+
+
+# --- orders ----------------------------------------------------------------------------
+
+def upsert_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per order from the order and session dumps."""
+    return orders.upsert_order_status(read_order_records(spark, data_dir), read_dining_sessions(spark, data_dir))
+
+
+def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All order and session dump rows stacked by column name."""
+    return orders.union_snapshots(read_order_records(spark, data_dir), read_dining_sessions(spark, data_dir))
+
+
+def store_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: orders, outcomes, success rate and mean party size."""
+    return orders.store_outcome_summary(upsert_order_status(spark, data_dir))
+
+
+def login_method_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session success rate by sign-in method and member type."""
+    return orders.login_method_conversion(upsert_order_status(spark, data_dir))
+
+
+def weekly_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer cohorts by first order week and their later ordering weeks."""
+    return orders.weekly_customer_retention(read_order_records(spark, data_dir))
+
+
+def orphan_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids in events that no order dump contains."""
+    return orders.orphan_order_events(read_web_events(spark, data_dir), read_order_records(spark, data_dir))
+
+
+# --- raw events ------------------------------------------------------------------------
+
+def dedup_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct events with their first export and copy count."""
+    return event_ops.dedup_events(read_web_events(spark, data_dir)).select(
+        "event_timestamp", "event_name", "user_pseudo_id", "event_bundle_sequence_id", "export_id", "copies")
+
+
+def discover_param_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parameter key and value slot in use, with event and entry counts."""
+    return event_ops.discover_param_keys(read_web_events(spark, data_dir))
+
+
+def flatten_event_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events with one typed column per declared parameter key."""
+    return event_ops.flatten_params(read_web_events(spark, data_dir)).select(
+        "export_id", "event_timestamp", "event_time", "user_pseudo_id", "page_location", "page_referrer",
+        "ga_session_id", "ga_session_number", "engagement_time_msec", "myCurrentOrderId",
+        "Click_5", "Click_4", "Click_3", "Click_2", "Click_1")
+
+
+def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which flattened parameter columns are empty in the first export, and may be dropped."""
+    ev = read_web_events(spark, data_dir)
+    first = ev.select(F.min("export_id")).scalar()
+    return event_ops.empty_param_columns(ev, ev.filter(F.col("export_id") == first))
+
+
+def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw events tagged with the first schema rule they break (null when loadable)."""
+    return event_ops.tag_bad_events(read_web_events(spark, data_dir)).select(
+        "export_id", "event_timestamp", "user_pseudo_id", "reason")
+
+
+def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per daily export: rows, late rows and the largest delay in days."""
+    return event_ops.late_event_report(read_web_events(spark, data_dir))
+
+
+def hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and distinct visitors per UTC hour and event name."""
+    return event_ops.hourly_event_counts(read_web_events(spark, data_dir))
+
+
+# --- clicks ----------------------------------------------------------------------------
+
+def label_click_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every historical click relabelled with the current rule table."""
+    rules = load_click_rules(read_click_rules(spark, data_dir))
+    return clicks.label_click_history(read_web_events(spark, data_dir), rules)
+
+
+def unmatched_click_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click paths no rule names, most frequent first."""
+    return clicks.unmatched_click_paths(label_click_history(spark, data_dir))
+
+
+def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks each rule names and clicks on which it holds."""
+    rules_df = read_click_rules(spark, data_dir)
+    return clicks.rule_hit_counts(read_web_events(spark, data_dir), load_click_rules(rules_df), rules_df)
+
+
+def approx_top_click_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most frequent raw click paths, estimated in one pass."""
+    return clicks.approx_top_click_paths(clicks.click_paths(read_web_events(spark, data_dir)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,20 +47,17 @@ def discover_param_keys(events: DataFrame, params: str = "event_params") -> Data
             .agg(F.count(F.lit(1)).alias("events"), F.sum("n").cast("bigint").alias("entries")))
 
 
-def empty_param_columns(events: DataFrame, batch_exports: Iterable[str],
+def empty_param_columns(events: DataFrame, batch: DataFrame,
                         declared: Sequence[str] = DECLARED_PARAM_KEYS,
                         params: str = "event_params") -> DataFrame:
-    """For each ``key.slot`` column of the fully flattened events (every key ever seen,
-    every slot), how many rows of the batch hold a value, and whether it can be dropped.
-
-    A batch is a set of exports. Declared keys are never dropped.
+    """For each ``key.slot`` column of the fully flattened events (every key ever seen in
+    ``events``, every slot), how many rows of ``batch`` hold a value there, and whether the
+    column can be dropped for that batch. Declared keys are never dropped.
     """
-    batch = list(batch_exports)
     keys_seen = (events.select(F.explode(F.transform(F.col(params), lambda e: e["key"])).alias("key"))
                  .filter(F.col("key").isNotNull()).distinct())
     columns = keys_seen.select("key", F.explode(F.array(*[F.lit(s) for s in PARAM_SLOTS])).alias("slot"))
-    rows = events.filter(F.col("export_id").isin(batch)) if batch else events.limit(0)
-    last_entries = rows.select(F.explode(F.transform(
+    last_entries = batch.select(F.explode(F.transform(
         F.array_distinct(F.transform(F.col(params), lambda e: e["key"])),
         lambda k: F.element_at(F.filter(F.col(params), lambda e: e["key"] == k), -1))).alias("e"))
     held = last_entries.select(

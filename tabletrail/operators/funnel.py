@@ -78,3 +78,16 @@ def funnel_attrition(report: DataFrame, chosen: Sequence[tuple] = CHOSEN_STEPS)
     return (counted.join(prev, "prev", "left")
             .select("position", "step", "visitors", rank.alias("rank_by_count"),
                     conv.alias("conversion"), (F.lit(1.0) - conv).alias("drop_off")))
+
+
+def approx_funnel_reach(prepared: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct visitors per step (HyperLogLog++), never above the step's facts.
+
+    Sketches merge map-side, so the shuffle carries one small sketch per step and task.
+    """
+    pairs = prepared.select(F.explode(F.array(
+        F.struct(funnel_step().alias("step"), F.col("user_pseudo_id").alias("v")),
+        F.struct(F.col("uri").alias("step"), F.lit(None).cast("string").alias("v")))).alias("p"))
+    per = pairs.groupBy(F.col("p.step").alias("step")).agg(
+        F.approx_count_distinct("p.v", rsd).alias("est"), F.count("p.v").alias("n"))
+    return per.select("step", F.least("est", "n").cast("bigint").alias("visitors_approx"))

@@ -102,3 +102,26 @@ def previous_row(df: DataFrame, keys: Sequence[str], ts: str, seq: str, carry: S
             .withColumn(out, F.when(_valid(keys),
                                     F.coalesce(F.lag(payload).over(local), F.col("__prev_bucket"))))
             .drop(_B, "__prev_bucket"))
+
+
+def global_position(df: DataFrame, order: Sequence[Column], out: str, partitions: int | None = None) -> DataFrame:
+    """1-based position of every row in a total order, computed in parallel.
+
+    Rows are range-partitioned on the order (a hot leading value is split across ranges by
+    the later columns), numbered within each sorted range, and shifted by the row counts of
+    the earlier ranges. Only one row per range is combined globally, never the data.
+    Rows tied on every order column get distinct, consecutive positions in arbitrary order.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    numbered = (ranged.withColumn("__pid", F.spark_partition_id())
+                .withColumn("__mid", F.monotonically_increasing_id()))
+    counts = numbered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range partition, so the offsets are small and safe to broadcast.
+    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    local = F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33)
+    return (numbered.join(F.broadcast(offsets), "__pid")
+            .withColumn(out, F.col("__off") + local + F.lit(1))
+            .drop("__pid", "__mid", "__off"))
