@@ -36,5 +36,11 @@ def short_label(label: str | Column) -> Column:
 
 
 def millis_to_seconds(ms: str | Column) -> Column:
-    """Milliseconds as seconds rounded to two decimals."""
-    return F.round(_col(ms) / F.lit(1000.0), 2)
+    """Milliseconds as seconds rounded to two decimals.
+
+    Rounds the scaled binary value (seconds * 100) half up, so 40245 ms gives 40.24 s: the
+    double nearest 40.245 lies just below it. Rounding the decimal text instead would give
+    40.25.
+    """
+    scaled = _col(ms) / F.lit(1000.0) * F.lit(100.0)
+    return F.round(scaled, 0) / F.lit(100.0)

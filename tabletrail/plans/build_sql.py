@@ -10,17 +10,17 @@ from __future__ import annotations
 from tabletrail.schemas import INT_PARAM_KEYS, TEXT_PARAM_KEYS
 
 
-def _text_param(key: str) -> str:
+def text_param_sql(key: str) -> str:
     return f"list_filter(event_params, lambda x: x.key = '{key}')[-1].value.string_value AS \"{key}\""
 
 
-def _int_param(key: str) -> str:
+def int_param_sql(key: str) -> str:
     entry = f"list_filter(event_params, lambda x: x.key = '{key}')[-1].value"
     return (f"coalesce({entry}.int_value, CASE WHEN regexp_full_match({entry}.string_value, '[+-]?[0-9]+') "
             f"THEN TRY_CAST({entry}.string_value AS BIGINT) END) AS \"{key}\"")
 
 
-PARAM_COLUMNS_SQL = ",\n    ".join([_text_param(k) for k in TEXT_PARAM_KEYS] + [_int_param(k) for k in INT_PARAM_KEYS])
+PARAM_COLUMNS_SQL = ",\n    ".join([text_param_sql(k) for k in TEXT_PARAM_KEYS] + [int_param_sql(k) for k in INT_PARAM_KEYS])
 
 # Page name of a URL: text after the last 'example.com/', then the first matching rule.
 URI_SQL = """CASE
