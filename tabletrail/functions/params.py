@@ -1,8 +1,12 @@
 """Lookups in an event's key/value parameter list.
 
-A key may repeat within one event; the last entry counts. The lookup filters the array in
-place (no explode, no join), so it stays inside whole-stage code generation and keeps the
-row count.
+A key may repeat within one event; the last entry counts. The lookup works on the row's
+own array (no explode, no join, row count kept) using only expressions with generated
+code: the keys and the value slots are projected out of the entries as flat arrays
+(``params.key``, ``params.value.string_value``), reversed so that the first match is the
+last entry, and read by position. Lambda functions are avoided on purpose: Spark evaluates
+them interpreted, element by element, which made them the most expensive part of reading
+raw events.
 """
 
 from __future__ import annotations
@@ -14,15 +18,24 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
-def param_entry(key: str, params: str | Column = "event_params") -> Column:
-    """The last ``{key, value}`` entry with this key, or null."""
-    arr = F.col(params) if isinstance(params, str) else params
-    return F.try_element_at(F.filter(arr, lambda e: e["key"] == F.lit(key)), F.lit(-1))
+def _col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
-def param_text(key: str, params: str | Column = "event_params") -> Column:
-    """The string slot of the last entry with this key."""
-    return param_entry(key, params)["value"]["string_value"]
+def param_arrays(params: str | Column = "event_params") -> tuple[Column, Column, Column]:
+    """(keys, string slots, integer slots) of a parameter list, last entry first.
+
+    When many keys are read from the same rows, project these once as columns and pass the
+    column references to the lookups.
+    """
+    arr = _col(params)
+    return (F.reverse(arr["key"]), F.reverse(arr["value"]["string_value"]),
+            F.reverse(arr["value"]["int_value"]))
+
+
+def _at(key: str, keys: Column, values: Column) -> Column:
+    pos = F.array_position(keys, F.lit(key)).cast("int")
+    return F.when(pos > 0, F.element_at(values, pos))
 
 
 def integer_text(text: Column) -> Column:
@@ -30,13 +43,27 @@ def integer_text(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
-def param_int(key: str, params: str | Column = "event_params") -> Column:
+def param_present(key: str, params: str | Column = "event_params",
+                  arrays: tuple[Column, Column, Column] | None = None) -> Column:
+    """Whether the list holds an entry with this key."""
+    keys = (arrays or param_arrays(params))[0]
+    return F.coalesce(F.array_position(keys, F.lit(key)) > 0, F.lit(False))
+
+
+def param_text(key: str, params: str | Column = "event_params",
+               arrays: tuple[Column, Column, Column] | None = None) -> Column:
+    """The string slot of the last entry with this key."""
+    keys, strings, _ = arrays or param_arrays(params)
+    return _at(key, keys, strings)
+
+
+def param_int(key: str, params: str | Column = "event_params",
+              arrays: tuple[Column, Column, Column] | None = None) -> Column:
     """The integer slot of the last entry with this key, else its string slot if it holds digits."""
-    value = param_entry(key, params)["value"]
-    return F.coalesce(value["int_value"], integer_text(value["string_value"]))
+    keys, strings, ints = arrays or param_arrays(params)
+    return F.coalesce(_at(key, keys, ints), integer_text(_at(key, keys, strings)))
 
 
 def event_time(micros: str | Column = "event_timestamp") -> Column:
     """Epoch microseconds (number or digit text) as an exact UTC timestamp."""
-    col = F.col(micros) if isinstance(micros, str) else micros
-    return F.timestamp_micros(col.cast("bigint"))
+    return F.timestamp_micros(_col(micros).cast("bigint"))

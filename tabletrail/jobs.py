@@ -17,22 +17,31 @@ from tabletrail.operators import audience, clicks, engagement, events as event_o
 from tabletrail.operators import facts as facts_ops
 from tabletrail.operators import stats, visits
 from tabletrail.operators.ordered import position_within
-from tabletrail.plans import build, prepare
+from tabletrail.plans import build, staged
+from tabletrail.session import new_run_dir
 from tabletrail.sources.tables import (read_click_rules, read_dining_sessions, read_order_records,
                                        read_web_events)
 
 
 # --- shared inputs -------------------------------------------------------------------
 
-def event_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled event fact table built from the folder's tables."""
-    return build.build_event_facts(read_web_events(spark, data_dir), read_order_records(spark, data_dir),
-                                   read_dining_sessions(spark, data_dir), read_click_rules(spark, data_dir))
+def event_facts(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
+    """The labelled event fact table built from the folder's tables.
+
+    The build runs stage by stage into ``stage_dir`` (a new folder under the shared
+    checkpoint folder by default), so each stage is computed once and the result is a
+    saved table.
+    """
+    stage_dir = stage_dir or new_run_dir(spark, "facts-build")
+    return staged.staged_facts(read_web_events(spark, data_dir), read_order_records(spark, data_dir),
+                               read_dining_sessions(spark, data_dir), read_click_rules(spark, data_dir),
+                               stage_dir)
 
 
 def prepared_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event facts cleaned for the behaviour analyses."""
-    return prepare.prepare_analysis_events(event_facts(spark, data_dir))
+    """Event facts cleaned for the behaviour analyses, saved next to the build stages."""
+    stage_dir = new_run_dir(spark, "facts-build")
+    return staged.staged_prepared(event_facts(spark, data_dir, stage_dir), stage_dir)
 
 
 def _events_with(spark: SparkSession, data_dir: str, **params) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletrail.functions.params import event_time, param_entry, param_int, param_text
+from tabletrail.functions.params import event_time, param_arrays, param_int, param_text
 from tabletrail.schemas import DECLARED_PARAM_KEYS, INT_PARAM_KEYS, PARAM_SLOTS, TEXT_PARAM_KEYS
 
 
@@ -19,10 +19,13 @@ def flatten_params(events: DataFrame, text_keys: Sequence[str] = TEXT_PARAM_KEYS
     read ``int_value``, else ``string_value`` when it is an optional sign and digits.
     Also adds ``event_time``, the exact UTC timestamp of ``event_timestamp``.
     """
+    k, s, i = param_arrays(params)
+    keyed = events.select("*", k.alias("__pk"), s.alias("__ps"), i.alias("__pi"))
+    arrays = (F.col("__pk"), F.col("__ps"), F.col("__pi"))
     cols = [event_time("event_timestamp").alias("event_time")]
-    cols += [param_text(k, params).alias(k) for k in text_keys]
-    cols += [param_int(k, params).alias(k) for k in int_keys]
-    return events.select("*", *cols)
+    cols += [param_text(key, params, arrays).alias(key) for key in text_keys]
+    cols += [param_int(key, params, arrays).alias(key) for key in int_keys]
+    return keyed.select("*", *cols).drop("__pk", "__ps", "__pi")
 
 
 def _entry_pairs(params: str = "event_params"):
@@ -93,11 +96,10 @@ MAX_EVENT_MICROS = 4_102_444_800_000_000
 
 def quarantine_reason(params: str = "event_params"):
     """The first broken rule of a raw event, or null for a loadable row."""
-    visit = param_entry("ga_session_id", params)
     ts = F.col("event_timestamp")
     return (F.when(F.col("user_pseudo_id").isNull(), F.lit("null_visitor"))
             .when(param_text("page_location", params).isNull(), F.lit("no_location"))
-            .when(visit.isNull() | param_int("ga_session_id", params).isNull(), F.lit("no_visit"))
+            .when(param_int("ga_session_id", params).isNull(), F.lit("no_visit"))
             .when(ts.isNull() | (ts < MIN_EVENT_MICROS) | (ts > MAX_EVENT_MICROS), F.lit("bad_time")))
 
 

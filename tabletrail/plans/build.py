@@ -27,6 +27,7 @@ from tabletrail.operators.audience import filter_diner_hosts, keep_engaged_visit
 from tabletrail.operators.events import flatten_params
 from tabletrail.operators.facts import attach_orders_and_labels, order_session_outcomes
 from tabletrail.operators.identity import fill_visit_order_ids, with_visitor_traits
+from tabletrail.sources.tables import spread_input
 
 ENRICHED_COLUMNS = (
     "event_seq", "export_id", "event_timestamp", "event_time", "event_name", "user_pseudo_id", "user_id",
@@ -36,19 +37,39 @@ ENRICHED_COLUMNS = (
 )
 
 
-def enrich_events(events: DataFrame) -> DataFrame:
-    """Stage 1 over raw events carrying ``event_seq``."""
-    flat = flatten_params(events)
+FLAT_COLUMNS = (
+    "event_seq", "export_id", "event_timestamp", "event_time", "event_name", "user_pseudo_id", "user_id",
+    "device_category", "page_location", "page_referrer", "ga_session_id", "ga_session_number",
+    "engagement_time_msec", "myCurrentOrderId", "Click_5", "Click_4", "Click_3", "Click_2", "Click_1",
+)
+
+
+def flatten_events(events: DataFrame) -> DataFrame:
+    """Typed, flat event rows: the declared parameters pulled out of the nested list.
+
+    Decoding the nested parameter list is the most expensive part of reading raw events,
+    so it is done once; every later step reads only these narrow columns.
+    """
+    flat = flatten_params(spread_input(events)).withColumn("device_category", F.col("device.category"))
     if "export_id" not in flat.columns:
         flat = flat.withColumn("export_id", F.lit(None).cast("string"))
+    return flat.select(*FLAT_COLUMNS)
+
+
+def enrich_flat(flat: DataFrame) -> DataFrame:
+    """Stage 1 over flattened events."""
     traits = with_visitor_traits(flat, spread_on=("event_seq",))
     diner = filter_diner_hosts(traits)
-    named = diner.withColumn("uri", page_uri("page_location")) \
-        .withColumn("device_category", F.col("device.category"))
+    named = diner.withColumn("uri", page_uri("page_location"))
     filled = fill_visit_order_ids(named)
     return filled.select(*ENRICHED_COLUMNS)
 
 
+def enrich_events(events: DataFrame) -> DataFrame:
+    """Stage 1 over raw events carrying ``event_seq``."""
+    return enrich_flat(flatten_events(events))
+
+
 def select_audience(enriched: DataFrame) -> DataFrame:
     """Stage 2: mobile events of engaged visitors (visitors are chosen before the device filter)."""
     return keep_mobile(keep_engaged_visitors(enriched))

@@ -41,6 +41,19 @@ def with_row_seq(df: DataFrame, name: str = "event_seq") -> DataFrame:
             .drop("__row", "__file", "__file_no"))
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Round-robin rows that arrive in fewer splits than the cluster has cores.
+
+    A large table arrives in many files and splits and is left alone. A table stored as a
+    few large row groups would otherwise decode every nested parameter list in a handful
+    of tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw analytics events with ``event_seq``."""
     return with_row_seq(read_table(spark, data_dir, "web_events"))
