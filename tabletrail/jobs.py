@@ -16,8 +16,9 @@ from tabletrail.functions.params import param_int, param_text
 from tabletrail.operators import audience, clicks, engagement, events as event_ops, funnel, identity, orders
 from tabletrail.operators import facts as facts_ops
 from tabletrail.operators import stats, visits
-from tabletrail.operators.ordered import position_within
+from tabletrail.operators.ordered import global_position, position_within
 from tabletrail.plans import build, staged
+from tabletrail.sources import catalog, column_json, csv_files
 from tabletrail.session import new_run_dir
 from tabletrail.sources.tables import (read_click_rules, read_dining_sessions, read_order_records,
                                        read_web_events)
@@ -390,3 +391,51 @@ def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_click_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most frequent raw click paths, estimated in one pass."""
     return clicks.approx_top_click_paths(clicks.click_paths(read_web_events(spark, data_dir)))
+
+
+# --- saved stages, sinks and checkpoints -------------------------------------------------
+
+def resume_from_stage_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact build stopped after its first stages and resumed from their saved tables."""
+    stage_dir = new_run_dir(spark, "facts-resume")
+    inputs = (read_web_events(spark, data_dir), read_order_records(spark, data_dir),
+              read_dining_sessions(spark, data_dir), read_click_rules(spark, data_dir))
+    staged.run_staged_build(*inputs, stage_dir, stop_after="enriched")
+    facts, _ = staged.run_staged_build(*inputs, stage_dir)
+    return facts
+
+
+FACTS_NAMESPACE = "tabletrail"
+FACTS_TABLE = "event_facts"
+
+
+def load_facts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each export's facts loaded into the catalog table (creating it if missing); loading an
+    export again replaces its rows. Returns the rows per loaded export."""
+    stage_dir = new_run_dir(spark, "facts-load")
+    facts = staged.staged_facts(read_web_events(spark, data_dir), read_order_records(spark, data_dir),
+                                read_dining_sessions(spark, data_dir), read_click_rules(spark, data_dir),
+                                stage_dir, carry=("export_id",))
+    catalog.replace_partitions(facts, FACTS_NAMESPACE, FACTS_TABLE)
+    first = facts.select(F.min("export_id")).scalar()
+    catalog.replace_partitions(facts.filter(F.col("export_id") == first), FACTS_NAMESPACE, FACTS_TABLE)
+    return catalog.partition_counts(spark, FACTS_NAMESPACE, FACTS_TABLE, values=facts)
+
+
+def export_prepared_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared facts written as a CSV folder and read back, numbered by visitor and time."""
+    prepared = prepared_facts(spark, data_dir)
+    out = new_run_dir(spark, "prepared-csv")
+    csv_files.write_csv(prepared, out)
+    back = csv_files.read_csv(spark, out, prepared.schema)
+    order = [F.col("user_pseudo_id").asc_nulls_last(), F.col("event_time").asc(), F.col("event_seq").asc()]
+    return global_position(back, order, "position")
+
+
+def read_column_json_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw event columns written as column-major JSON and read back typed."""
+    rows = read_web_events(spark, data_dir).select(
+        F.col("event_seq").alias("row_id"), "event_timestamp", "event_name", "user_pseudo_id", "user_id", "export_id")
+    out = new_run_dir(spark, "column-json")
+    column_json.write_column_json(rows, out)
+    return column_json.read_column_json(spark, out, rows.schema)

@@ -31,11 +31,13 @@ def label_click_expr(text, rules: Sequence[ClickRule]):
     return rule_no, rule_label(rule_no, rules, text)
 
 
-def attach_orders_and_labels(audience: DataFrame, outcomes: DataFrame, rules: Sequence[ClickRule]) -> DataFrame:
+def attach_orders_and_labels(audience: DataFrame, outcomes: DataFrame, rules: Sequence[ClickRule],
+                             carry: Sequence[str] = ()) -> DataFrame:
     """Order and session columns, labelled click paths and per-order engagement totals.
 
     ``audience`` rows carry ``filled_order_id``; ``outcomes`` is ``order_session_outcomes``.
     Null order ids never match, and are spread across tasks rather than hashed together.
+    ``carry`` names audience columns kept after the fact columns (such as the export).
     """
     o = outcomes.withColumnRenamed("order_id", "__oid")
     joined = left_join_spread_nulls(audience, o, "filled_order_id", "__oid", ["event_seq"])
@@ -44,14 +46,14 @@ def attach_orders_and_labels(audience: DataFrame, outcomes: DataFrame, rules: Se
         "event_seq", "event_time", "event_name", "user_pseudo_id", "page_location", "page_referrer",
         "engagement_time_msec", F.col("__oid").alias("order_id"), "customer_id", "order_status",
         "login_status", "session_status", "party_size", path.alias("css_path"), "ga_session_number",
-        "uri", "member_type", "store_id")
+        "uri", "member_type", "store_id", *carry)
     _, label = label_click_expr(F.col("css_path"), rules)
     labelled = staged.withColumn("css_label", F.when(F.col("event_name") == "Click", label))
     totals = (labelled.filter(F.col("order_id").isNotNull())
               .groupBy(F.col("order_id").alias("__tid"))
               .agg(F.coalesce(F.sum("engagement_time_msec"), F.lit(0)).cast("bigint").alias("engagement_msec_total")))
     with_totals = left_join_spread_nulls(labelled, totals, "order_id", "__tid", ["event_seq"])
-    return with_totals.select(*FACT_COLUMNS)
+    return with_totals.select(*FACT_COLUMNS, *carry)
 
 
 def order_engagement_totals(facts: DataFrame) -> DataFrame:

@@ -76,13 +76,14 @@ def select_audience(enriched: DataFrame) -> DataFrame:
 
 
 def attach_stage(audience: DataFrame, orders: DataFrame, sessions: DataFrame,
-                 rules: Sequence[ClickRule]) -> DataFrame:
+                 rules: Sequence[ClickRule], carry: Sequence[str] = ()) -> DataFrame:
     """Stage 3: orders joined to sessions first, then attached and labelled."""
-    return attach_orders_and_labels(audience, order_session_outcomes(orders, sessions), rules)
+    return attach_orders_and_labels(audience, order_session_outcomes(orders, sessions), rules, carry)
 
 
 def build_event_facts(events: DataFrame, orders: DataFrame, sessions: DataFrame,
-                      rules: DataFrame | Sequence[ClickRule]) -> DataFrame:
-    """The whole transform, as one lazy plan."""
+                      rules: DataFrame | Sequence[ClickRule], carry: Sequence[str] = ()) -> DataFrame:
+    """The whole transform, as one lazy plan. ``carry`` keeps event columns such as
+    ``export_id`` next to the fact columns."""
     compiled = load_click_rules(rules) if isinstance(rules, DataFrame) else list(rules)
-    return attach_stage(select_audience(enrich_events(events)), orders, sessions, compiled)
+    return attach_stage(select_audience(enrich_events(events)), orders, sessions, compiled, carry)

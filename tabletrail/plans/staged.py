@@ -38,7 +38,7 @@ def _load_or_run(spark: SparkSession, path: str, compute) -> tuple[DataFrame, bo
 
 def run_staged_build(events: DataFrame, orders: DataFrame, sessions: DataFrame,
                      rules: DataFrame | Sequence[ClickRule], stage_dir: str,
-                     stop_after: str | None = None) -> tuple[DataFrame | None, list[str]]:
+                     stop_after: str | None = None, carry: Sequence[str] = ()) -> tuple[DataFrame | None, list[str]]:
     """Run (or resume) the three build stages under ``stage_dir``.
 
     Returns the facts (None when stopped early) and the names of the stages computed in this
@@ -63,15 +63,15 @@ def run_staged_build(events: DataFrame, orders: DataFrame, sessions: DataFrame,
     if stop_after == "audience":
         return None, computed
     facts, ran = _load_or_run(spark, join_path(stage_dir, "facts"),
-                              lambda: build.attach_stage(audience, orders, sessions, compiled))
+                              lambda: build.attach_stage(audience, orders, sessions, compiled, carry))
     computed += ["facts"] if ran else []
     return facts, computed
 
 
 def staged_facts(events: DataFrame, orders: DataFrame, sessions: DataFrame,
-                 rules: DataFrame | Sequence[ClickRule], stage_dir: str) -> DataFrame:
+                 rules: DataFrame | Sequence[ClickRule], stage_dir: str, carry: Sequence[str] = ()) -> DataFrame:
     """The fact table, built (or resumed) under ``stage_dir``."""
-    facts, _ = run_staged_build(events, orders, sessions, rules, stage_dir)
+    facts, _ = run_staged_build(events, orders, sessions, rules, stage_dir, carry=carry)
     return facts
 
 

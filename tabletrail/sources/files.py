@@ -88,7 +88,8 @@ def land_files_if_absent(files: DataFrame, target_root: str, path: str = "path",
     their landing time as modification time.
     """
     cols = [F.col(path).alias("path"), F.col(body).alias("body")]
-    cols.append((F.unix_micros(F.col(landed_at)) if landed_at else F.lit(None).cast("bigint")).alias("landed_us"))
+    landed = F.unix_micros(F.col(landed_at).cast("timestamp")) if landed_at else F.lit(None).cast("bigint")
+    cols.append(landed.alias("landed_us"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -127,3 +128,13 @@ def move_files(paths: DataFrame, source_root: str, archive_root: str, path: str
             yield pd.DataFrame({"path": batch["path"], "archived": done})
 
     return paths.select(F.col(path).alias("path")).mapInPandas(move, "path string, archived boolean")
+
+
+def land_files_report(files: DataFrame, target_root: str, report_path: str) -> DataFrame:
+    """``land_files_if_absent`` run once, its (path, written) outcome saved to ``report_path``.
+
+    Writing files is a side effect, so the outcome is materialised rather than recomputed
+    each time the result is read.
+    """
+    land_files_if_absent(files, target_root).write.mode("overwrite").parquet(report_path)
+    return files.sparkSession.read.parquet(report_path)

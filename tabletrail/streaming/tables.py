@@ -1,0 +1,46 @@
+"""A keyed table that micro-batches merge into, and versioned overwrite of small results.
+
+Without a transactional table format, a keyed table is kept as numbered versions: a merge
+reads the newest committed version, merges the batch, writes the result as a new version
+named after the batch and commits it with a marker. A replayed batch finds its version
+already committed and does nothing, so merges are exactly-once even though the stream may
+replay a batch after a failure.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tabletrail.sources.files import exists, join_path, list_files
+
+
+def _committed_versions(root: str) -> list[int]:
+    if not exists(root):
+        return []
+    versions = set()
+    for rel, _, _ in list_files(root, recursive=True):
+        parts = rel.split("/")
+        if len(parts) == 2 and parts[0].startswith("v=") and parts[1] == "_SUCCESS":
+            versions.add(int(parts[0][2:]))
+    return sorted(versions)
+
+
+def read_latest(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+    """The newest committed version, or None (or an empty frame of ``schema``) if none."""
+    versions = _committed_versions(root)
+    if not versions:
+        return spark.createDataFrame([], schema) if schema else None
+    return spark.read.parquet(join_path(root, f"v={versions[-1]}"))
+
+
+def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
+                merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+    """Merge one micro-batch into the keyed table at ``root`` (a replay is a no-op)."""
+    versions = _committed_versions(root)
+    if batch_id in versions:
+        return
+    older = [v for v in versions if v < batch_id]
+    current = spark.read.parquet(join_path(root, f"v={older[-1]}")) if older else None
+    merge(current, batch).write.mode("overwrite").parquet(join_path(root, f"v={batch_id}"))
