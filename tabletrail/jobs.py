@@ -15,7 +15,7 @@ from tabletrail.functions.pages import page_uri
 from tabletrail.functions.params import param_int, param_text
 from tabletrail.operators import audience, clicks, engagement, events as event_ops, funnel, identity, orders
 from tabletrail.operators import facts as facts_ops
-from tabletrail.operators import stats, visits
+from tabletrail.operators import identities, model, stats, visits
 from tabletrail.operators.ordered import global_position, position_within
 from tabletrail.plans import build, staged
 from tabletrail.sources import catalog, column_json, csv_files
@@ -439,3 +439,17 @@ def read_column_json_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame
     out = new_run_dir(spark, "column-json")
     column_json.write_column_json(rows, out)
     return column_json.read_column_json(spark, out, rows.schema)
+
+
+# --- identities and prediction ---------------------------------------------------------
+
+def link_visitor_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browser ids grouped into identity clusters through shared logins and customers."""
+    return identities.link_visitor_identities(read_web_events(spark, data_dir), read_order_records(spark, data_dir),
+                                              new_run_dir(spark, "identities"))
+
+
+def failed_session_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order scored with the probability that its dining session failed."""
+    journeys = order_journey(spark, data_dir)
+    return model.failed_session_classifier(journeys, prepared_facts(spark, data_dir))
