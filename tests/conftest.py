@@ -10,7 +10,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from tabletrail.session import build_session  # noqa: E402
+from tabletrail.session import build_session
 
 TABLES = ("web_events", "order_records", "dining_sessions", "click_rules", "inbox_files")
 
