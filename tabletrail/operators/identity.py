@@ -20,12 +20,19 @@ LOGIN_CALLBACK = "callback"
 
 def visitor_traits(events: DataFrame, visitor: str = "user_pseudo_id", user_id: str = "user_id",
                    url: str = "page_location") -> DataFrame:
-    """One row per non-null visitor: their greatest login id and whether they ever hit a
-    login callback URL (true or null)."""
-    return (events.filter(F.col(visitor).isNotNull())
-            .groupBy(F.col(visitor).alias("__visitor"))
-            .agg(F.max(user_id).alias("__max_login"),
-                 F.max(F.when(F.col(url).contains(LOGIN_CALLBACK), F.lit(True))).alias("__login_page")))
+    """One row per visitor with a login id or a login callback: their greatest login id and
+    the callback flag (true or null).
+
+    Each part reads only the rows that can contribute (events carrying a login id, events on
+    a callback URL), so the shuffles carry a small fraction of the events.
+    """
+    known = F.col(visitor).isNotNull()
+    logins = (events.filter(known & F.col(user_id).isNotNull())
+              .groupBy(F.col(visitor).alias("__visitor")).agg(F.max(user_id).alias("__max_login")))
+    callbacks = (events.filter(known & F.col(url).contains(LOGIN_CALLBACK))
+                 .select(F.col(visitor).alias("__visitor")).distinct()
+                 .withColumn("__login_page", F.lit(True)))
+    return logins.join(callbacks, "__visitor", "full")
 
 
 def with_visitor_traits(events: DataFrame, visitor: str = "user_pseudo_id", user_id: str = "user_id",

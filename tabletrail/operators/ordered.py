@@ -53,10 +53,14 @@ def fill_forward_then_back(df: DataFrame, keys: Sequence[str], ts: str, value: s
     """
     keys = list(keys)
     rows = df.withColumn(_B, _bucket(keys, ts, width, [ts, value]))
-    mark = F.when(F.col(value).isNotNull(), F.struct(F.col(ts).alias("t"), F.col(value).alias("v")))
-    buckets = (rows.filter(_valid(keys) & F.col(ts).isNotNull())
-               .groupBy(*keys, _B)
-               .agg(F.max(mark).alias("__last"), F.min(mark).alias("__first")))
+    scanned = rows.filter(_valid(keys) & F.col(ts).isNotNull())
+    # Every (group, bucket) present, and the first and last value of buckets holding any:
+    # only rows with a value feed the (sort-based) struct aggregate.
+    present = scanned.select(*keys, _B).distinct()
+    mark = F.struct(F.col(ts).alias("t"), F.col(value).alias("v"))
+    marks = (scanned.filter(F.col(value).isNotNull()).groupBy(*keys, _B)
+             .agg(F.max(mark).alias("__last"), F.min(mark).alias("__first")))
+    buckets = present.join(marks, [*keys, _B], "left")
     by_group = Window.partitionBy(*keys)
     before = by_group.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(*keys, _B,
