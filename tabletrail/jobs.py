@@ -19,21 +19,33 @@ from tabletrail.operators import identities, model, stats, visits
 from tabletrail.operators.ordered import global_position, position_within
 from tabletrail.plans import build, staged
 from tabletrail.sources import catalog, column_json, csv_files
-from tabletrail.session import new_run_dir
-from tabletrail.sources.tables import (read_click_rules, read_dining_sessions, read_order_records,
-                                       read_web_events)
+from tabletrail.session import new_run_dir, shared_dir
+from tabletrail.sources.tables import (input_fingerprint, read_click_rules, read_dining_sessions,
+                                       read_order_records, read_web_events)
 
 
 # --- shared inputs -------------------------------------------------------------------
 
+BUILD_TABLES = ("web_events", "order_records", "dining_sessions", "click_rules")
+
+
+def build_dir(spark: SparkSession, data_dir: str) -> str:
+    """The folder of saved build stages for these input tables and this build code.
+
+    Its name is a fingerprint of the input files (paths, sizes, modification times) and of
+    the library source, so jobs over unchanged inputs resume from the completed stages,
+    as the analyses of a materialised fact table do, while any change starts a new build.
+    """
+    return f"{shared_dir(spark)}/facts-build-{input_fingerprint(data_dir, BUILD_TABLES)}"
+
+
 def event_facts(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
-    """The labelled event fact table built from the folder's tables.
+    """The labelled event fact table built from the folder's tables, stage by stage.
 
-    The build runs stage by stage into ``stage_dir`` (a new folder under the shared
-    checkpoint folder by default), so each stage is computed once and the result is a
-    saved table.
+    Each stage is computed once and saved under ``stage_dir`` (the fingerprinted build
+    folder by default) and read back by the next.
     """
-    stage_dir = stage_dir or new_run_dir(spark, "facts-build")
+    stage_dir = stage_dir or build_dir(spark, data_dir)
     return staged.staged_facts(read_web_events(spark, data_dir), read_order_records(spark, data_dir),
                                read_dining_sessions(spark, data_dir), read_click_rules(spark, data_dir),
                                stage_dir)
@@ -41,7 +53,7 @@ def event_facts(spark: SparkSession, data_dir: str, stage_dir: str | None = None
 
 def prepared_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event facts cleaned for the behaviour analyses, saved next to the build stages."""
-    stage_dir = new_run_dir(spark, "facts-build")
+    stage_dir = build_dir(spark, data_dir)
     return staged.staged_prepared(event_facts(spark, data_dir, stage_dir), stage_dir)
 
 

@@ -8,15 +8,49 @@ tasks, so a recomputed partition after an executor loss numbers its rows identic
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabletrail.sources.files import exists, filesystem, list_files
+
 # Row positions take the low 40 bits; the file's number within the table the bits above.
 ROW_BITS = 40
 # Up to this many files, the file numbering is broadcast to the scan instead of shuffled.
 BROADCAST_FILE_LIMIT = 100_000
 
 
+def _code_digest() -> str:
+    """Digest of the library's own source, so saved results never outlive the code."""
+    root = Path(__file__).resolve().parents[1]
+    h = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        h.update(path.relative_to(root).as_posix().encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()
+
+
+def input_fingerprint(data_dir: str, names: Sequence[str]) -> str:
+    """A short digest of the tables' files (relative path, size, modification time) and the
+    library code. Only file metadata is read."""
+    h = hashlib.sha1(_code_digest().encode())
+    for name in names:
+        path = table_path(data_dir, name)
+        h.update(path.encode())
+        if exists(path):
+            fs, local = filesystem(path)
+            info = fs.get_file_info(local)
+            if info.type.name == "File":
+                h.update(f"{info.size}:{info.mtime_ns}".encode())
+            else:
+                for rel, size, mtime in list_files(path):
+                    h.update(f"{rel}:{size}:{mtime}".encode())
+    return h.hexdigest()[:16]
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
