@@ -6,7 +6,7 @@ aggregates), so no cohort's values are ever gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,6 +101,47 @@ def approx_engagement_quantiles(prepared: DataFrame, accuracy: int = 1000) -> Da
 
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def exact_quantiles(long: DataFrame, probs=QUARTILES, partitions: int | None = None) -> DataFrame:
+    """Exact quantiles per group of ``long`` (columns ``column`` and ``value``), by linear
+    interpolation between the order statistics at position (n - 1) * p.
+
+    No group's values are gathered in one place: values are counted (partial
+    aggregation), the distinct (column, value) counts are range-partitioned and summed in
+    order within each range, earlier ranges contribute an offset (one row per range and
+    column), and the few wanted ranks are picked by joining a table of at most
+    ``columns x probabilities x 2`` rows.
+    """
+    spark = long.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranged = (counts.repartitionByRange(n_parts, "column", "value")
+              .withColumn("__pid", F.spark_partition_id()))
+    within = Window.partitionBy("__pid", "column").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("__cum", F.sum("n").over(within))
+    totals = local.groupBy("__pid", "column").agg(F.sum("n").alias("__part_n"))
+    earlier = Window.partitionBy("column").orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__pid", "column", F.coalesce(F.sum("__part_n").over(earlier), F.lit(0)).alias("__off"),
+                            F.sum("__part_n").over(Window.partitionBy("column")).alias("__total"))
+    cum = (local.join(offsets, ["__pid", "column"])
+           .select("column", "value", (F.col("__off") + F.col("__cum")).alias("__end"),
+                   (F.col("__off") + F.col("__cum") - F.col("n")).alias("__start"), "__total"))
+    sizes = offsets.select("column", "__total").distinct()
+    # Wanted ranks: a handful per column, so the table is tiny and safe to broadcast.
+    wanted = sizes.select("column", "__total", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("q"), F.lit(p).alias("p")) for i, p in enumerate(probs)])).alias("w"))
+    wanted = wanted.select("column", "w.q", ((F.col("__total") - 1) * F.col("w.p")).alias("pos"))
+    ranks = wanted.select("column", "q", "pos", F.explode(F.array(F.floor("pos"), F.ceil("pos"))).alias("rank"))
+    hits = cum.join(F.broadcast(ranks), "column").filter(
+        (F.col("__start") <= F.col("rank")) & (F.col("rank") < F.col("__end")))
+    per_q = hits.groupBy("column", "q", "pos").agg(F.min(F.struct("rank", "value")).alias("lo"),
+                                                   F.max(F.struct("rank", "value")).alias("hi"))
+    frac = F.col("pos") - F.floor("pos")
+    value = F.col("lo.value") + frac * (F.col("hi.value") - F.col("lo.value"))
+    return (per_q.groupBy("column")
+            .agg(*[F.max(F.when(F.col("q") == i, value)).alias(f"q{i}") for i in range(len(probs))]))
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -108,7 +149,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
     columns mean, sample standard deviation and exact quartiles; the most frequent value.
 
     The measures are one wide aggregate (a single scan with partial aggregation); value
-    frequencies come from one group-by over (column, value) of the unpivoted table.
+    frequencies come from one group-by over (column, value) of the unpivoted table, and the
+    quartiles from ``exact_quantiles``.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("__rows")]
@@ -119,9 +161,17 @@ def profile_columns(df: DataFrame) -> DataFrame:
                  F.max(c).cast("string").alias(f"mx{i}")]
         if numeric:
             dc = c.cast("double")
-            aggs += [F.avg(dc).alias(f"av{i}"), F.stddev_samp(dc).alias(f"sd{i}"),
-                     F.percentile(dc, [0.25, 0.5, 0.75]).alias(f"pc{i}")]
+            aggs += [F.avg(dc).alias(f"av{i}"), F.stddev_samp(dc).alias(f"sd{i}")]
     wide = df.agg(*aggs)
+    numeric_fields = [f for f in fields if isinstance(f.dataType, NUMERIC)]
+    quartiles = None
+    if numeric_fields:
+        long_num = df.select(F.explode(F.array(*[
+            F.struct(F.lit(f.name).alias("column"), F.col(f"`{f.name}`").cast("double").alias("value"))
+            for f in numeric_fields])).alias("kv")).select("kv.column", "kv.value").filter(F.col("value").isNotNull())
+        quartiles = exact_quantiles(long_num).select(
+            F.col("column").alias("__qcol"), F.col("q0").alias("__q1"), F.col("q1").alias("__q2"),
+            F.col("q2").alias("__q3"))
     per_col = []
     for i, f in enumerate(fields):
         numeric = isinstance(f.dataType, NUMERIC)
@@ -132,9 +182,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
             F.col(f"mn{i}").alias("min_text"), F.col(f"mx{i}").alias("max_text"),
             (F.col(f"av{i}") if numeric else none).alias("mean"),
             (F.col(f"sd{i}") if numeric else none).alias("stddev"),
-            (F.col(f"pc{i}")[0] if numeric else none).alias("q1"),
-            (F.col(f"pc{i}")[1] if numeric else none).alias("median"),
-            (F.col(f"pc{i}")[2] if numeric else none).alias("q3")))
+))
     measures = wide.select(F.explode(F.array(*per_col)).alias("m")).select("m.*")
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(f.name).alias("column"), F.col(f"`{f.name}`").cast("string").alias("value"))
@@ -144,7 +192,12 @@ def profile_columns(df: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("distinct_values"),
                  F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v"))).alias("top")))
     joined = measures.join(tops, measures["column"] == tops["__col"], "left")
+    if quartiles is not None:
+        joined = joined.join(quartiles, joined["column"] == quartiles["__qcol"], "left")
+    else:
+        joined = joined.select("*", *[F.lit(None).cast("double").alias(f"__q{i}") for i in range(1, 4)])
     return joined.select("column", "spark_type", "rows", "missing",
                          F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
-                         "min_text", "max_text", "mean", "stddev", "q1", "median", "q3",
+                         "min_text", "max_text", "mean", "stddev", F.col("__q1").alias("q1"),
+                         F.col("__q2").alias("median"), F.col("__q3").alias("q3"),
                          F.col("top.v").alias("top_value"), (-F.col("top.neg")).cast("bigint").alias("top_count"))
