@@ -73,11 +73,11 @@ def link_visitor_identities(events: DataFrame, orders: DataFrame, work_dir: str,
     visitors = events.select(F.col("user_pseudo_id").alias("v")).filter(F.col("v").isNotNull()).distinct()
     edges_path = join_path(work_dir, "edges")
     all_edges = visitor_hubs(events, orders)
-    all_edges.join(shared_devices(all_edges, max_partners), "v", "left_anti").write.mode("overwrite").parquet(edges_path)
+    all_edges.join(shared_devices(all_edges, max_partners), "v", "left_anti").write.mode("errorifexists").parquet(edges_path)
     edges = spark.read.parquet(edges_path)
 
     labels_path = join_path(work_dir, "labels-0")
-    visitors.select("v", F.col("v").alias("label")).write.mode("overwrite").parquet(labels_path)
+    visitors.select("v", F.col("v").alias("label")).write.mode("errorifexists").parquet(labels_path)
     labels = spark.read.parquet(labels_path)
     for rnd in range(1, MAX_ROUNDS + 1):
         hub_label = edges.join(labels, "v").groupBy("hub").agg(F.min("label").alias("hl"))
@@ -85,7 +85,7 @@ def link_visitor_identities(events: DataFrame, orders: DataFrame, work_dir: str,
         new = labels.join(offered, "v", "left").select(
             "v", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("moved"))
         path = join_path(work_dir, f"labels-{rnd}")
-        new.write.mode("overwrite").parquet(path)
+        new.write.mode("errorifexists").parquet(path)
         saved = spark.read.parquet(path)
         labels = saved.select("v", "label")
         if saved.filter(F.col("moved")).limit(1).count() == 0:

@@ -40,7 +40,7 @@ def backfill_landed_exports(spark: SparkSession, landing_root: str, rules: DataF
     catalog.replace_partitions(facts, namespace, table)
     exports = facts.select("export_id").distinct()
     loaded = spark.table(f"`{namespace}`.`{table}`").join(exports, "export_id", "left_semi")
-    files.write.mode("overwrite").parquet(join_path(stage_dir, "consumed"))
+    files.write.mode("errorifexists").parquet(join_path(stage_dir, "consumed"))
     consumed = spark.read.parquet(join_path(stage_dir, "consumed"))
-    move_files(consumed, landing_root, archive_root).write.mode("overwrite").parquet(join_path(stage_dir, "retired"))
+    move_files(consumed, landing_root, archive_root).write.mode("errorifexists").parquet(join_path(stage_dir, "retired"))
     return loaded.select(*FACT_COLUMNS)

@@ -14,26 +14,40 @@ A stage is complete when its commit marker exists; stages never overwrite their
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabletrail.functions.clicks import ClickRule, load_click_rules
 from tabletrail.plans import build, prepare
-from tabletrail.sources.files import join_path, stage_done
+from tabletrail.sources.files import child_names, exists, join_path, stage_done
 
 STAGES = ("flat", "enriched", "audience", "facts")
 
 
 def _save(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def _completed(path: str) -> str | None:
+    """The completed output of a stage: its folder, or a later attempt's folder."""
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    for child in [name] + [c for c in child_names(parent) if c.startswith(name + ".attempt-")]:
+        candidate = join_path(parent, child)
+        if stage_done(candidate):
+            return candidate
+    return None
+
+
 def _load_or_run(spark: SparkSession, path: str, compute) -> tuple[DataFrame, bool]:
-    if stage_done(path):
-        return spark.read.parquet(path), False
-    return _save(compute(), path), True
+    done = _completed(path)
+    if done is not None:
+        return spark.read.parquet(done), False
+    # A folder left by an interrupted run is not reused or removed; a new attempt is written.
+    target = path if not exists(path) else f"{path}.attempt-{uuid.uuid4().hex[:8]}"
+    return _save(compute(), target), True
 
 
 def run_staged_build(events: DataFrame, orders: DataFrame, sessions: DataFrame,

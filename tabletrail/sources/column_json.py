@@ -22,7 +22,7 @@ def write_column_json(df: DataFrame, path: str, row_id: str = "row_id", chunk_ro
     entries = [F.map_from_entries(F.collect_list(F.struct(F.col(row_id).cast("string"), F.col(c)))).alias(c)
                for c in cols]
     docs = df.groupBy(chunk.alias("__chunk")).agg(*entries)
-    docs.select(F.to_json(F.struct(*cols)).alias("value")).write.mode("overwrite").text(path)
+    docs.select(F.to_json(F.struct(*cols)).alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_column_json(spark: SparkSession, path: str, schema: T.StructType, row_id: str = "row_id") -> DataFrame:

@@ -104,8 +104,12 @@ def land_files_if_absent(files: DataFrame, target_root: str, path: str = "path",
 
 
 def move_files(paths: DataFrame, source_root: str, archive_root: str, path: str = "path") -> DataFrame:
-    """Move each listed file from ``source_root`` to ``archive_root`` under the same relative
-    name; returns (path, archived). Runs in the tasks holding the paths."""
+    """Move (rename) each listed file from ``source_root`` to ``archive_root`` under the same
+    relative name; returns (path, archived). Runs in the tasks holding the paths. Both roots
+    must be on one file system, so a move never copies and deletes."""
+    src_kind = type(filesystem(source_root)[0])
+    if src_kind is not type(filesystem(archive_root)[0]):
+        raise ValueError("the archive must be on the same file system as the landing folder")
 
     def move(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         src_fs, src_base = filesystem(source_root)
@@ -119,11 +123,7 @@ def move_files(paths: DataFrame, source_root: str, archive_root: str, path: str
                     done.append(dst_fs.get_file_info(dst).type != pafs.FileType.NotFound)
                     continue
                 dst_fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
-                if type(src_fs) is type(dst_fs):
-                    src_fs.move(src, dst)
-                else:
-                    pafs.copy_files(src, dst, source_filesystem=src_fs, destination_filesystem=dst_fs)
-                    src_fs.delete_file(src)
+                src_fs.move(src, dst)
                 done.append(True)
             yield pd.DataFrame({"path": batch["path"], "archived": done})
 
@@ -136,5 +136,12 @@ def land_files_report(files: DataFrame, target_root: str, report_path: str) -> D
     Writing files is a side effect, so the outcome is materialised rather than recomputed
     each time the result is read.
     """
-    land_files_if_absent(files, target_root).write.mode("overwrite").parquet(report_path)
+    land_files_if_absent(files, target_root).write.mode("errorifexists").parquet(report_path)
     return files.sparkSession.read.parquet(report_path)
+
+
+def child_names(uri: str) -> list[str]:
+    """Names directly inside a folder (empty if it does not exist)."""
+    fs, base = filesystem(uri)
+    info = fs.get_file_info(pafs.FileSelector(base, recursive=False, allow_not_found=True))
+    return sorted(i.path.rstrip("/").rsplit("/", 1)[-1] for i in info)

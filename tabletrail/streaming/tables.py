@@ -1,30 +1,35 @@
-"""A keyed table that micro-batches merge into, and versioned overwrite of small results.
-
-Without a transactional table format, a keyed table is kept as numbered versions: a merge
-reads the newest committed version, merges the batch, writes the result as a new version
-named after the batch and commits it with a marker. A replayed batch finds its version
-already committed and does nothing, so merges are exactly-once even though the stream may
-replay a batch after a failure.
+"""A keyed table that micro-batches merge into, and versioned results of complete-mode queries.
+
+Without a transactional table format, a keyed table is kept as versions: a merge reads the
+newest committed version, merges the batch and writes the result as a new version folder
+``v=<batch id>.<attempt>``, committed by Spark's success marker. A replayed batch finds its
+version already committed and does nothing, so merges are exactly-once even though the
+stream may replay a batch after a failure; an interrupted attempt leaves an uncommitted
+folder that is never read, and nothing is overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabletrail.sources.files import exists, join_path, list_files
+from tabletrail.sources.files import child_names, exists, join_path, stage_done
 
 
-def _committed_versions(root: str) -> list[int]:
+def _committed_versions(root: str) -> dict[int, str]:
+    """Batch id -> committed version folder."""
     if not exists(root):
-        return []
-    versions = set()
-    for rel, _, _ in list_files(root, recursive=True):
-        parts = rel.split("/")
-        if len(parts) == 2 and parts[0].startswith("v=") and parts[1] == "_SUCCESS":
-            versions.add(int(parts[0][2:]))
-    return sorted(versions)
+        return {}
+    out: dict[int, str] = {}
+    for name in child_names(root):
+        if not name.startswith("v="):
+            continue
+        batch = int(name[2:].split(".", 1)[0])
+        if batch not in out and stage_done(join_path(root, name)):
+            out[batch] = join_path(root, name)
+    return out
 
 
 def read_latest(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
@@ -32,7 +37,7 @@ def read_latest(spark: SparkSession, root: str, schema: str | None = None) -> Da
     versions = _committed_versions(root)
     if not versions:
         return spark.createDataFrame([], schema) if schema else None
-    return spark.read.parquet(join_path(root, f"v={versions[-1]}"))
+    return spark.read.parquet(versions[max(versions)])
 
 
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
@@ -42,5 +47,6 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
     if batch_id in versions:
         return
     older = [v for v in versions if v < batch_id]
-    current = spark.read.parquet(join_path(root, f"v={older[-1]}")) if older else None
-    merge(current, batch).write.mode("overwrite").parquet(join_path(root, f"v={batch_id}"))
+    current = spark.read.parquet(versions[max(older)]) if older else None
+    target = join_path(root, f"v={batch_id}.{uuid.uuid4().hex[:8]}")
+    merge(current, batch).write.mode("errorifexists").parquet(target)
