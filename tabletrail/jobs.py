@@ -54,6 +54,9 @@ def event_facts(spark: SparkSession, data_dir: str, stage_dir: str | None = None
 def prepared_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event facts cleaned for the behaviour analyses, saved next to the build stages."""
     stage_dir = build_dir(spark, data_dir)
+    saved = staged.completed_stage(stage_dir, "prepared")
+    if saved is not None:
+        return spark.read.parquet(saved)
     return staged.staged_prepared(event_facts(spark, data_dir, stage_dir), stage_dir)
 
 

@@ -61,7 +61,10 @@ def run_staged_build(events: DataFrame, orders: DataFrame, sessions: DataFrame,
     spark = events.sparkSession
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"unknown stage {stop_after!r}")
-    compiled = load_click_rules(rules) if isinstance(rules, DataFrame) else list(rules)
+    if stop_after is None:
+        done = _completed(join_path(stage_dir, "facts"))
+        if done is not None:
+            return spark.read.parquet(done), []
     computed: list[str] = []
 
     flat, ran = _load_or_run(spark, join_path(stage_dir, "flat"), lambda: build.flatten_events(events))
@@ -76,8 +79,11 @@ def run_staged_build(events: DataFrame, orders: DataFrame, sessions: DataFrame,
     computed += ["audience"] if ran else []
     if stop_after == "audience":
         return None, computed
-    facts, ran = _load_or_run(spark, join_path(stage_dir, "facts"),
-                              lambda: build.attach_stage(audience, orders, sessions, compiled, carry))
+    def attach() -> DataFrame:
+        compiled = load_click_rules(rules) if isinstance(rules, DataFrame) else list(rules)
+        return build.attach_stage(audience, orders, sessions, compiled, carry)
+
+    facts, ran = _load_or_run(spark, join_path(stage_dir, "facts"), attach)
     computed += ["facts"] if ran else []
     return facts, computed
 
@@ -95,3 +101,8 @@ def staged_prepared(facts: DataFrame, stage_dir: str, require_started: bool = Tr
     df, _ = _load_or_run(spark, join_path(stage_dir, "prepared"),
                          lambda: prepare.prepare_analysis_events(facts, require_started))
     return df
+
+
+def completed_stage(stage_dir: str, name: str) -> str | None:
+    """The folder of a completed stage under ``stage_dir``, or None."""
+    return _completed(join_path(stage_dir, name))
