@@ -143,3 +143,39 @@ def test_streams_equal_batch_results(spark):
     unique = live.stream_dedup_events(spark, src, events.schema, out + "/ck2", out + "/d")
     again = live.stream_dedup_events(spark, src, events.schema, out + "/ck2", out + "/d")
     assert unique.count() == again.count() == jobs.dedup_raw_events(spark, sf_dir("sf0.001")).count()
+
+
+def test_stream_gap_sessions_and_reach_equal_brute_force(spark):
+    events = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "web_events.parquet"))
+    src = tempfile.mkdtemp() + "/src"
+    events.repartition(2).write.parquet(src)
+    out = tempfile.mkdtemp()
+    got = {(r.user_pseudo_id, r.session_start): (r.session_end, r.events) for r in
+           live.stream_gap_sessions(spark, src, events.schema, out + "/ck", out + "/s").collect()}
+    key_cols = [c for c in events.columns if c != "export_id"]
+    unique = events.filter(F.col("user_pseudo_id").isNotNull()).dropDuplicates(key_cols) \
+        .select("user_pseudo_id", F.timestamp_micros("event_timestamp").alias("t")).collect()
+    per = {}
+    for r in unique:
+        per.setdefault(r.user_pseudo_id, []).append(r.t)
+    want = {}
+    gap = 30 * 60
+    for v, ts in per.items():
+        ts.sort()
+        start = prev = ts[0]
+        n = 1
+        for t in ts[1:]:
+            if (t - prev).total_seconds() > gap:
+                want[(v, start)] = (prev, n)
+                start, n = t, 0
+            n += 1
+            prev = t
+        want[(v, start)] = (prev, n)
+    assert got == want
+    prepared = jobs.prepared_facts(spark, sf_dir("sf0.001"))
+    psrc = tempfile.mkdtemp() + "/prepared"
+    prepared.repartition(3).write.parquet(psrc)
+    reach = live.stream_funnel_reach(spark, psrc, prepared.schema, out + "/ck2", out + "/r")
+    batch = jobs.funnel.funnel_reach(prepared).filter(F.col("visitors") > 0)
+    assert reach.filter(F.col("visitors") > 0).exceptAll(batch).count() == 0
+    assert batch.exceptAll(reach.filter(F.col("visitors") > 0)).count() == 0
