@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators are written for. Adaptive execution re-plans joins at runtime:
 # a per-key aggregate joined back to events becomes a broadcast only when its measured
@@ -68,3 +68,14 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def save_and_reload(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    What follows is then computed from the saved rows: once, and from files that outlive any
+    executor.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
