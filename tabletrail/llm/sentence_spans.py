@@ -18,31 +18,35 @@ from pyspark.sql import functions as F
 from tabletrail.llm import text_arrays as ta
 
 SENTENCES, WORDS = 2, 15
+#: One word in so many, told by its hash, ends a sentence too. A copied passage can begin and end in the
+#: middle of long sentences; these cuts fall at the same words in every copy.
+CUT_EVERY = 10
 _END = np.zeros(256, bool)
 _END[list(b".!?|")] = True
 
 
 def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Words (start, end), the first word of every sentence, and how many sentences precede each text.
+    """Word starts and hashes, the first word of every sentence, and how many sentences precede each
+    text.
 
     A sentence ends with a word that ends in a full stop, an exclamation or question mark or a bar,
-    with its line, and with its text.
+    with its line, and with its text; long ones are cut further, see ``CUT_EVERY``.
     """
+    data = ta.LOWER[data]
     starts, ends, before = ta.words(data, offsets)
+    words = ta.slice_hashes(ta.prefix_hashes(data), starts, ends)
     lines = np.concatenate(([0], np.cumsum(data == 0x0A)))
     opens = np.ones(len(starts), bool)
-    opens[1:] = _END[data[ends[:-1] - 1]] | (lines[starts[1:]] > lines[ends[:-1]])
+    opens[1:] = _END[data[ends[:-1] - 1]] | (lines[starts[1:]] > lines[ends[:-1]]) | (words[:-1] % np.uint64(CUT_EVERY) == 0)
     opens[before[:-1][before[:-1] < len(starts)]] = True
     heads = np.flatnonzero(opens)
-    return starts, ends, heads, np.searchsorted(heads, before)
+    return starts, words, heads, np.searchsorted(heads, before)
 
 
 def sentence_runs(data: np.ndarray, offsets: np.ndarray, least_sentences: int, least_words: int):
     """For each sentence: the hash of the run that starts with it and the number of its sentences (0
     if its text ends too soon); and how many sentences precede each text."""
-    lowered = ta.LOWER[data]
-    starts, ends, heads, before = sentences(lowered, offsets)
-    words = ta.slice_hashes(ta.prefix_hashes(lowered), starts, ends)
+    starts, words, heads, before = sentences(data, offsets)
     prefix = ta.running_hashes(words)
     bounds = np.append(heads, len(starts))
     own = np.arange(len(heads))
