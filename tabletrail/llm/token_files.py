@@ -132,12 +132,15 @@ class WordEncoder:
     def _piece(self, piece: str) -> bytes:
         found = self.pieces.get(piece)
         if found is None:
-            spelled = piece.encode().decode("latin-1").translate(self.spelling)
-            found = self.pieces[piece] = np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+            spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.spelling)
+            ids = [token.id for token in self.tokenizer.model.tokenize(spelled)]
+            found = self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def word(self, word: bytes) -> bytes:
         text = word.decode("utf-8")
+        if word.isalpha():  # letters a to z
+            return self._piece(text)
         # Below U+0130, letters change case one by one and are in composed form already.
         if text.isprintable() and max(text) < "İ":
             return b"".join(map(self._piece, self.cut(text.lower())))
