@@ -39,8 +39,6 @@ _NEXT = np.array([
     [_TWO_LEFT, _OTHERS, _TWO_LEFT, _TWO_LEFT, _OTHERS, _TWO_LEFT, _TWO_LEFT],
     [_SPACED] * 7,
     [_OPEN] * 7], np.uint8)
-#: Of more merged pieces than this, the older half is forgotten, to bound memory.
-MAX_PIECES = 300_000
 
 
 @cache
@@ -147,7 +145,7 @@ class BytePairEncoder:
         self.tokens = np.full(max(ranks.values()) + 1, b"", object)
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        self.known: dict[bytes, bytes] = {}
+        self.merged = ta.RecentlyUsed(self.merge)
 
     def merge(self, piece: bytes) -> bytes:
         """The ids of one piece, as little-endian 32-bit integers."""
@@ -156,23 +154,11 @@ class BytePairEncoder:
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit integers."""
         starts = piece_starts(data, offsets)
-        raw, known = data.tobytes(), self.known
+        raw, merged = data.tobytes(), self.merged
         cuts = starts.tolist() + [len(raw)]
         before = np.searchsorted(starts, offsets).tolist()
-        out = []
-        for first, last in zip(before, before[1:]):
-            ids = []
-            for a, b in zip(cuts[first:last], cuts[first + 1:last + 1]):
-                piece = raw[a:b]
-                found = known.get(piece)
-                if found is None:
-                    if len(known) >= MAX_PIECES:
-                        for old in list(known)[:MAX_PIECES // 2]:
-                            del known[old]
-                    found = known[piece] = self.merge(piece)
-                ids.append(found)
-            out.append(b"".join(ids))
-        return out
+        return [b"".join([merged[raw[a:b]] for a, b in zip(cuts[first:last], cuts[first + 1:last + 1])])
+                for first, last in zip(before, before[1:])]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(self.tokens[np.frombuffer(ids, "<u4")])

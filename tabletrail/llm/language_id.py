@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabletrail.llm import text_arrays as ta
+from tabletrail.session import save_and_reload
 
 GRAM = 4  # bytes
 PROBES = 2
@@ -77,8 +78,8 @@ def fit_language_filters(labelled: DataFrame, max_documents: int = FIT_DOCUMENTS
     known = labelled.select("text", "lang").filter("text is not null and lang is not null")
     share = min(1.0, max_documents / max(known.select("lang").count(), 1))
     chosen = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(share * 1_000_000))
-    counts = (chosen.mapInArrow(_count_grams, "lang string, gram bigint, n bigint")
-              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    counts = save_and_reload(chosen.mapInArrow(_count_grams, "lang string, gram bigint, n bigint")
+                             .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-grams")
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals)
     if len(languages) > MAX_LANGUAGES:

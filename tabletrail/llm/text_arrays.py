@@ -7,7 +7,7 @@ Python loop over characters. Every text is kept whole; a block ends only between
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -120,3 +120,25 @@ def list_array(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     offsets = np.zeros(len(counts) + 1, np.int32)
     np.cumsum(counts, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+
+
+class RecentlyUsed(dict):
+    """Remembers what ``make`` returned for each key, in bounded memory.
+
+    Once ``size`` keys are held, they become the older half: a key asked for again moves on, the rest
+    is forgotten with the next change.
+    """
+
+    def __init__(self, make: Callable, size: int = 250_000) -> None:
+        super().__init__()
+        self.make, self.size, self.older = make, size, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value

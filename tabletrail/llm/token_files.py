@@ -1,7 +1,8 @@
 """Token ids in binary files, with constant-time access by document id.
 
 A dataset is a folder of shards in rising order of doc_id. A shard file holds, one after the other,
-a header, an index and the raw ids (little-endian unsigned 32-bit integers). The index is a minimal
+a header, an index and the raw ids (little-endian unsigned integers, of 16 bits if the vocabulary
+allows it, else of 32). The index is a minimal
 perfect hash: bit arrays in which every document found a slot of its own, level by level; the number
 of bits set before that slot is the document's row in a table of fingerprint, start and length. No
 keys are stored; the fingerprint tells a document that isn't there, but for one in 4 billion.
@@ -28,10 +29,8 @@ from tabletrail.sources.files import filesystem, join_path
 
 MAGIC = b"TOKIDX01"
 _ROW = np.dtype([("fingerprint", "<u4"), ("length", "<u4"), ("start", "<u8")])
-#: Documents of a shard; at 1,000 tokens each, its ids take about 80 MB.
+#: Documents of a shard; at 1,000 tokens each, its ids take 40 or 80 MB.
 SHARD_DOCUMENTS = 20_000
-#: Of more encoded words than this, the older half is forgotten, to bound memory.
-MAX_WORDS = 300_000
 
 
 def _hashed(keys: np.ndarray, level: int) -> np.ndarray:
@@ -73,16 +72,17 @@ def _fingerprints(keys: np.ndarray) -> np.ndarray:
     return (_hashed(keys, 99) >> np.uint64(32)).astype(np.uint32)
 
 
-def pack_shard(keys: np.ndarray, ids: list[bytes]) -> bytes:
-    """The bytes of a shard file for different ``keys`` and the ids of each."""
+def pack_shard(keys: np.ndarray, ids: list[np.ndarray], width: int = 4) -> bytes:
+    """The bytes of a shard file for different ``keys`` and the ids of each, ``width`` bytes an id."""
     index = KeyIndex.build(keys)
     rows = np.zeros(len(keys), _ROW)
-    lengths = np.array([len(x) // 4 for x in ids], np.int64)
+    lengths = np.array([len(x) for x in ids], np.int64)
     at = index.find(keys)
     rows["fingerprint"][at], rows["length"][at] = _fingerprints(keys), lengths
     rows["start"][at] = np.cumsum(lengths) - lengths
     bits = [struct.pack("<Q", len(level)) + np.packbits(level).tobytes() for level in index.levels]
-    return b"".join([MAGIC, struct.pack("<QQ", len(keys), len(bits)), *bits, rows.tobytes(), *ids])
+    return b"".join([MAGIC, struct.pack("<QQQ", width, len(keys), len(bits)), *bits, rows.tobytes(),
+                     *(x.astype(f"<u{width}").tobytes() for x in ids)])
 
 
 class Shard:
@@ -91,15 +91,15 @@ class Shard:
     def __init__(self, body: bytes) -> None:
         if body[:8] != MAGIC:
             raise ValueError("not a token id shard")
-        n, n_levels = struct.unpack_from("<QQ", body, 8)
-        at, levels = 24, []
+        width, n, n_levels = struct.unpack_from("<QQQ", body, 8)
+        at, levels = 32, []
         for _ in range(n_levels):
             size, = struct.unpack_from("<Q", body, at)
             packed = np.frombuffer(body, np.uint8, (size + 7) // 8, at + 8)
             levels.append(np.unpackbits(packed, count=size).astype(bool))
             at += 8 + len(packed)
         self.index, self.rows = KeyIndex(levels), np.frombuffer(body, _ROW, n, at)
-        self.ids = np.frombuffer(body, "<u4", -1, at + self.rows.nbytes)
+        self.ids = np.frombuffer(body, f"<u{width}", -1, at + self.rows.nbytes)
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and length of each key's ids within the shard; -1 for a key that isn't there."""
@@ -126,68 +126,55 @@ class WordEncoder:
         # Byte-level models spell the bytes that can't be printed with the letters from 256 on.
         shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         self.spelling = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown)}
-        self.known: dict[bytes, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.words, self.pieces = ta.RecentlyUsed(self._word), ta.RecentlyUsed(self._piece)
 
     def _piece(self, piece: str) -> bytes:
-        found = self.pieces.get(piece)
-        if found is None:
-            spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.spelling)
-            ids = [token.id for token in self.tokenizer.model.tokenize(spelled)]
-            found = self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        return found
-
-    def word(self, word: bytes) -> bytes:
+        spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.spelling)
+        ids = [token.id for token in self.tokenizer.model.tokenize(spelled)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _word(self, word: bytes) -> bytes:
         text = word.decode("utf-8")
         if word.isalpha():  # letters a to z
-            return self._piece(text)
+            return self.pieces[text]
         # Below U+0130, letters change case one by one and are in composed form already.
         if text.isprintable() and max(text) < "İ":
-            return b"".join(map(self._piece, self.cut(text.lower())))
+            return b"".join([self.pieces[piece] for piece in self.cut(text.lower())])
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: bytes) -> bytes:
-        known, out = self.known, []
-        for word in text.lower().split():
-            ids = known.get(word)
-            if ids is None:
-                for cached in (known, self.pieces):
-                    if len(cached) >= MAX_WORDS:
-                        for old in list(cached)[:MAX_WORDS // 2]:
-                            del cached[old]
-                ids = known[word] = self.word(word)
-            out.append(ids)
-        return b"".join(out)
+        """The ids as little-endian 32-bit integers."""
+        return b"".join(map(self.words.__getitem__, text.lower().split()))
 
 
 def _write(root: str, tokenizer, end_id: int):
-    end = struct.pack("<I", end_id)
-
-    def save(keys: list[int], ids: list[bytes]) -> pa.RecordBatch:
+    def save(keys: list[int], ids: list[np.ndarray], width: int) -> pa.RecordBatch:
         fs, base = filesystem(root)
         name = f"ids-{uuid.uuid4().hex}.bin"  # another attempt of this task writes another file
         with fs.open_output_stream(join_path(base, name)) as out:
-            out.write(pack_shard(np.array(keys, np.int64), ids))
+            out.write(pack_shard(np.array(keys, np.int64), ids, width))
         return pa.RecordBatch.from_pydict({"file": [name], "first_id": pa.array([keys[0]], pa.int64()), "last_id": pa.array([keys[-1]], pa.int64()),
                                            "n_docs": pa.array([len(keys)], pa.int64()),
-                                           "n_ids": pa.array([sum(map(len, ids)) // 4], pa.int64())})
+                                           "n_ids": pa.array([sum(map(len, ids))], pa.int64())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer.value)
+        width = 2 if max(encoder.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else 4
+        kind, end = np.dtype(f"<u{width}"), np.array([end_id], f"<u{width}")
         keys: list[int] = []
-        ids: list[bytes] = []
+        ids: list[np.ndarray] = []
         for rows, data, offsets in ta.text_blocks(batches, "text"):
             raw = data.tobytes()
             for key, a, b in zip(rows.column(0).to_pylist(), offsets.tolist(), offsets[1:].tolist()):
                 if keys and keys[-1] == key:
                     continue  # of repeated ids, the first text counts
                 if len(keys) >= SHARD_DOCUMENTS:
-                    yield save(keys, ids)
+                    yield save(keys, ids, width)
                     keys, ids = [], []
                 keys.append(key)
-                ids.append(encoder.encode(raw[a:b]) + end)
+                ids.append(np.append(np.frombuffer(encoder.encode(raw[a:b]), "<u4").astype(kind), end))
         if keys:
-            yield save(keys, ids)
+            yield save(keys, ids, width)
     return run
 
 
@@ -225,14 +212,14 @@ def _read(group: tuple, table: pa.Table) -> pa.Table:
     there = length >= 0
     return pa.table({
         "doc_id": keys[there], "start": start[there] + table["shard_start"].to_numpy()[there], "n_tokens": length[there],
-        "ids": pa.array([shard.ids[a:a + n].tobytes() for a, n in zip(start[there], length[there])], pa.binary())})
+        "ids": pa.array([shard.ids[a:a + n].astype("<u4").tobytes() for a, n in zip(start[there], length[there])], pa.binary())})
 
 
 def read_token_ids(doc_ids: DataFrame, manifest: DataFrame) -> DataFrame:
     """Look up documents (doc_id) in the shards of ``manifest``.
 
-    Returns doc_id, start (ids of all documents before it), n_tokens and ids for each row whose
-    document is there. Only the shards that hold a wanted document are read, each once.
+    Returns doc_id, start (ids of all documents before it), n_tokens and ids (little-endian unsigned
+    32-bit integers) for each row whose document is there. Only the shards that hold a wanted document are read, each once.
     """
     keys = doc_ids.select(F.col("doc_id").cast("bigint")).filter("doc_id is not null")
     places = manifest.select("path", "first_id", "last_id", F.col("start").alias("shard_start"))
