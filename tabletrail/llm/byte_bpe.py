@@ -15,7 +15,7 @@ import os
 import sys
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -164,9 +164,15 @@ class BytePairEncoder:
         return b"".join(self.tokens[np.frombuffer(ids, "<u4")])
 
 
+@lru_cache(maxsize=1)
+def _encoder(rank_file: bytes) -> BytePairEncoder:
+    """One encoder, with the pieces it has seen, for all tasks of a Python process."""
+    return BytePairEncoder(rank_file)
+
+
 def _encoded(rank_file, kept: list[str], digests: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BytePairEncoder(rank_file.value)
+        encoder = _encoder(rank_file.value)
         for rows, data, offsets in ta.text_blocks(batches, "text"):
             ids = encoder.encode(data, offsets)
             columns = [rows.column(rows.schema.get_field_index(c)) for c in kept]
@@ -211,6 +217,6 @@ def decode_documents(encoded: DataFrame, rank_path: str | None = None) -> DataFr
 
     @F.pandas_udf("string")
     def decode(ids):
-        encoder = BytePairEncoder(ranks.value)
+        encoder = _encoder(ranks.value)
         return ids.map(lambda x: None if x is None else encoder.decode(bytes(x)).decode("utf-8"))
     return encoded.withColumn("text", decode("ids")).drop("ids", "n_tokens")

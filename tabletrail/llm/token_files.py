@@ -15,6 +15,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -147,6 +148,12 @@ class WordEncoder:
         return b"".join(map(self.words.__getitem__, text.lower().split()))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> WordEncoder:
+    """One encoder, with the words it has seen, for all tasks of a Python process."""
+    return WordEncoder(tokenizer)
+
+
 def _write(root: str, tokenizer, end_id: int):
     def save(keys: list[int], ids: list[np.ndarray], width: int) -> pa.RecordBatch:
         fs, base = filesystem(root)
@@ -158,7 +165,7 @@ def _write(root: str, tokenizer, end_id: int):
                                            "n_ids": pa.array([sum(map(len, ids))], pa.int64())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = _encoder(tokenizer.value)
         width = 2 if max(encoder.tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else 4
         kind, end = np.dtype(f"<u{width}"), np.array([end_id], f"<u{width}")
         keys: list[int] = []
