@@ -21,7 +21,7 @@ from tabletrail.session import save_and_reload
 BLOCK_CHARS = 1 << 18
 PERIOD = 1000
 #: Documents of a source that are put in order by one task.
-SLICE_DOCUMENTS = 50_000
+SLICE_DOCUMENTS = 2_000
 
 
 def shares(weights: dict, period: int = PERIOD) -> dict:
