@@ -105,15 +105,16 @@ def index_suffixes(entries: DataFrame, batches: int = BATCHES) -> DataFrame:
 def _cut_contexts(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: dict[str, list] = {"head": [], "context": [], "copies": [], "body": []}
+            numbers = ("head", "context", "copies", "block_a", "block_b")
+            out: dict[str, list] = {c: [] for c in (*numbers, "body")}
             for text, places in zip(batch.column(0), batch.column(1).to_pylist()):
                 raw = text.as_buffer().to_pybytes() if text.is_valid else b""
                 for p in places:
-                    for c in ("head", "context", "copies"):
+                    for c in numbers:
                         out[c].append(p[c])
                     out["body"].append(raw[p["first"]:p["first"] + p["n"] - 1 + length])
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(out[c], pa.int64()) for c in ("head", "context", "copies")), pa.array(out["body"], pa.binary())],
+                [*(pa.array(out[c], pa.int64()) for c in numbers), pa.array(out["body"], pa.binary())],
                 names=list(out))
     return run
 
@@ -186,13 +187,13 @@ def remove_long_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     mixed = index.groupBy("head").agg(F.count(F.lit(1)).alias("contexts"), F.min("copies").alias("least")).filter(
         "contexts > 1 and least = 1").select("head")
     unsure = index.join(mixed, "head")
-    places = unsure.groupBy("place.doc_id").agg(F.collect_list(F.struct(
-        "place.first", "place.n", "head", "context", "copies")).alias("places"))
+    # Blocks are dealt before the texts come in, while the rows are small.
+    places = block_pairs(unsure, ["head"], "context", GROUP_CONTEXTS).groupBy("place.doc_id").agg(F.collect_list(F.struct(
+        "place.first", "place.n", "head", "context", "copies", "block_a", "block_b")).alias("places"))
     bodies = texts.join(places, "doc_id").select("text", "places").mapInArrow(
-        _cut_contexts(length), "head bigint, context bigint, copies bigint, body binary")
+        _cut_contexts(length), "head bigint, context bigint, copies bigint, block_a bigint, block_b bigint, body binary")
     groups = unsure.count() // GROUP_CONTEXTS + 1
-    partly = (block_pairs(bodies, ["head"], "context", GROUP_CONTEXTS)
-              .withColumn("group", F.pmod(F.xxhash64("head"), F.lit(groups)))
+    partly = (bodies.withColumn("group", F.pmod(F.xxhash64("head"), F.lit(groups)))
               .groupBy("group", "block_a", "block_b")
               .applyInArrow(_repeated_windows(length), "head bigint, context bigint, skip bigint, m bigint"))
 
