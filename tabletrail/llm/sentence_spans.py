@@ -44,28 +44,31 @@ def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def sentence_runs(data: np.ndarray, offsets: np.ndarray, least_sentences: int, least_words: int):
-    """For each sentence: the hash of the run that starts with it and the number of its sentences (0
-    if its text ends too soon); and how many sentences precede each text."""
+    """For each run of sentences: its first sentence, its length and its hash; and how many sentences
+    precede each text.
+
+    A run starts with every sentence that enough text follows; one more takes in the end of each text.
+    """
     starts, words, heads, before = sentences(data, offsets)
     prefix = ta.running_hashes(words)
     bounds = np.append(heads, len(starts))
-    own = np.arange(len(heads))
+    own, end = np.arange(len(heads)), np.repeat(before[1:], np.diff(before))
     # The run ends with the first sentence that completes both the sentences and the words.
     last = np.maximum(own + least_sentences, np.searchsorted(bounds, heads + least_words))
-    whole = last <= np.repeat(before[1:], np.diff(before))
-    last = np.where(whole, last, own)
-    return ta.slice_hashes(prefix, heads, bounds[last]), last - own, before
+    whole = last <= end
+    tail = np.flatnonzero(whole[:-1] & ~whole[1:] & (end[:-1] == end[1:]))
+    first, last = np.concatenate((own[whole], tail)), np.concatenate((last[whole], end[tail]))
+    return first, last - first, ta.slice_hashes(prefix, heads[first], bounds[last]), before
 
 
 def _hash_runs(least_sentences: int, least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in ta.text_blocks(batches, "text"):
-            hashes, size, before = sentence_runs(data, offsets, least_sentences, least_words)
-            text = np.repeat(np.arange(len(offsets) - 1), np.diff(before))
-            full = size > 0
+            first, size, hashes, before = sentence_runs(data, offsets, least_sentences, least_words)
+            text = np.searchsorted(before, first, "right") - 1
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0).take(pa.array(text[full])), pa.array((np.arange(len(text)) - before[text])[full].astype(np.int32)),
-                 pa.array(size[full].astype(np.int32)), pa.array(hashes[full].view(np.int64))], names=["doc_id", "at", "n", "run"])
+                [rows.column(0).take(pa.array(text)), pa.array((first - before[text]).astype(np.int32)),
+                 pa.array(size.astype(np.int32)), pa.array(hashes.view(np.int64))], names=["doc_id", "at", "n", "run"])
     return run
 
 
