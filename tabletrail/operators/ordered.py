@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabletrail.session import save_and_reload
+
 # Default bucket width: one hour of event time, in microseconds.
 HOUR_MICROS = 3_600_000_000
 # Rows with a null group key are spread over this many negative buckets.
@@ -115,12 +117,15 @@ def global_position(df: DataFrame, order: Sequence[Column], out: str, partitions
     the later columns), numbered within each sorted range, and shifted by the row counts of
     the earlier ranges. Only one row per range is combined globally, never the data.
     Rows tied on every order column get distinct, consecutive positions in arbitrary order.
+
+    The sorted ranges are saved first: range bounds are sampled, so computing the ranges once to
+    count them and again to number their rows could cut them differently.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    numbered = (ranged.withColumn("__pid", F.spark_partition_id())
-                .withColumn("__mid", F.monotonically_increasing_id()))
+    numbered = save_and_reload(ranged.withColumn("__pid", F.spark_partition_id())
+                               .withColumn("__mid", F.monotonically_increasing_id()), "sorted-ranges")
     counts = numbered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range partition, so the offsets are small and safe to broadcast.

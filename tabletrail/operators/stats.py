@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tabletrail.functions.labels import is_transition
 from tabletrail.functions.stats import pooled_t, t_quantile_975, two_sided_p
+from tabletrail.session import save_and_reload
 
 COHORTS = ("Failed", "Success")
 SAMPLE_SIZE = 3000
@@ -117,8 +118,9 @@ def exact_quantiles(long: DataFrame, probs=QUARTILES, partitions: int | None = N
     spark = long.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    ranged = (counts.repartitionByRange(n_parts, "column", "value")
-              .withColumn("__pid", F.spark_partition_id()))
+    # Saved, as range bounds are sampled: a second computation could cut the ranges differently.
+    ranged = save_and_reload(counts.repartitionByRange(n_parts, "column", "value")
+                             .withColumn("__pid", F.spark_partition_id()), "value-ranges")
     within = Window.partitionBy("__pid", "column").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("__cum", F.sum("n").over(within))
     totals = local.groupBy("__pid", "column").agg(F.sum("n").alias("__part_n"))

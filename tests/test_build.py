@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck_for, sf_dir
+from tables import assert_same_rows, duck_for, sf_dir
 from tabletrail import jobs
 from tabletrail.plans.build_sql import EVENT_FACTS_SQL, PREPARED_FACTS_SQL
 

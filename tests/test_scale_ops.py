@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from tables import sf_dir
 from tabletrail import jobs
 from tabletrail.operators import clicks, funnel, identities, model, stats
 from tabletrail.operators.ordered import fill_forward_then_back, global_position, position_within, previous_row
@@ -56,6 +56,13 @@ def test_global_position_is_a_total_order(spark, rows):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
+def test_global_position_numbers_sampled_ranges_without_gaps(spark):
+    many = spark.range(300_000).select(F.xxhash64("id").alias("key"), F.sha2(F.col("id").cast("string"), 256).alias("more"))
+    got = global_position(many, [F.col("key")], "rank")
+    row = got.agg(F.min("rank"), F.max("rank"), F.count_distinct("rank")).first()
+    assert tuple(row) == (1, 300_000, 300_000)
+
+
 def test_approximations_within_their_bounds(spark):
     prepared = jobs.prepared_facts(spark, sf_dir("sf0.01"))
     exact = {r.step: r.visitors for r in funnel.funnel_reach(prepared).collect()}

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from tables import sf_dir
 from tabletrail import jobs
 from tabletrail.functions.params import param_int
 from tabletrail.sources import column_json, csv_files, dumps, exports, folders
@@ -179,3 +179,17 @@ def test_stream_gap_sessions_and_reach_equal_brute_force(spark):
     batch = jobs.funnel.funnel_reach(prepared).filter(F.col("visitors") > 0)
     assert reach.filter(F.col("visitors") > 0).exceptAll(batch).count() == 0
     assert batch.exceptAll(reach.filter(F.col("visitors") > 0)).count() == 0
+
+
+def test_dumps_with_new_columns_lose_nothing(spark, tmp_path):
+    # Made-up dump: the known columns, and more new ones than the format ever had.
+    folder = tmp_path / "landing" / "query_order"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text("orderId,tableNo,customerId,storeId\n5,T1,60,S1\n6,T2,61,S2\n")
+    known = ["login", "memberType", "orderedAt", "storeId", "customerId", "Status"]
+    new = [f"new{i}" for i in range(5)]
+    (folder / "b.csv").write_text(",".join([*new, *known, "orderId"]) + "\n" + "," * (len(new) + len(known)) + "7\n")
+    wide = dumps.read_csv_lines(spark, str(tmp_path), "landing/query_order")
+    assert {len(r.cells) for r in wide.collect()} == {12}
+    rows = dumps.read_typed_snapshots(spark, str(tmp_path), sources=(("order", "landing/query_order"),))
+    assert sorted(r.order_id for r in rows.collect()) == [5, 6, 7]

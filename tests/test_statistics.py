@@ -5,7 +5,7 @@ import statistics
 
 import pytest
 
-from conftest import sf_dir
+from tables import sf_dir
 from tabletrail import jobs
 from tabletrail.functions.stats import t_quantile, t_two_sided_p
 
