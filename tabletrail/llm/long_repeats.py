@@ -31,6 +31,8 @@ ANCHOR = 32
 BATCHES = 4
 #: Contexts compared in one task.
 GROUP_CONTEXTS = 8000
+#: Texts are indexed in blocks of about this size: each byte takes some ten numbers while they are.
+BLOCK_BYTES = 1 << 20
 _LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -69,7 +71,7 @@ def anchored_windows(data: np.ndarray, offsets: np.ndarray, length: int):
 
 def _entries(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in ta.text_blocks(batches, "text"):
+        for rows, data, offsets in ta.text_blocks(batches, "text", BLOCK_BYTES):
             first, last, head, context = anchored_windows(data, offsets, length)
             text = np.searchsorted(offsets, first, "right") - 1
             yield pa.RecordBatch.from_arrays(
