@@ -91,26 +91,30 @@ def _merged(arrays: list[DataFrame]) -> DataFrame:
 
 
 def index_suffixes(entries: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """The merged array of all anchored suffixes: head, context, copies and the place of one of them."""
+    """The merged array of all anchored suffixes: head, context, copies and the place of one of them.
+
+    A batch that fills up several levels is merged with all of them at once, so that none in between
+    is written.
+    """
     family: list[tuple[int, DataFrame]] = []
     single = entries.select("head", "context", F.lit(1).cast("bigint").alias("copies"),
                             F.struct("doc_id", "first", "n").alias("place"))
     for i in range(batches):
-        size, array = 1, _merged([single.filter(F.pmod(F.xxhash64("place.doc_id"), F.lit(batches)) == i)])
+        size, arrays = 1, [single.filter(F.pmod(F.xxhash64("place.doc_id"), F.lit(batches)) == i)]
         while family and family[-1][0] == size:
-            array = _merged([family.pop()[1], array])
+            arrays.append(family.pop()[1])
             size *= 2
-        family.append((size, array))
+        family.append((size, _merged(arrays)))
     return family[0][1] if len(family) == 1 else _merged([array for _, array in family])
 
 
 def _cut_contexts(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for rows, data, offsets in ta.text_blocks(batches, "text", BLOCK_BYTES):
             numbers = ("head", "context", "copies", "block_a", "block_b")
             out: dict[str, list] = {c: [] for c in (*numbers, "body")}
-            for text, places in zip(batch.column(0), batch.column(1).to_pylist()):
-                raw = text.as_buffer().to_pybytes() if text.is_valid else b""
+            for i, places in enumerate(rows.column(1).to_pylist()):
+                raw = data[offsets[i]:offsets[i + 1]].tobytes()
                 for p in places:
                     for c in numbers:
                         out[c].append(p[c])
@@ -149,10 +153,10 @@ def _repeated_windows(length: int):
 
 def _removed(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for rows, data, offsets in ta.text_blocks(batches, "text", BLOCK_BYTES):
             kept, removed, spans = [], [], []
-            for text, found in zip(batch.column(1), batch.column(2).to_pylist()):
-                raw = text.as_buffer().to_pybytes() if text.is_valid else b""
+            for i, found in enumerate(rows.column(2).to_pylist()):
+                raw = data[offsets[i]:offsets[i + 1]].tobytes()
                 parts, end, count = [], 0, 0
                 for r in sorted(found or [], key=lambda r: r["first"]):
                     if r["first"] > end or not count:
@@ -164,8 +168,7 @@ def _removed(length: int):
                 removed.append(len(raw) - len(kept[-1]))
                 spans.append(count)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([r + len(k) for r, k in zip(removed, kept)], pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
+                [rows.column(0), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
     return run
 
@@ -188,7 +191,7 @@ def remove_long_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     # Contexts that share their anchor with a different one, and of which at least one isn't settled.
     mixed = index.groupBy("head").agg(F.count(F.lit(1)).alias("contexts"), F.min("copies").alias("least")).filter(
         "contexts > 1 and least = 1").select("head")
-    unsure = index.join(mixed, "head")
+    unsure = save_and_reload(index.join(mixed, "head"), "unsure")
     # Blocks are dealt before the texts come in, while the rows are small.
     places = block_pairs(unsure, ["head"], "context", GROUP_CONTEXTS).groupBy("place.doc_id").agg(F.collect_list(F.struct(
         "place.first", "place.n", "head", "context", "copies", "block_a", "block_b")).alias("places"))
