@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+
+#: Below the 97.5% quantile of the normal distribution, which those of Student's t exceed.
+START_T = 1.95
+#: df = 1 needs most steps to settle, fewer than ten.
+NEWTON_STEPS = 15
 
 
 def regularized_beta(x: Column, a: Column, b: Column) -> Column:
@@ -44,75 +47,22 @@ def two_sided_p(t: Column, df: Column) -> Column:
     return F.when(t.isNotNull() & (df >= 1), regularized_beta(x, dfd / 2, F.lit(0.5)))
 
 
-# --- t quantiles, for confidence intervals -------------------------------------------
-
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def _ibeta(x: float, a: float, b: float) -> float:
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                     + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
-
-
-def t_two_sided_p(t: float, df: float) -> float:
-    return _ibeta(df / (df + t * t), df / 2.0, 0.5)
-
-
-def t_quantile(prob: float, df: float) -> float:
-    """The ``prob`` quantile (prob > 0.5) of Student's t with ``df`` degrees of freedom."""
-    target = 2.0 * (1.0 - prob)          # two-sided tail mass at the quantile
-    lo, hi = 0.0, 1.0
-    while t_two_sided_p(hi, df) > target:
-        hi *= 2.0
-        if hi > 1e12:
-            return float("inf")
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if t_two_sided_p(mid, df) > target:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo < 1e-13 * max(1.0, hi):
-            break
-    return 0.5 * (lo + hi)
-
-
-def _quantile_975(df: pd.Series) -> pd.Series:
-    return df.map(lambda d: None if pd.isna(d) or d < 1 else t_quantile(0.975, float(d))).astype("float64")
+def _log_gamma(a: Column) -> Column:
+    return F.java_method(F.lit("org.apache.commons.math3.special.Gamma"), F.lit("logGamma"), a).cast("double")
 
 
 def t_quantile_975(df: Column) -> Column:
-    """Upper 97.5% Student t quantile (two-sided 95%) of a degrees-of-freedom column; null
-    for df < 1. Runs as an Arrow-batched pandas function on the few aggregated rows."""
-    return pandas_udf(_quantile_975, "double")(df)
+    """Upper 97.5% Student t quantile (two-sided 95%) for a column of degrees of freedom; null for
+    df < 1.
+
+    Newton steps on the two-sided p-value, which falls and flattens as t grows: from a start below
+    every such quantile they rise towards it without overshooting.
+    """
+    dfd = df.cast("double")
+    peak = F.exp(_log_gamma((dfd + 1) / 2) - _log_gamma(dfd / 2)) / F.sqrt(dfd * math.pi)
+
+    def step(t: Column, _: Column) -> Column:
+        density = peak * F.pow(1 + t * t / dfd, -(dfd + 1) / 2)
+        return t + (two_sided_p(t, dfd) - 0.05) / (2 * density)
+
+    return F.when(dfd >= 1, F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(START_T), step))

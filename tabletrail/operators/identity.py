@@ -9,7 +9,7 @@ buckets so that one long visit is not one task (see ``operators.ordered``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabletrail.operators.joins import left_join_spread_nulls
@@ -18,45 +18,46 @@ from tabletrail.operators.ordered import HOUR_MICROS, fill_forward_then_back
 LOGIN_CALLBACK = "callback"
 
 
-def visitor_traits(events: DataFrame, visitor: str = "user_pseudo_id", user_id: str = "user_id",
-                   url: str = "page_location") -> DataFrame:
-    """One row per visitor with a login id or a login callback: their greatest login id and
-    the callback flag (true or null).
+def greatest_logins(events: DataFrame, visitor: str = "user_pseudo_id", user_id: str = "user_id") -> DataFrame:
+    """The greatest login id of every visitor who has one. Only events with a login id are shuffled."""
+    return (events.filter(F.col(visitor).isNotNull() & F.col(user_id).isNotNull())
+            .groupBy(F.col(visitor).alias("__visitor")).agg(F.max(user_id).alias("__max_login")))
 
-    Each part reads only the rows that can contribute (events carrying a login id, events on
-    a callback URL), so the shuffles carry a small fraction of the events.
-    """
-    known = F.col(visitor).isNotNull()
-    logins = (events.filter(known & F.col(user_id).isNotNull())
-              .groupBy(F.col(visitor).alias("__visitor")).agg(F.max(user_id).alias("__max_login")))
-    callbacks = (events.filter(known & F.col(url).contains(LOGIN_CALLBACK))
-                 .select(F.col(visitor).alias("__visitor")).distinct()
-                 .withColumn("__login_page", F.lit(True)))
-    return logins.join(callbacks, "__visitor", "full")
+
+def callback_visitors(events: DataFrame, visitor: str = "user_pseudo_id", url: str = "page_location") -> DataFrame:
+    """Visitors who ever hit a login callback URL. Only events on such pages are shuffled."""
+    return (events.filter(F.col(visitor).isNotNull() & F.col(url).contains(LOGIN_CALLBACK))
+            .select(F.col(visitor).alias("__visitor")).distinct().withColumn("visit_login_page", F.lit(True)))
+
+
+def _login_id(visitor: str, user_id: str) -> Column:
+    return F.when(F.col(visitor).isNotNull(), F.coalesce(F.col(user_id), F.col("__max_login")))
 
 
 def with_visitor_traits(events: DataFrame, visitor: str = "user_pseudo_id", user_id: str = "user_id",
                         url: str = "page_location", spread_on: tuple[str, ...] = ("event_timestamp",)) -> DataFrame:
     """Adds ``login_id`` (own login id, else the visitor's greatest) and ``visit_login_page``
-    (true for every event of a visitor who ever hit a login callback URL, else null).
+    (true for every event of a visitor who ever hit a login callback URL, else null). Events without
+    a visitor get null for both.
 
     Both are computed over every row given, so call this before any host filter.
     """
-    traits = visitor_traits(events, visitor, user_id, url)
+    traits = greatest_logins(events, visitor, user_id).join(callback_visitors(events, visitor, url), "__visitor", "full")
     joined = left_join_spread_nulls(events, traits, visitor, "__visitor", list(spread_on))
-    return (joined.withColumn("login_id", F.coalesce(F.col(user_id), F.col("__max_login")))
-            .withColumn("visit_login_page", F.col("__login_page"))
-            .drop("__visitor", "__max_login", "__login_page"))
+    return joined.withColumn("login_id", _login_id(visitor, user_id)).drop("__visitor", "__max_login")
 
 
-def stitch_login_ids(events: DataFrame) -> DataFrame:
+def stitch_login_ids(events: DataFrame, visitor: str = "user_pseudo_id", user_id: str = "user_id") -> DataFrame:
     """Adds ``login_id``: the event's login id, else the visitor's greatest login id."""
-    return with_visitor_traits(events).drop("visit_login_page")
+    joined = left_join_spread_nulls(events, greatest_logins(events, visitor, user_id), visitor, "__visitor",
+                                    ["event_timestamp"])
+    return joined.withColumn("login_id", _login_id(visitor, user_id)).drop("__visitor", "__max_login")
 
 
-def flag_login_visitors(events: DataFrame, url: str = "page_location") -> DataFrame:
+def flag_login_visitors(events: DataFrame, visitor: str = "user_pseudo_id", url: str = "page_location") -> DataFrame:
     """Adds ``visit_login_page``: true on every event of visitors who hit a callback URL."""
-    return with_visitor_traits(events, url=url).drop("login_id")
+    return left_join_spread_nulls(events, callback_visitors(events, visitor, url), visitor, "__visitor",
+                                  ["event_timestamp"]).drop("__visitor")
 
 
 def fill_visit_order_ids(events: DataFrame, visitor: str = "user_pseudo_id", visit: str = "ga_session_id",

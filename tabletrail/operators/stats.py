@@ -19,27 +19,37 @@ SAMPLE_SIZE = 3000
 ALPHA = 0.05
 
 
-def sample_cohorts(prepared: DataFrame, n: int = SAMPLE_SIZE, seed: int = 0,
-                   cohorts: tuple[str, ...] = COHORTS) -> DataFrame:
-    """A seeded uniform sample without replacement of up to n transition facts per outcome.
+def _transition_facts(prepared: DataFrame, cohorts: tuple[str, ...]) -> DataFrame:
+    """Transition facts of the given outcomes; missing engagement counts as 0."""
+    return (prepared.filter(is_transition("css_label") & F.col("session_status").isin(list(cohorts)))
+            .select(F.col("session_status").alias("cohort"), "event_seq",
+                    F.coalesce("engagement_time_msec", F.lit(0)).alias("engagement_time_msec")))
+
 
-    Each fact gets a pseudo-random key from (seed, event_seq); the n smallest keys per
-    cohort are a uniform sample and the same seed draws the same facts. ``orderBy().limit``
-    is a distributed top-k: each task keeps its n best before anything is shuffled.
-    Missing engagement counts as 0.
+def _draw(facts: DataFrame, names: list[str], n: int, seed: int, cohorts: tuple[str, ...]) -> DataFrame:
+    """Up to n rows per cohort: those with the smallest pseudo-random keys from the seed and ``names``.
+
+    They are a uniform sample, and the same seed draws the same rows. ``orderBy().limit`` is a
+    distributed top-k: each task keeps its n best before anything is shuffled.
     """
-    facts = (prepared.filter(is_transition("css_label") & F.col("session_status").isin(list(cohorts)))
-             .select(F.col("session_status").alias("cohort"), "event_seq",
-                     F.coalesce("engagement_time_msec", F.lit(0)).alias("engagement_time_msec"))
-             .dropDuplicates(["cohort", "event_seq"]))
-    key = F.xxhash64(F.lit(seed), F.col("event_seq"))
-    parts = [facts.filter(F.col("cohort") == c).orderBy(key, F.col("event_seq")).limit(n) for c in cohorts]
+    key = F.xxhash64(F.lit(seed), *names)
+    parts = [facts.filter(F.col("cohort") == c).orderBy(key, *names).limit(n) for c in cohorts]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def sample_cohorts(prepared: DataFrame, n: int = SAMPLE_SIZE, seed: int = 0,
+                   cohorts: tuple[str, ...] = COHORTS) -> DataFrame:
+    """A seeded uniform sample without replacement of up to n transition clicks per outcome.
+
+    A click that became several facts, one for each session of its order, counts once in a cohort.
+    """
+    clicks = _transition_facts(prepared, cohorts).dropDuplicates(["cohort", "event_seq"])
+    return _draw(clicks, ["event_seq"], n, seed, cohorts)
+
+
 def _cohort_aggs(value, status, first: str, second: str):
     return [
         F.count(F.when(status == first, value)).alias("n_1"),
@@ -67,8 +77,14 @@ def two_sample_ttest(sample: DataFrame, alpha: float = ALPHA, value: str = "enga
 
 
 def transition_ttest(prepared: DataFrame, n: int = SAMPLE_SIZE, seed: int = 0, alpha: float = ALPHA) -> DataFrame:
-    """Sampled transition-click engagement, failed versus successful sessions."""
-    return two_sample_ttest(sample_cohorts(prepared, n, seed), alpha)
+    """Sampled transition-click engagement, failed versus successful sessions.
+
+    The sample is drawn from all facts: copies of one click are numbered and drawn independently.
+    """
+    columns = ["cohort", "event_seq", "engagement_time_msec"]
+    copies = _transition_facts(prepared, COHORTS).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    facts = copies.select(*columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    return two_sample_ttest(_draw(facts, ["event_seq", "engagement_time_msec", "copy"], n, seed, COHORTS), alpha)
 
 
 def label_ttests(prepared: DataFrame, alpha: float = ALPHA) -> DataFrame:

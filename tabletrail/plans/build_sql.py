@@ -63,7 +63,8 @@ traits AS (
   FROM flat WHERE user_pseudo_id IS NOT NULL GROUP BY user_pseudo_id
 ),
 stitched AS (
-  SELECT flat.*, coalesce(flat.user_id, traits.max_login) AS login_id, traits.login_page AS visit_login_page
+  SELECT flat.*, CASE WHEN user_pseudo_id IS NOT NULL THEN coalesce(flat.user_id, traits.max_login) END AS login_id,
+         traits.login_page AS visit_login_page
   FROM flat LEFT JOIN traits ON flat.user_pseudo_id = traits.tv
 ),
 diner AS (

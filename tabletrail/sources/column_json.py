@@ -2,8 +2,9 @@
 
 Rows are cut into chunks of at most ``chunk_rows`` by row id; each chunk becomes one JSON
 document (one line of a text file), so no document is larger than a chunk. Reading back
-looks each column's value up by row id inside its own document: no shuffle, and values
-are typed by the declared schema, so ids stay text and 64-bit integers stay exact.
+takes every column's entries apart once and groups them by row id, in time proportional to the
+number of values. These are typed by the declared schema, so ids stay text and 64-bit integers
+stay exact.
 """
 
 from __future__ import annotations
@@ -30,11 +31,10 @@ def read_column_json(spark: SparkSession, path: str, schema: T.StructType, row_i
     cols = [f for f in schema.fields if f.name != row_id]
     doc_type = T.StructType([T.StructField(f.name, T.MapType(T.StringType(), T.StringType())) for f in cols])
     docs = spark.read.text(path).select(F.from_json("value", doc_type).alias("d"))
-    ids = F.array_distinct(F.flatten(F.array(*[F.coalesce(F.map_keys(F.col(f"d.{f.name}")),
-                                                          F.array().cast("array<string>")) for f in cols])))
-    rows = docs.select("d", F.explode(ids).alias("__id"))
-    out = [F.col("__id").cast("bigint").alias(row_id)]
-    for f in cols:
-        text = F.element_at(F.col(f"d.{f.name}"), F.col("__id"))
-        out.append(text.cast(f.dataType).alias(f.name))
-    return rows.select(*out)
+    values = None
+    for i, f in enumerate(cols):
+        column = docs.select(F.explode(f"d.{f.name}").alias("id", "text")).select("id", F.lit(i).alias("i"), "text")
+        values = column if values is None else values.unionByName(column)
+    rows = values.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("i", "text"))).alias("row"))
+    return rows.select(F.col("id").cast("bigint").alias(row_id),
+                       *[F.col("row")[i].cast(f.dataType).alias(f.name) for i, f in enumerate(cols)])

@@ -10,7 +10,7 @@ from tabletrail.functions.clicks import ClickRule
 from tabletrail.functions.labels import millis_to_seconds, short_label
 from tabletrail.functions.pages import page_uri, payment_uri
 from tabletrail.functions.params import param_int, param_text
-from tabletrail.functions.stats import t_quantile, t_two_sided_p
+from tabletrail.functions.stats import t_quantile_975, two_sided_p
 from tabletrail.operators import funnel, identity, stats
 from tabletrail.operators.facts import attach_orders_and_labels, order_session_outcomes
 from tabletrail.plans import build, prepare
@@ -32,11 +32,11 @@ def test_last_repeated_key_wins_and_digit_text_is_read(spark):
 
 
 def test_login_fill_uses_greatest_login_of_visitor(spark):
-    rows = [("v", 1, "b"), ("v", 2, "a"), ("v", 3, None), ("w", 1, None)]
+    rows = [("v", 1, "b"), ("v", 2, "a"), ("v", 3, None), ("w", 1, None), (None, 1, "c")]
     df = spark.createDataFrame(rows, "user_pseudo_id string, event_timestamp long, user_id string") \
         .withColumn("page_location", F.lit("x"))
     got = {(r.user_pseudo_id, r.event_timestamp): r.login_id for r in identity.stitch_login_ids(df).collect()}
-    assert got == {("v", 1): "b", ("v", 2): "a", ("v", 3): "b", ("w", 1): None}
+    assert got == {("v", 1): "b", ("v", 2): "a", ("v", 3): "b", ("w", 1): None, (None, 1): None}
 
 
 def test_login_flag_is_true_or_null(spark):
@@ -162,11 +162,19 @@ def test_t_test_known_values(spark):
     assert row.p_value == pytest.approx(0.3466, abs=1e-4) and row.reject is False
 
 
-def test_p_values_and_quantiles():
-    assert t_two_sided_p(1.0, 1.0) == pytest.approx(0.5)
-    assert t_two_sided_p(2.228139, 10.0) == pytest.approx(0.05, abs=1e-6)
-    assert t_two_sided_p(0.0, 4.0) == pytest.approx(1.0)
-    assert t_quantile(0.975, 10.0) == pytest.approx(2.228139, abs=1e-6)
+def test_p_values_and_quantiles(spark):
+    values = spark.createDataFrame([(1.0, 1.0), (2.228139, 10.0), (0.0, 4.0), (1.0, 0.5), (1.0, None)], "t double, df double")
+    rows = values.select(two_sided_p(F.col("t"), F.col("df")), t_quantile_975(F.col("df"))).collect()
+    assert [r[0] for r in rows[:3]] == pytest.approx([0.5, 0.05, 1.0], abs=1e-6)
+    assert [r[1] for r in rows[:3]] == pytest.approx([12.706205, 2.228139, 2.776445], abs=1e-6)
+    assert rows[3][1] is None and rows[4][1] is None
+
+
+def test_t_test_samples_every_fact_of_a_click(spark):
+    row = {"event_seq": 1, "css_label": "diner-menus-btn_to_tab", "engagement_time_msec": 5, "session_status": "Failed"}
+    facts = _facts(spark, [row, row, dict(row, event_seq=2), dict(row, session_status="Success")])
+    assert stats.transition_ttest(facts).first().n_failed == 3
+    assert stats.transition_ttest(facts, n=2).first().n_failed == 2
 
 
 def test_degenerate_t_test_is_null(spark):

@@ -145,6 +145,16 @@ def test_streams_equal_batch_results(spark):
     assert unique.count() == again.count() == jobs.dedup_raw_events(spark, sf_dir("sf0.001")).count()
 
 
+def test_visit_ends_after_more_than_half_an_hour(spark):
+    half_hour = 30 * 60 * 1_000_000
+    events = spark.createDataFrame([("a", 0), ("a", half_hour), ("b", 0), ("b", half_hour + 1)],
+                                   "user_pseudo_id string, event_timestamp bigint")
+    out = tempfile.mkdtemp()
+    events.write.parquet(out + "/src")
+    visits = live.stream_gap_sessions(spark, out + "/src", events.schema, out + "/ck", out + "/s")
+    assert sorted((r.user_pseudo_id, r.events) for r in visits.collect()) == [("a", 2), ("b", 1), ("b", 1)]
+
+
 def test_stream_gap_sessions_and_reach_equal_brute_force(spark):
     events = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "web_events.parquet"))
     src = tempfile.mkdtemp() + "/src"

@@ -5,9 +5,9 @@ import statistics
 
 import pytest
 
+from student import quantile_975, two_sided_p
 from tables import sf_dir
 from tabletrail import jobs
-from tabletrail.functions.stats import t_quantile, t_two_sided_p
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +41,7 @@ def test_label_ttests_equal_brute_force(spark, facts):
             continue
         t = (statistics.fmean(a) - statistics.fmean(b)) / math.sqrt(pooled * (1 / len(a) + 1 / len(b)))
         assert row.t == pytest.approx(t, rel=1e-9, abs=1e-9)
-        assert row.p_value == pytest.approx(t_two_sided_p(t, df), rel=1e-6, abs=1e-12)
+        assert row.p_value == pytest.approx(two_sided_p(t, df), rel=1e-6, abs=1e-12)
         assert row.reject == (row.p_value < 0.05)
 
 
@@ -59,7 +59,7 @@ def test_mean_intervals_equal_brute_force(spark, facts):
             assert row.stddev is None and row.low is None and row.high is None
             continue
         sd = statistics.stdev(xs)
-        half = t_quantile(0.975, len(xs) - 1) * sd / math.sqrt(len(xs))
+        half = quantile_975(len(xs) - 1) * sd / math.sqrt(len(xs))
         assert row.stddev == pytest.approx(sd, rel=1e-9)
         assert row.low == pytest.approx(statistics.fmean(xs) - half, rel=1e-9)
         assert row.high == pytest.approx(statistics.fmean(xs) + half, rel=1e-9)
