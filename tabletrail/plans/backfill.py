@@ -26,7 +26,7 @@ def landed_inputs(spark: SparkSession, landing_root: str, export_dir: str = "lan
     """(events, orders, sessions, consumed file paths) of everything landed."""
     docs = read_documents(spark, landing_root, export_dir, recursive=False)
     docs = docs.filter(F.substring_index("path", "/", -1).startswith(EXPORT_PREFIX))
-    events = typed_events(parse_documents(docs))
+    events = typed_events(parse_documents(docs, only_valid=True))
     snapshots = read_typed_snapshots(spark, landing_root)
     files = docs.select("path").unionByName(snapshots.select("path")).distinct()
     return events, orders_from_snapshots(snapshots), sessions_from_snapshots(snapshots), files

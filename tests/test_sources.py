@@ -54,6 +54,16 @@ def landing(spark):
     return root, inbox
 
 
+def test_uneven_export_rows_are_read_but_not_loaded(spark):
+    # Made-up exports: the first has a short and a long row.
+    docs = spark.createDataFrame([("uneven", _export(["a", "b"], [["1", "2"], ["3"], ["4", "5", "6"]])),
+                                  ("even", _export(["a", "b"], [["7", None]])), ("empty", "{}")], "path string, body string")
+    rows = {(r.path, r.row_in_file): r.cells for r in exports.parse_documents(docs).collect()}
+    assert rows == {("uneven", 0): {"a": "1", "b": "2"}, ("uneven", 1): {"a": "3", "b": None},
+                    ("uneven", 2): {"a": "4", "b": "5"}, ("even", 0): {"a": "7", "b": None}}
+    assert [r.path for r in exports.parse_documents(docs, only_valid=True).collect()] == ["even"]
+
+
 def test_split_json_exports_match_by_name_and_accept_quoted_numbers(spark, landing):
     root, _ = landing
     rows = exports.export_summary(exports.read_split_json_exports(spark, root)).collect()
