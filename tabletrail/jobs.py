@@ -2,7 +2,8 @@
 
 Each job takes a session and the folder holding the tables (``web_events.parquet``,
 ``order_records.parquet``, ``dining_sessions.parquet``, ``click_rules.parquet``,
-``inbox_files.parquet``) and returns a lazy DataFrame with the job's columns.
+``inbox_files.parquet``, ``menu_events.parquet``, ``menu_titles.parquet``) and returns a DataFrame with
+the job's columns. Jobs that need a saved stage or table write it when they are called.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from tabletrail.functions.pages import page_uri
 from tabletrail.functions.params import param_int, param_text
 from tabletrail.operators import audience, clicks, engagement, events as event_ops, funnel, identity, orders
 from tabletrail.operators import facts as facts_ops
-from tabletrail.operators import identities, model, stats, visits
+from tabletrail.operators import associations, identities, menus, model, segments, stats, visits
 from tabletrail.operators.ordered import global_position, position_within
-from tabletrail.plans import build, staged
+from tabletrail.plans import build, prepare, staged
 from tabletrail.sources import catalog, column_json, csv_files
-from tabletrail.session import new_run_dir, shared_dir
+from tabletrail.session import new_run_dir, save_and_reload, shared_dir
 from tabletrail.sources.tables import (input_fingerprint, read_click_rules, read_dining_sessions,
-                                       read_order_records, read_web_events)
+                                       read_order_records, read_table, read_web_events)
 
 
 # --- shared inputs -------------------------------------------------------------------
@@ -51,6 +52,23 @@ def event_facts(spark: SparkSession, data_dir: str, stage_dir: str | None = None
                                stage_dir)
 
 
+def build_stage(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A saved stage of the fact build (``flat``, ``enriched``, ``audience``), run first if need be."""
+    stage_dir = build_dir(spark, data_dir)
+    if staged.completed_stage(stage_dir, name) is None:
+        staged.run_staged_build(read_web_events(spark, data_dir), read_order_records(spark, data_dir),
+                                read_dining_sessions(spark, data_dir), read_click_rules(spark, data_dir), stage_dir, stop_after=name)
+    return spark.read.parquet(staged.completed_stage(stage_dir, name))
+
+
+def facts_by_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event facts with the export that each came in."""
+    rules = load_click_rules(read_click_rules(spark, data_dir))
+    facts = build.attach_stage(build_stage(spark, data_dir, "audience"), read_order_records(spark, data_dir),
+                               read_dining_sessions(spark, data_dir), rules, carry=("export_id",))
+    return save_and_reload(facts, "facts-by-export")
+
+
 def prepared_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event facts cleaned for the behaviour analyses, saved next to the build stages."""
     stage_dir = build_dir(spark, data_dir)
@@ -76,19 +94,18 @@ ENRICH_OUTPUT = ("export_id", "event_time", "event_name", "user_pseudo_id", "log
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened diner-host events with login identity, login-page flag, page name and order."""
-    return build.enrich_events(read_web_events(spark, data_dir)).select(*ENRICH_OUTPUT)
+    return build_stage(spark, data_dir, "enriched").select(*ENRICH_OUTPUT)
 
 
 def select_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mobile events of visitors who clicked with a known order or login outside store pages."""
-    chosen = build.select_audience(build.enrich_events(read_web_events(spark, data_dir)))
-    return chosen.select("export_id", "event_timestamp", "event_name", "user_pseudo_id", "user_id",
-                         "page_location")
+    return build_stage(spark, data_dir, "audience").select("export_id", "event_timestamp", "event_name", "user_pseudo_id", "user_id",
+                                                            "page_location")
 
 
 def attach_orders_and_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audience events with orders, sessions, labelled click paths and order totals."""
-    audience_rows = build.select_audience(build.enrich_events(read_web_events(spark, data_dir)))
+    audience_rows = build_stage(spark, data_dir, "audience")
     rules = load_click_rules(read_click_rules(spark, data_dir))
     return build.attach_stage(audience_rows, read_order_records(spark, data_dir),
                               read_dining_sessions(spark, data_dir), rules)
@@ -252,6 +269,11 @@ def profile_fact_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.profile_columns(prepared_facts(spark, data_dir))
 
 
+def column_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each pair of fact columns is associated."""
+    return associations.column_associations(prepared_facts(spark, data_dir))
+
+
 def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of engagement per label."""
     return stats.approx_engagement_quantiles(prepared_facts(spark, data_dir))
@@ -308,6 +330,17 @@ def order_journey(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.order_journey(v, cur)
 
 
+def session_duration_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time from first QR scan to last event of the dining sessions, per outcome and store."""
+    return visits.session_durations(build_stage(spark, data_dir, "enriched"), upsert_order_status(spark, data_dir))
+
+
+def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers in five segments of similar ordering behaviour."""
+    measures = segments.customer_measures(upsert_order_status(spark, data_dir), order_journey(spark, data_dir))
+    return segments.segment_customers(save_and_reload(measures, "customers"))
+
+
 # --- orders ----------------------------------------------------------------------------
 
 def upsert_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,6 +394,12 @@ def flatten_event_params(spark: SparkSession, data_dir: str) -> DataFrame:
         "Click_5", "Click_4", "Click_3", "Click_2", "Click_1")
 
 
+def flatten_discovered_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events as a wide table, with a column for every parameter key and value slot in the data."""
+    ev = read_web_events(spark, data_dir)
+    return save_and_reload(event_ops.widen_params(ev, event_ops.discover_param_keys(ev)), "wide-events")
+
+
 def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which flattened parameter columns are empty in the first export, and may be dropped."""
     ev = read_web_events(spark, data_dir)
@@ -408,6 +447,23 @@ def approx_top_click_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicks.approx_top_click_paths(clicks.click_paths(read_web_events(spark, data_dir)))
 
 
+# --- menu items --------------------------------------------------------------------------
+
+def _item_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return menus.item_events(read_table(spark, data_dir, "menu_events"), read_table(spark, data_dir, "menu_titles"),
+                             load_click_rules(read_click_rules(spark, data_dir)))
+
+
+def menu_item_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, adds and visitors per menu item, and its rank."""
+    return menus.menu_item_views(_item_events(spark, data_dir), read_table(spark, data_dir, "menu_titles"))
+
+
+def suggest_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each menu item, the five others most often added in the same visit."""
+    return menus.suggest_items(_item_events(spark, data_dir))
+
+
 # --- saved stages, sinks and checkpoints -------------------------------------------------
 
 def resume_from_stage_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,21 +478,52 @@ def resume_from_stage_checkpoint(spark: SparkSession, data_dir: str) -> DataFram
 
 FACTS_NAMESPACE = "tabletrail"
 FACTS_TABLE = "event_facts"
+DASHBOARD_TABLE = "store_days"
+HISTORY_TABLE = "order_dumps"
 
 
 def load_facts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's facts loaded into the catalog table (creating it if missing); loading an
     export again replaces its rows. Returns the rows per loaded export."""
-    stage_dir = new_run_dir(spark, "facts-load")
-    facts = staged.staged_facts(read_web_events(spark, data_dir), read_order_records(spark, data_dir),
-                                read_dining_sessions(spark, data_dir), read_click_rules(spark, data_dir),
-                                stage_dir, carry=("export_id",))
-    catalog.replace_partitions(facts, FACTS_NAMESPACE, FACTS_TABLE)
+    facts = facts_by_export(spark, data_dir)
+    catalog.replace_partitions(facts, FACTS_NAMESPACE, FACTS_TABLE, loaded=read_web_events(spark, data_dir))
     first = facts.select(F.min("export_id")).scalar()
     catalog.replace_partitions(facts.filter(F.col("export_id") == first), FACTS_NAMESPACE, FACTS_TABLE)
     return catalog.partition_counts(spark, FACTS_NAMESPACE, FACTS_TABLE, values=facts)
 
 
+def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard table, refreshed from the stored facts: per day and store, how many diners leave
+    before paying, how long they engage and how their sessions end. A rerun replaces each day's rows."""
+    exports = read_web_events(spark, data_dir).select("export_id").distinct()
+    catalog.replace_partitions(facts_by_export(spark, data_dir), FACTS_NAMESPACE, FACTS_TABLE, loaded=exports)
+    stored = catalog.read_partitions(spark, FACTS_NAMESPACE, FACTS_TABLE, "export_id", exports)
+    dashboard = save_and_reload(visits.store_day_dashboard(prepare.prepare_analysis_events(stored)), "dashboard")
+    catalog.replace_partitions(dashboard, FACTS_NAMESPACE, DASHBOARD_TABLE, "day")
+    return catalog.read_partitions(spark, FACTS_NAMESPACE, DASHBOARD_TABLE, "day", dashboard).select(*dashboard.columns)
+
+
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each order had which status, from a history table to which every dump is
+    added. A dump that is added again replaces itself."""
+    dumps = read_order_records(spark, data_dir)
+    catalog.replace_partitions(dumps, FACTS_NAMESPACE, HISTORY_TABLE, "snapshot_date")
+    return orders.order_status_periods(catalog.read_partitions(spark, FACTS_NAMESPACE, HISTORY_TABLE, "snapshot_date", dumps))
+
+
+def audit_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each export are left after every stage of the fact build."""
+    audience_rows = build_stage(spark, data_dir, "audience")
+    known = read_order_records(spark, data_dir).select(F.col("order_id").alias("filled_order_id")).distinct()
+    facts = facts_by_export(spark, data_dir)
+    stages = {
+        "raw_rows": read_web_events(spark, data_dir), "diner_rows": build_stage(spark, data_dir, "enriched"),
+        "audience_rows": audience_rows, "matched_rows": audience_rows.join(known, "filled_order_id", "left_semi"),
+        "fact_rows": facts, "prepared_rows": prepare.prepare_analysis_events(facts),
+    }
+    return event_ops.rows_per_export(stages)
+
+
 def export_prepared_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared facts written as a CSV folder and read back, numbered by visitor and time."""
     prepared = prepared_facts(spark, data_dir)

@@ -32,16 +32,20 @@ def click_paths(events: DataFrame) -> DataFrame:
             .select(click_path().alias("css_path")))
 
 
-def label_click_history(events: DataFrame, rules: Sequence[ClickRule]) -> DataFrame:
-    """Every historical click relabelled with the given rule table."""
+def labelled_clicks(events: DataFrame, rules: Sequence[ClickRule]) -> DataFrame:
+    """Raw ``Click`` events with a page, all their columns, and the page name, path, rule and label."""
     rows = click_rows(events)
     parts = part_columns(F.col("__text"))
     rows = rows.select("*", parts["last"].alias("__last"), parts["id"].alias("__id"))
     cols = {"path": F.col("__text"), "last": F.col("__last"), "id": F.col("__id")}
     rule_no = matching_rule(F.col("__text"), rules, cols)
     labelled = rows.withColumn("rule_no", rule_no.cast("int"))
-    labelled = labelled.withColumn("label", rule_label(F.col("rule_no"), rules, F.col("__text")))
-    return labelled.select("export_id", "event_timestamp", "user_pseudo_id", "uri", "css_path", "rule_no", "label")
+    return labelled.withColumn("label", rule_label(F.col("rule_no"), rules, F.col("__text")))
+
+
+def label_click_history(events: DataFrame, rules: Sequence[ClickRule]) -> DataFrame:
+    """Every historical click relabelled with the given rule table."""
+    return labelled_clicks(events, rules).select("export_id", "event_timestamp", "user_pseudo_id", "uri", "css_path", "rule_no", "label")
 
 
 def unmatched_click_paths(history: DataFrame) -> DataFrame:

@@ -50,6 +50,26 @@ def discover_param_keys(events: DataFrame, params: str = "event_params") -> Data
             .agg(F.count(F.lit(1)).alias("events"), F.sum("n").cast("bigint").alias("entries")))
 
 
+def widen_params(events: DataFrame, found: DataFrame, params: str = "event_params") -> DataFrame:
+    """One column per key and value slot in ``found`` (see ``discover_param_keys``), named ``key.slot``.
+
+    The last entry of a repeated key counts. Of keys that differ only in case, the later ones get a
+    number, as tables don't tell such names apart.
+    """
+    columns, names = [], {c.lower() for c in events.columns}
+    keys = F.reverse(F.col(params)["key"])
+    for key, slot in sorted((r["key"], r["slot"]) for r in found.select("key", "slot").collect() if r["key"] is not None):
+        name, i = f"{key}.{slot}", 2
+        while name.lower() in names:
+            name, i = f"{key}.{slot}.{i}", i + 1
+        names.add(name.lower())
+        at = F.array_position("__keys", F.lit(key)).cast("int")
+        columns.append(F.when(at > 0, F.element_at(F.col(f"__{slot}"), at)).alias(name))
+    slots = [F.reverse(F.col(params)["value"][s]).alias(f"__{s}") for s in PARAM_SLOTS]
+    kept = [c for c in events.columns if c != params]
+    return events.select(*kept, keys.alias("__keys"), *slots).select(*kept, *columns)
+
+
 def empty_param_columns(events: DataFrame, batch: DataFrame,
                         declared: Sequence[str] = DECLARED_PARAM_KEYS,
                         params: str = "event_params") -> DataFrame:
@@ -120,6 +140,15 @@ def late_event_report(events: DataFrame) -> DataFrame:
                  F.coalesce(F.max(F.when(is_late, late_days)), F.lit(0)).cast("int").alias("max_days_late")))
 
 
+def rows_per_export(stages: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each export in every named table, 0 where it has none."""
+    counts = None
+    for name, rows in stages.items():
+        one = rows.groupBy("export_id").agg(F.count(F.lit(1)).alias(name))
+        counts = one if counts is None else counts.unionByName(one, allowMissingColumns=True)
+    return counts.groupBy("export_id").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in stages])
+
+
 def hourly_event_counts(events: DataFrame) -> DataFrame:
     """Events and distinct visitors per UTC hour and exact event name."""
     hour = F.date_trunc("hour", event_time("event_timestamp"))

@@ -247,7 +247,7 @@ FROM per p FULL JOIN current_orders c ON p.order_id = c.order_id"""
 
 _CLICK_HISTORY_CTES = FLAT_EVENTS_CTES + f""",
 click_events AS (
-  SELECT export_id, event_timestamp, user_pseudo_id, {URI_SQL.format(u='page_location')} AS uri,
+  SELECT event_seq, export_id, event_timestamp, user_pseudo_id, {URI_SQL.format(u='page_location')} AS uri,
          concat_ws('', Click_5, Click_4, Click_3, Click_2, Click_1) AS css_path
   FROM flat WHERE event_name = 'Click' AND page_location IS NOT NULL
 ),
@@ -277,3 +277,78 @@ per_rule AS (
 SELECT r.rule_no::INT AS rule_no, r.label, coalesce(p.hits, 0)::BIGINT AS hits, coalesce(p.holds, 0)::BIGINT AS holds,
        (coalesce(p.holds, 0) > 0 AND coalesce(p.hits, 0) = 0) AS shadowed
 FROM click_rules r LEFT JOIN per_rule p ON r.rule_no = p.rule_no"""
+
+# --- menu items ------------------------------------------------------------------------
+
+_MENU_CTES = """
+menu_rows AS (SELECT event_timestamp, user_pseudo_id, event_name, event_params, min(export_id) AS export_id
+              FROM menu_events GROUP BY ALL),""" + _CLICK_HISTORY_CTES.replace("FROM web_events", "FROM menu_rows") + """,
+added AS (SELECT t.event_seq FROM click_texts t JOIN first_rule f ON t.s = f.s JOIN click_rules r ON f.rule_no = r.rule_no
+          WHERE r.label IN ('diner-menus-btn_quick_add', 'diner-menus-btn_add_item')),
+item_rows AS (
+  SELECT CASE WHEN event_name = 'view_item' THEN 'view' ELSE 'add' END AS kind, m.item_id, flat.user_pseudo_id, ga_session_id
+  FROM flat LEFT JOIN menu_titles m
+       ON m.title = list_filter(event_params, lambda x: x.key = 'page_title')[-1].value.string_value
+  WHERE event_name = 'view_item' OR event_seq IN (SELECT event_seq FROM added)
+)"""
+
+MENU_ITEM_VIEWS_SQL = "WITH" + _MENU_CTES + """,
+per AS (SELECT item_id, count(*) FILTER (WHERE kind = 'view') AS views, count(*) FILTER (WHERE kind = 'add') AS add_clicks,
+               count(DISTINCT user_pseudo_id) AS visitors FROM item_rows GROUP BY item_id),
+items AS (SELECT i.item_id, coalesce(views, 0) AS views, coalesce(add_clicks, 0) AS add_clicks, coalesce(visitors, 0) AS visitors
+          FROM (SELECT DISTINCT item_id FROM menu_titles) i LEFT JOIN per ON i.item_id = per.item_id)
+SELECT *, row_number() OVER (ORDER BY views DESC, add_clicks DESC, item_id) AS rank FROM items
+UNION ALL SELECT *, NULL FROM per WHERE item_id IS NULL"""
+
+SUGGEST_MENU_ITEMS_SQL = "WITH" + _MENU_CTES + """,
+visit_items AS (SELECT DISTINCT user_pseudo_id AS v, ga_session_id AS g, item_id FROM item_rows
+                WHERE kind = 'add' AND item_id IS NOT NULL AND user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL),
+own AS (SELECT item_id, count(*) AS visits FROM visit_items GROUP BY item_id),
+together AS (SELECT a.item_id, b.item_id AS suggested_item_id, count(*) AS visits_together
+             FROM visit_items a JOIN visit_items b ON a.v = b.v AND a.g = b.g AND a.item_id <> b.item_id GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY visits_together DESC, suggested_item_id) AS rank FROM together)
+SELECT r.item_id, r.rank, r.suggested_item_id, r.visits_together, r.visits_together / own.visits AS share
+FROM ranked r JOIN own ON r.item_id = own.item_id WHERE r.rank <= 5"""
+
+# --- histories, durations and audits ---------------------------------------------------
+
+ORDER_STATUS_HISTORY_SQL = """
+WITH dumps AS (SELECT DISTINCT order_id, snapshot_date, upper(trim(order_status)) AS order_status FROM order_records),
+marked AS (SELECT *, CASE WHEN order_status IS DISTINCT FROM lag(order_status) OVER w THEN 1 ELSE 0 END AS changed
+           FROM dumps WINDOW w AS (PARTITION BY order_id ORDER BY snapshot_date)),
+numbered AS (SELECT *, sum(changed) OVER (PARTITION BY order_id ORDER BY snapshot_date) AS period FROM marked),
+periods AS (SELECT order_id, period, any_value(order_status) AS order_status, min(snapshot_date) AS valid_from, count(*) AS dumps
+            FROM numbered GROUP BY order_id, period)
+SELECT order_id, order_status, valid_from, lead(valid_from) OVER (PARTITION BY order_id ORDER BY period) AS valid_to, dumps
+FROM periods"""
+
+SESSION_DURATION_BY_OUTCOME_SQL = "WITH" + EVENT_FACTS_CTES + "," + _CURRENT_ORDERS_CTES + """,
+spans AS (SELECT filled_order_id, epoch_us(max(event_time)) - epoch_us(min(event_time) FILTER (WHERE event_name = 'session_start')) AS us
+          FROM enriched GROUP BY filled_order_id)
+SELECT session_status, store_id, count(*) AS sessions, avg(us / 1e6) AS mean_seconds, median(us / 1e6) AS median_seconds,
+       max(us / 1e6) AS longest_seconds
+FROM spans JOIN current_orders ON filled_order_id = order_id
+WHERE us IS NOT NULL AND session_snapshot IS NOT NULL GROUP BY session_status, store_id"""
+
+REFRESH_DASHBOARD_SQL = "WITH" + PREPARED_FACTS_CTES + """
+SELECT (event_time + INTERVAL 8 HOUR)::DATE AS day, store_id, count(DISTINCT user_pseudo_id) AS visitors,
+       count(DISTINCT user_pseudo_id) FILTER (WHERE uri = 'payment/approval') AS payers,
+       1 - count(DISTINCT user_pseudo_id) FILTER (WHERE uri = 'payment/approval') / count(DISTINCT user_pseudo_id) AS attrition,
+       avg(engagement_time_msec) AS mean_engagement,
+       count(DISTINCT order_id) FILTER (WHERE session_status = 'Success') AS success_orders,
+       count(DISTINCT order_id) FILTER (WHERE session_status = 'Failed') AS failed_orders
+FROM prepared GROUP BY ALL"""
+
+AUDIT_FACT_BUILD_SQL = "WITH" + PREPARED_FACTS_CTES + """,
+stages AS (
+  SELECT export_id, 'raw' AS stage FROM ev
+  UNION ALL SELECT export_id, 'diner' FROM enriched
+  UNION ALL SELECT export_id, 'audience' FROM audience
+  UNION ALL SELECT export_id, 'matched' FROM audience WHERE filled_order_id IN (SELECT order_id FROM order_records)
+  UNION ALL SELECT ev.export_id, 'fact' FROM facts JOIN ev ON facts.event_seq = ev.event_seq
+  UNION ALL SELECT ev.export_id, 'prepared' FROM prepared JOIN ev ON prepared.event_seq = ev.event_seq
+)
+SELECT export_id, count(*) FILTER (WHERE stage = 'raw') AS raw_rows, count(*) FILTER (WHERE stage = 'diner') AS diner_rows,
+       count(*) FILTER (WHERE stage = 'audience') AS audience_rows, count(*) FILTER (WHERE stage = 'matched') AS matched_rows,
+       count(*) FILTER (WHERE stage = 'fact') AS fact_rows, count(*) FILTER (WHERE stage = 'prepared') AS prepared_rows
+FROM stages GROUP BY export_id"""

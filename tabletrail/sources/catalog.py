@@ -41,11 +41,13 @@ def ensure_partitioned_table(spark: SparkSession, df: DataFrame, namespace: str,
     return name
 
 
-def replace_partitions(df: DataFrame, namespace: str, table: str, partition: str = "export_id") -> None:
+def replace_partitions(df: DataFrame, namespace: str, table: str, partition: str = "export_id",
+                       loaded: DataFrame | None = None) -> None:
     """Load rows so that each partition value present in ``df`` is replaced as a whole.
 
     Dynamic partition overwrite rewrites only the partitions the rows belong to, at job
-    commit; a failed load raises and leaves every partition as it was.
+    commit; a failed load raises and leaves every partition as it was. ``loaded`` holds all
+    partition values of the load; those without rows in ``df`` are emptied.
     """
     spark = df.sparkSession
     name = ensure_partitioned_table(spark, df, namespace, table, partition)
@@ -56,6 +58,20 @@ def replace_partitions(df: DataFrame, namespace: str, table: str, partition: str
         df.select(*columns).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    if loaded is None:
+        return
+    stored = spark.table(name)
+    emptied = (loaded.select(partition).distinct().join(df.select(partition), partition, "left_anti")
+               .join(stored.select(partition), partition, "left_semi"))
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in stored.schema if f.name != partition)
+    for row in emptied.collect():
+        value = str(row[partition]).replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition}` = '{value}') SELECT {nothing} WHERE false")
+
+
+def read_partitions(spark: SparkSession, namespace: str, table: str, partition: str, values: DataFrame) -> DataFrame:
+    """The table's rows whose partition value is in ``values``."""
+    return read_table(spark, namespace, table).join(values.select(partition).distinct(), partition, "left_semi")
 
 
 def partition_counts(spark: SparkSession, namespace: str, table: str, partition: str = "export_id",

@@ -6,7 +6,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("web_events", "order_records", "dining_sessions", "click_rules", "inbox_files")
+TABLES = ("web_events", "order_records", "dining_sessions", "click_rules", "inbox_files",
+          "menu_events", "menu_titles")
 
 
 def data_root() -> str:

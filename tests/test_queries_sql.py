@@ -56,6 +56,12 @@ CASES = {
     "label_click_history": S.LABEL_CLICK_HISTORY_SQL,
     "unmatched_click_paths": S.UNMATCHED_CLICK_PATHS_SQL,
     "rule_hit_counts": S.RULE_HIT_COUNTS_SQL,
+    "menu_item_views": S.MENU_ITEM_VIEWS_SQL,
+    "suggest_menu_items": S.SUGGEST_MENU_ITEMS_SQL,
+    "order_status_history": S.ORDER_STATUS_HISTORY_SQL,
+    "session_duration_by_outcome": S.SESSION_DURATION_BY_OUTCOME_SQL,
+    "refresh_dashboard": S.REFRESH_DASHBOARD_SQL,
+    "audit_fact_build": S.AUDIT_FACT_BUILD_SQL,
 }
 
 
