@@ -3,8 +3,8 @@
 Each source's documents are cut into blocks of equal text size. A source of weight w must have its
 i-th block placed no earlier than (i - 1) / w and no later than i / w; among the blocks whose time
 has come, the one due first is taken. At every point the mixture then holds less than one block more
-or less of any source than its weight asks for. The schedule repeats after a fixed number of places,
-so only one period is worked out and every document finds its place by arithmetic.
+or less of any source than its weight asks for. Times are worked out in whole numbers from the weights
+themselves, so nothing adds up however long the mixture is.
 
 When a source runs out, the others go on with their weights scaled up. Nothing is dropped or repeated.
 """
@@ -12,68 +12,60 @@ When a source runs out, the others go on with their weights scaled up. Nothing i
 from __future__ import annotations
 
 import heapq
+import math
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletrail.session import save_and_reload
 
 BLOCK_CHARS = 1 << 18
-PERIOD = 1000
 #: Documents of a source that are put in order by one task.
 SLICE_DOCUMENTS = 2_000
 
 
-def shares(weights: dict, period: int = PERIOD) -> dict:
-    """Whole places in a period for each source: at least one each, as near its weight as possible."""
-    total, period = sum(weights.values()), max(period, len(weights))
-    exact = {s: w / total * (period - len(weights)) for s, w in weights.items()}
-    out = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(weights, key=lambda s: (int(exact[s]) - exact[s], str(s)))[:period - sum(out.values())]:
-        out[s] += 1
-    return out
-
-
-def schedule(places: dict) -> dict:
-    """The positions of each source's blocks in one period, earliest deadline first."""
-    period = sum(places.values())
-    waiting = [(0, -(-period // n), str(s), s, 1) for s, n in places.items()]  # release, deadline, ..., block
-    heapq.heapify(waiting)
-    due: list = []
-    out: dict = {s: [] for s in places}
-    for place in range(period):
-        while waiting and waiting[0][0] <= place:
-            _, deadline, name, s, i = heapq.heappop(waiting)
-            heapq.heappush(due, (deadline, name, s, i))
-        _, name, s, i = heapq.heappop(due)
-        out[s].append(place)
-        if i < places[s]:
-            heapq.heappush(waiting, (i * period // places[s], -(-(i + 1) * period // places[s]), name, s, i + 1))
-    return out
-
-
-def plan_mixture(blocks: dict, weights: dict) -> list[tuple]:
-    """For ``blocks`` of each source: (source, first block, base, period, positions) for every stretch
-    in which the same sources are left. Block b of a stretch that starts with block f has the place
-    base + (b - f) // len(positions) * period + positions[(b - f) % len(positions)]."""
-    left, used, base, out = dict(blocks), dict.fromkeys(blocks, 0), 0, []
+def schedule(blocks: list[int], weights: list[float]) -> Iterator[tuple[int, int]]:
+    """(source, block) for every place of the mixture, sources and their blocks counted from 0."""
+    exact = [Fraction(w) for w in weights]
+    scale = math.lcm(*(w.denominator for w in exact))
+    whole = [int(w * scale) for w in exact]
+    used = [0] * len(blocks)
+    left = [s for s, n in enumerate(blocks) if n]
     while left:
-        positions = schedule(shares({s: weights[s] for s in left}))
-        period = sum(map(len, positions.values()))
-
-        def place(s, i: int) -> int:
-            return i // len(positions[s]) * period + positions[s][i % len(positions[s])]
-        end = min(place(s, n - 1) for s, n in left.items())  # the first source is used up here
-        for s in list(left):
-            out.append((s, used[s], base, period, positions[s]))
-            full, rest = divmod(end + 1, period)
-            done = full * len(positions[s]) + sum(p < rest for p in positions[s])
-            used[s] += done
-            left[s] -= done
-            if not left[s]:
-                del left[s]
-        base += end + 1
-    return out
+        total, first = sum(whole[s] for s in left), used.copy()
+        waiting = [(0, -(-total // whole[s]), s) for s in left]  # release, deadline, source
+        due: list = []
+        place = 0
+        while True:
+            while waiting and waiting[0][0] <= place:
+                _, deadline, s = heapq.heappop(waiting)
+                heapq.heappush(due, (deadline, s))
+            _, s = heapq.heappop(due)
+            yield s, used[s]
+            used[s] += 1
+            place += 1
+            if used[s] == blocks[s]:
+                left.remove(s)
+                break
+            i = used[s] - first[s]
+            heapq.heappush(waiting, (i * total // whole[s], -(-(i + 1) * total // whole[s]), s))
+
+
+def _write_schedule(blocks: list[int], weights: list[float]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            places, slot = schedule(blocks, weights), 0
+            while some := list(islice(places, 100_000)):
+                numbers, of = zip(*some)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(numbers, pa.int32()), pa.array(of, pa.int64()), pa.array(range(slot, slot + len(some)), pa.int64())],
+                    names=["number", "block", "slot"])
+                slot += len(some)
+    return run
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, block_chars: int = BLOCK_CHARS,
@@ -84,8 +76,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     without it, a source weighs its size to the power ``flatten``, which raises small sources. A
     source missing from ``weights`` weighs as little as the lightest; null is a source of its own.
     Null texts have no size. Rows are written in order: the files of the result follow one another,
-    and so do the rows in them. A column ``mix_slot`` is replaced. The plan takes one entry per
-    source and stretch, so sources should be named collections and not single pages.
+    and so do the rows in them. A column ``mix_slot`` is replaced. The weights are scaled anew each
+    time a source ends, so sources should be named collections and not single pages.
     """
     spark = docs.sparkSession
     chars = F.coalesce(F.length("text"), F.lit(0)).cast("bigint")
@@ -104,22 +96,24 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     if weights is None:
         weights = {s: max(n, 1) ** flatten for s, n in totals.items()}
     known = [w for w in weights.values() if w > 0] or [1.0]
-    plan = plan_mixture({s: n // block_chars + 1 for s, n in totals.items()},
-                        {s: weights.get(s) or min(known) for s in totals})
-    stretches = spark.createDataFrame(
-        plan, f"of {docs.schema['source'].dataType.simpleString()}, first bigint, base bigint, period bigint, positions array<int>")
-    by_source = stretches.groupBy("of").agg(F.array_sort(F.collect_list(
-        F.struct("first", "base", "period", "positions"))).alias("stretches"))
-    places = sizes.join(by_source, F.col("source").eqNullSafe(F.col("of"))).select(
-        F.col("source").alias("of"), F.col("part").alias("of_part"), "before", "stretches")
+    names = list(totals)
+    # One row a block, written by one task as it goes.
+    slots = save_and_reload(spark.range(0, 1, 1, 1).mapInArrow(
+        _write_schedule([totals[s] // block_chars + 1 for s in names], [weights.get(s) or min(known) for s in names]),
+        "number int, block bigint, slot bigint"), "mix-schedule")
+    numbers = spark.createDataFrame(list(enumerate(names)), f"number int, of {docs.schema['source'].dataType.simpleString()}")
+    blocks = F.expr(f"explode(sequence(before div {block_chars}, (before + chars) div {block_chars}))")
+    in_part = (sizes.join(numbers, F.col("source").eqNullSafe(F.col("of")))
+               .select("number", "of", F.col("part").alias("of_part"), "before", blocks.alias("block")))
+    places = (in_part.join(slots, ["number", "block"]).groupBy("of", "of_part", "before")
+              .agg(F.array_sort(F.collect_list("slot")).alias("slots")))
     per_source = sizes.select(F.col("source").alias("of"), "slices").distinct()
 
     in_slice = Window.partitionBy("source", "part").orderBy("__order", "doc_id")
     placed = (rows.join(per_source, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("part", part)
               .withColumn("__start", F.sum(chars).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - chars)
               .join(places, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part"))))
-    slot = F.expr(f"""transform(array(cast((__start + before) div {block_chars} as bigint)), b -> transform(
-        array(element_at(filter(stretches, s -> s.first <= b), -1)), s -> s.base + (b - s.first) div size(s.positions) * s.period
-        + s.positions[cast((b - s.first) % size(s.positions) as int)])[0])[0]""")
+    # A source's blocks take rising slots.
+    slot = F.expr(f"slots[cast((__start + before) div {block_chars} - before div {block_chars} as int)]")
     return (placed.withColumn("mix_slot", slot).select(*[c for c in docs.columns if c != "mix_slot"], "mix_slot", "__order")
             .repartitionByRange("mix_slot", "__order").sortWithinPartitions("mix_slot", "__order").drop("__order"))
