@@ -1,8 +1,8 @@
 """From raw documents to token ids: five stages, each saved before the next one reads it.
 
 Every stage takes (spark, docs, sf_dir), docs being what the stage before it kept, and returns the
-columns of ``documents``; the last one returns token ids instead of texts. Null texts have no
-language, so the first stage drops them.
+columns of ``documents``; the last one returns token ids instead of texts, and the place of each
+document in the mixture. Null texts have no language, so the first stage drops them.
 """
 
 from __future__ import annotations
@@ -42,13 +42,24 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in an order in which the sources keep their weights throughout."""
+    """Put the documents in an order in which the sources keep their weights throughout.
+
+    The order is that of the saved files, by number, and of the rows in them.
+    """
     return mixing.mix_sources(docs).drop("mix_slot")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids."""
-    return byte_bpe.encode_documents(docs).drop("text")
+    """Replace each text by its token ids, in the order in which ``docs`` was saved.
+
+    Spark reads files by size and not by name, so the saved order is restored here. ``slot`` rises
+    with it, with gaps, and the rows are sorted by it.
+    """
+    # One task can write several files: part-<task>-<id>-c<file>.
+    task, file = (F.regexp_extract("_metadata.file_name", p, 1).cast("bigint") for p in (r"^part-(\d+)", r"-c(\d+)\."))
+    slot = task * F.lit(1 << 41) + file * F.lit(1 << 30) + F.col("_metadata.row_index")
+    placed = docs.select(*docs.columns, slot.alias("slot")).repartitionByRange("slot").sortWithinPartitions("slot")
+    return byte_bpe.encode_documents(placed).drop("text")
 
 
 STAGES = [
