@@ -23,9 +23,11 @@ GRAM = 4  # bytes
 PROBES = 2
 FILTER_BITS = 20
 MAX_LANGUAGES = 64
-#: A model is fitted on about this many documents at most, and keeps this many n-grams a language.
+#: A model is fitted on about this many documents of each language at most, and keeps this many n-grams
+#: a language.
 FIT_DOCUMENTS = 20_000
 GRAMS_PER_LANGUAGE = 50_000
+HASHES = 1 << 40
 
 
 @dataclass
@@ -71,13 +73,17 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_language_filters(labelled: DataFrame, max_documents: int = FIT_DOCUMENTS) -> LanguageFilters:
     """Learn the filters from documents (text, lang) whose language is known.
 
-    At most about ``max_documents`` rows are read, chosen evenly by a hash of the text; rows without
-    a text or language don't count. An n-gram is typical of a language if its share among the
+    At most about ``max_documents`` rows of each language are read, chosen evenly by a hash of the
+    text, so a language is learnt equally well however large the others are; rows without a text or
+    language don't count. An n-gram is typical of a language if its share among the
     language's n-grams is at least half of that in any other. Up to 64 languages.
     """
     known = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    share = min(1.0, max_documents / max(known.select("lang").count(), 1))
-    chosen = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(share * 1_000_000))
+    large = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > max_documents).collect()
+    below = F.lit(HASHES)
+    for r in large:
+        below = F.when(F.col("lang") == r["lang"], F.lit(max_documents * HASHES // r["n"])).otherwise(below)
+    chosen = known.filter(F.pmod(F.xxhash64("text"), F.lit(HASHES)) < below)
     counts = save_and_reload(chosen.mapInArrow(_count_grams, "lang string, gram bigint, n bigint")
                              .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-grams")
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
