@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from tabletrail.llm import byte_bpe, language_id, mixing, ngram_join, secrets
 from tabletrail.session import save_and_reload
 
-#: A text whose best language has a smaller share of the evidence than this is in none of them.
-LEAST_LANGUAGE_SCORE = 0.35
+#: A text that fits its best language less than this is in none of them. Texts in a language reach 0.4
+#: and more, random letters and numbers stay under 0.05, however many languages there are.
+LEAST_LANGUAGE_FIT = 0.25
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that aren't in one of the labelled languages, and fill in missing labels."""
     model = language_id.fit_language_filters(docs)
     found = language_id.identify_language(docs, model).filter(
-        (F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+        (F.col("lang_pred") != "und") & (F.col("fit") >= LEAST_LANGUAGE_FIT))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

@@ -35,6 +35,7 @@ class LanguageFilters:
     languages: list[str]
     masks: np.ndarray  # bit i of entry h: language i may contain an n-gram that hashes to h
     chance: np.ndarray  # share of foreign n-grams that each language's filter lets through
+    usual: np.ndarray  # share of the n-grams of each language's own texts that its filter was given
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,6 +91,7 @@ def fit_language_filters(labelled: DataFrame, max_documents: int = FIT_DOCUMENTS
     languages = sorted(totals)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{len(languages)} languages; the masks hold {MAX_LANGUAGES}")
+    usual = np.zeros(len(languages))
     masks = np.zeros(1 << FILTER_BITS, np.uint8 if len(languages) <= 8 else np.uint64)
     if languages:
         sizes = counts.sparkSession.createDataFrame(list(totals.items()), "lang string, total bigint")
@@ -98,10 +100,12 @@ def fit_language_filters(labelled: DataFrame, max_documents: int = FIT_DOCUMENTS
                    .select("gram", "best", F.inline("of")).filter("2 * rate >= best and n >= 2"))
         for i, lang in enumerate(languages):
             top = typical.filter(F.col("lang") == lang).orderBy(F.desc("rate"), "gram").limit(GRAMS_PER_LANGUAGE)
-            for slot in _slots(top.select("gram").toPandas()["gram"].to_numpy(np.uint32)):
+            top = top.select("gram", "rate").toPandas()
+            usual[i] = top["rate"].sum()
+            for slot in _slots(top["gram"].to_numpy(np.uint32)):
                 masks[slot] |= masks.dtype.type(1 << i)
     fill = np.array([np.mean(masks >> masks.dtype.type(i) & masks.dtype.type(1)) for i in range(len(languages))])
-    return LanguageFilters(languages, masks, fill ** PROBES)
+    return LanguageFilters(languages, masks, fill ** PROBES, usual)
 
 
 def _predict(model: LanguageFilters, kept: list[str]):
@@ -119,19 +123,25 @@ def _predict(model: LanguageFilters, kept: list[str]):
             names = np.array([*model.languages, "und"], object)
             best = np.where(lettered & (len(model.languages) > 0), left.argmax(axis=1), len(names) - 1)
             score = np.where(lettered, left.max(axis=1) / np.maximum(left.sum(axis=1), 1e-9), 0.0)
+            usual = np.append(model.usual, 0.0)[best] * n
+            fit = np.where(usual > 0, left.max(axis=1) / np.maximum(usual, 1e-9), 0.0)
             yield pa.RecordBatch.from_arrays(
                 [rows.column(rows.schema.get_field_index(c)) for c in kept]
-                + [pa.array(names[best], pa.string()), pa.array(np.minimum(score, 1.0))], names=[*kept, "lang_pred", "score"])
+                + [pa.array(names[best], pa.string()), pa.array(np.minimum(score, 1.0)), pa.array(np.minimum(fit, 1.0))],
+                names=[*kept, "lang_pred", "score", "fit"])
     return run
 
 
 def identify_language(docs: DataFrame, model: LanguageFilters) -> DataFrame:
-    """Add lang_pred and score (0 to 1) to ``docs``, judging by ``text`` alone.
+    """Add lang_pred, score and fit (0 to 1) to ``docs``, judging by ``text`` alone.
 
-    lang_pred is ``und`` with score 0 for a text that is null or has no letter. Among equals, the
-    language first in the alphabet wins. Columns of these two names are replaced.
+    ``score`` is the language's share of the evidence for all languages, so it falls with each one
+    added. ``fit`` is the share of the text's n-grams that are typical of the language, measured by
+    what its own texts have; other languages hardly matter to it. lang_pred is ``und`` with 0 for both
+    if a text is null or has no letter. Among equals, the language first in the alphabet wins.
+    Columns of these three names are replaced.
     """
-    rest = docs.drop("lang_pred", "score", "has_letter")
+    rest = docs.drop("lang_pred", "score", "fit", "has_letter")
     ready = rest.withColumn("has_letter", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
-    return ready.mapInArrow(_predict(model, rest.columns), f"{schema}, lang_pred string, score double")
+    return ready.mapInArrow(_predict(model, rest.columns), f"{schema}, lang_pred string, score double, fit double")

@@ -1,5 +1,7 @@
 """The stages from raw documents to token ids, on small texts invented here."""
 
+import random
+
 import corpus_pipeline
 from tabletrail.session import save_and_reload
 
@@ -12,3 +14,13 @@ def test_token_ids_come_in_mixed_order(spark):
     ids = corpus_pipeline.encode_texts(spark, saved, "").collect()
     assert [r["doc_id"] for r in ids] == list(range(400))
     assert all(a["slot"] < b["slot"] for a, b in zip(ids, ids[1:]))
+
+
+def test_clean_texts_stay_however_many_languages(spark):
+    # Made-up languages: half of the words are common to all, half are their own.
+    rng = random.Random(6)
+    words = [["".join(rng.choice("abcdefghilmnorstu") for _ in range(6)) for _ in range(20)] for _ in range(25)]
+    rows = [(i, " ".join(rng.choice(words[rng.choice((0, 1 + i % 24))]) for _ in range(60)), f"l{i % 24}") for i in range(240)]
+    rows.append((999, "".join(rng.choice("jkpqvwxyz ") for _ in range(400)), None))
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(240))
