@@ -4,8 +4,8 @@ Three rules name known forms: a password or key that is assigned a value, a clou
 long run of hexadecimal digits. The fourth finds what has no known form: it slides a window over
 every long unbroken string and takes the Shannon entropy of the characters in it. The sum behind the
 entropy changes by two characters a step, so each step costs two counts. How much entropy is
-suspicious depends on the characters a string is made of; strings on an allow-list, such as UUIDs,
-are left alone.
+suspicious depends on the characters a string is made of. What an allow-list names, such as UUIDs, is
+cut out first, and each part that is left is judged by itself.
 
 Spans count code points from 0; the end is exclusive.
 """
@@ -25,7 +25,7 @@ HEX = r"[0-9a-f]{16,}"
 
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-#: The first class whose pattern matches a whole candidate gives the entropy, in bits a character, from
+#: The first class whose pattern matches a whole part of a candidate gives the entropy, in bits a character, from
 #: which a window is a secret. Strings of letters only are words, however long.
 CLASSES = (
     (r"[A-Za-z_=-]+|[0-9_=-]+", None),
@@ -33,14 +33,15 @@ CLASSES = (
     (r"[A-Za-z0-9]+", 3.6),
     (r".*", 3.8),
 )
-#: Candidates in which one of these is found are no secrets: UUIDs, dates, paths of words, samples.
-ALLOWED = (
-    r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
+#: Parts of a candidate that are no secrets: UUIDs, dates, samples, one character over and over, paths
+#: of words. They clear nothing but themselves.
+ALLOWED = "|".join((
+    r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
     r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    r"(?i)example|sample|placeholder|redacted",
-    r"(.)\1{5}",
-    r"([A-Za-z]{3,}[/_-]){2}",
-)
+    r"(?i:example|sample|placeholder|redacted)",
+    r"(?<same>.)\k<same>{5,}",
+    r"(?<![A-Za-z0-9])(?:[A-Za-z]+[/_-]){2,}",
+))
 
 
 def _spans(text: Column, pattern: str, kind: str, value_group: int = 0) -> Column:
@@ -85,13 +86,12 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
 
 
 def _suspicious(value: Column) -> Column:
-    least = F.lit(None).cast("double")
-    for pattern, bits in reversed(CLASSES):
-        least = F.when(value.rlike(f"^({pattern})$"), F.lit(bits).cast("double")).otherwise(least)
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed |= value.rlike(pattern)
-    return F.when(least.isNull() | allowed, False).otherwise(window_entropy(value) >= least)
+    def judged(part: Column) -> Column:
+        least = F.lit(None).cast("double")
+        for pattern, bits in reversed(CLASSES):
+            least = F.when(part.rlike(f"^({pattern})$"), F.lit(bits).cast("double")).otherwise(least)
+        return F.when(least.isNull() | (F.length(part) < WINDOW), False).otherwise(window_entropy(part) >= least)
+    return F.exists(F.split(value, ALLOWED, -1), judged)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
