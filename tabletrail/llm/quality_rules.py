@@ -29,9 +29,11 @@ MEASURES = {
     "phrase_repeats": "n_repeat_words / n_words",
     "word_length": "word_chars / n_words / 20",
 }
-#: A measure may exceed its group's 95th percentile by SPREADS times the distance from the median
-#: to that percentile, and by SLACK, so that groups without any spread don't fail their clean texts.
-SPREADS, SLACK = 2.0, 0.15
+#: A measure may exceed its group's median by SPREADS times the distance from the median to the upper
+#: quartile, and by SLACK, so that groups without any spread don't fail their clean texts. Bad texts
+#: don't move these two quantiles much unless they are many; for a source that has many, the distance
+#: is at most that of its whole language.
+SPREADS, SLACK = 8.0, 0.15
 #: Groups with fewer documents use the merged sketches of all sources of their language.
 LEAST_GROUP = 200
 
@@ -112,15 +114,14 @@ def _limits(measured: DataFrame) -> DataFrame:
           for m in MEASURES])
     merged = groups.join(languages, F.col("lang").eqNullSafe(F.col("of_lang")))
 
-    def limit(m: str):
-        sketch = F.when(F.col("docs") >= LEAST_GROUP, F.col(m)).otherwise(F.col(f"all_{m}"))
-        at = F.expr("kll_sketch_get_quantile_double(sketch, array(0.5D, 0.95D))")
-        return sketch, at
+    def quantiles(sketch: str):
+        return F.expr(f"kll_sketch_get_quantile_double({sketch}, array(0.5D, 0.75D))")
     out = merged
     for m in MEASURES:
-        sketch, at = limit(m)
-        out = out.withColumn("sketch", sketch).withColumn("at", at).withColumn(
-            f"most_{m}", F.col("at")[1] + SPREADS * (F.col("at")[1] - F.col("at")[0]) + SLACK)
+        out = (out.withColumn("sketch", F.when(F.col("docs") >= LEAST_GROUP, F.col(m)).otherwise(F.col(f"all_{m}")))
+               .withColumn("at", quantiles("sketch")).withColumn("all_at", quantiles(f"all_{m}"))
+               .withColumn(f"most_{m}", F.col("at")[0] + SPREADS * F.least(
+                   F.col("at")[1] - F.col("at")[0], F.col("all_at")[1] - F.col("all_at")[0]) + SLACK))
     return out.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *[f"most_{m}" for m in MEASURES])
 
 
