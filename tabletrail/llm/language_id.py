@@ -28,6 +28,8 @@ MAX_LANGUAGES = 64
 FIT_DOCUMENTS = 20_000
 GRAMS_PER_LANGUAGE = 50_000
 HASHES = 1 << 40
+#: Text looked at in one go; the arrays made from it take some fifty times as much memory.
+BLOCK_BYTES = 1 << 20
 
 
 @dataclass
@@ -59,12 +61,13 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in ta.text_blocks(batches, "text"):
+    for rows, data, offsets in ta.text_blocks(batches, "text", BLOCK_BYTES):
         grams, before = _grams(data, offsets)
         names = rows.column(rows.schema.get_field_index("lang")).to_numpy(zero_copy_only=False)
-        of = np.repeat(names, np.diff(before))
-        for lang in np.unique(names):
-            own = np.sort(grams[of == lang])
+        languages, numbers = np.unique(names, return_inverse=True)
+        of = np.repeat(numbers.astype(np.int32), np.diff(before))
+        for i, lang in enumerate(languages):
+            own = np.sort(grams[of == i])
             heads = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1]))[:len(own)])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(heads), pa.string()), pa.array(own[heads].astype(np.int64)),
@@ -111,7 +114,7 @@ def fit_language_filters(labelled: DataFrame, max_documents: int = FIT_DOCUMENTS
 def _predict(model: LanguageFilters, kept: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = model.masks.dtype.type(1)
-        for rows, data, offsets in ta.text_blocks(batches, "text"):
+        for rows, data, offsets in ta.text_blocks(batches, "text", BLOCK_BYTES):
             grams, before = _grams(data, offsets)
             found = np.bitwise_and.reduce([model.masks[s] for s in _slots(grams)])
             n = np.diff(before)
