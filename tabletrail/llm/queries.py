@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletrail.llm import (
-    byte_bpe, embedding_links, language_id, long_repeats, mixing, ngram_join, quality_rules, secrets, sentence_spans, token_files,
+    byte_bpe, chat_format, embedding_links, language_id, long_repeats, manifest, mixing, ngram_join, prefix_trie, quality_rules, secrets,
+    sentence_spans, token_files,
 )
 
 
@@ -72,3 +77,81 @@ def long_repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passwords, keys and other secrets in every document."""
     return secrets.secret_report(_documents(spark, sf_dir))
+
+
+#: Ids that are joined to one text before their digest is taken; a text holds ids of one such range.
+_ID_RANGE = 256
+
+
+def _end_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One SHA-256 for each run of rows of a node, over their texts with commas between."""
+    node, digest = None, None
+    for batch in batches:
+        found = []
+        for conv_id, depth, ids in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            if (conv_id, depth) == node:
+                digest.update(b"," + ids.encode())
+            else:
+                if node:
+                    found.append((*node, digest.hexdigest()))
+                node, digest = (conv_id, depth), hashlib.sha256(ids.encode())
+        yield _end_rows(found)
+    if node:
+        yield _end_rows([(*node, digest.hexdigest())])
+
+
+def _end_rows(rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [(), (), ()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string()))],
+                                      names=["conv_id", "depth", "ends_sha256"])
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct start of the conversations, with what sharing it saves and who ends there."""
+    trie = prefix_trie.build_trie(turns, conversations)
+    # The ids of many copies are joined range by range first, then hashed as a stream.
+    ranges = (trie.ends.groupBy("conv_id", "depth", F.floor(F.col("member") / _ID_RANGE).alias("range"))
+              .agg(F.array_join(F.array_sort(F.collect_list("member")).cast("array<string>"), ",").alias("ids")))
+    digests = (ranges.repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", "range")
+               .select("conv_id", "depth", "ids").mapInArrow(_end_digests, "conv_id bigint, depth bigint, ends_sha256 string"))
+    return trie.nodes.join(digests, ["conv_id", "depth"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def checked_manifest(docs: DataFrame, received: DataFrame) -> DataFrame:
+    """Whether each document of ``docs`` still is what the manifest says, going by the rows ``received``."""
+    return manifest.verify_documents(manifest.build_manifest(docs), received)
+
+
+def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digests of the turns and of the learnt texts, read from formatted conversations in order."""
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+
+    def row() -> pa.RecordBatch:
+        values = (conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars)
+        return pa.RecordBatch.from_arrays([pa.array([v]) for v in values], names=names)
+    conv_id = None
+    for batch in batches:
+        for formatted in batch.to_pylist():
+            if formatted["part"] == 0:
+                if conv_id is not None:
+                    yield row()
+                conv_id, turns, loss, n_turns, loss_chars, chars = formatted["conv_id"], hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+            for role, text in chat_format.parse_turns(formatted["text"]):
+                turns.update(f"{role}\n{text}\n".encode())
+                n_turns += 1
+            for span in formatted["loss"]:
+                learnt = chat_format.unescape(formatted["text"][span["start"]:span["end"]])
+                loss.update(learnt.encode())
+                loss_chars += len(learnt)
+            chars += len(formatted["text"])
+    if conv_id is not None:
+        yield row()
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Every conversation as a training text, told by what can be read back from it."""
+    kind = turns.schema["conv_id"].dataType.simpleString()
+    return chat_format.format_conversations(turns).mapInArrow(
+        _read_back, f"conv_id {kind}, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint")
