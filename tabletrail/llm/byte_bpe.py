@@ -13,8 +13,6 @@ import base64
 import hashlib
 import os
 import sys
-import unicodedata
-from collections.abc import Iterator
 from functools import cache, lru_cache
 
 import numpy as np
@@ -79,10 +77,13 @@ def _scan(codes: np.ndarray, compose: np.ndarray) -> np.ndarray:
 
 @cache
 def _classes() -> np.ndarray:
-    """The class of every code point. White space is what the Unicode property White_Space names."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    out = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(sys.maxunicode + 1)), np.uint8)
-    out[[*range(0x09, 0x0E), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = BLANK
+    """The class of every code point, by the Unicode tables that tiktoken itself uses."""
+    every = "".join(map(chr, (*range(0xD800), *range(0xE000, sys.maxunicode + 1))))
+    out = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    for pattern, kind in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\s", BLANK)):
+        # What the pattern doesn't match is left out, and each byte left is a token.
+        matches = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        out[[ord(c) for c in bytes(matches.encode_ordinary(every)).decode()]] = kind
     out[0x20] = SPACE
     return out
 
@@ -170,20 +171,25 @@ def _encoder(rank_file: bytes) -> BytePairEncoder:
     return BytePairEncoder(rank_file)
 
 
-def _encoded(rank_file, kept: list[str], digests: bool):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encoded(rank_file, kind: str, results):
+    """An Arrow function from texts to what ``results`` makes of the encoder and each block's ids."""
+    @F.arrow_udf(kind)
+    def encode(text: pa.Array) -> pa.Array:
         encoder = _encoder(rank_file.value)
-        for rows, data, offsets in ta.text_blocks(batches, "text"):
-            ids = encoder.encode(data, offsets)
-            columns = [rows.column(rows.schema.get_field_index(c)) for c in kept]
-            columns.append(pa.array([len(x) // 4 for x in ids], pa.int64()))
-            if digests:
-                columns += [pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string()),
-                            pa.array([hashlib.sha256(encoder.decode(x)).hexdigest() for x in ids], pa.string())]
-            else:
-                columns.append(pa.array(ids, pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, names=[*kept, "n_tokens", *(("ids_sha256", "decoded_sha256") if digests else ("ids",))])
-    return run
+        blocks = ta.text_blocks([pa.RecordBatch.from_arrays([text], names=["text"])], "text")
+        found = [results(encoder, encoder.encode(data, offsets)) for _, data, offsets in blocks]
+        return pa.concat_arrays(found) if found else results(encoder, [])
+    return encode
+
+
+def _as_ids(encoder: BytePairEncoder, ids: list[bytes]) -> pa.Array:
+    return pa.StructArray.from_arrays([pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], names=["n_tokens", "ids"])
+
+
+def _as_digests(encoder: BytePairEncoder, ids: list[bytes]) -> pa.Array:
+    digests = [[hashlib.sha256(x).hexdigest() for x in some] for some in (ids, map(encoder.decode, ids))]
+    return pa.StructArray.from_arrays([pa.array([len(x) // 4 for x in ids], pa.int64()), *(pa.array(d, pa.string()) for d in digests)],
+                                      names=["n_tokens", "ids_sha256", "decoded_sha256"])
 
 
 def _read_ranks(docs: DataFrame, rank_path: str | None):
@@ -199,16 +205,14 @@ def encode_documents(docs: DataFrame, rank_path: str | None = None) -> DataFrame
     two names are replaced. ``rank_path`` is a .tiktoken file on the driver's machine.
     """
     rest = docs.drop("n_tokens", "ids")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
-    return rest.mapInArrow(_encoded(_read_ranks(docs, rank_path), rest.columns, False), f"{schema}, n_tokens bigint, ids binary")
+    encode = _encoded(_read_ranks(docs, rank_path), "n_tokens bigint, ids binary", _as_ids)
+    return rest.withColumn("__encoded", encode("text")).select(*rest.columns, "__encoded.*")
 
 
 def encode_round_trip(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
     """doc_id, n_tokens, and the SHA-256 of each document's ids and of the bytes decoded from them."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        _encoded(_read_ranks(docs, rank_path), ["doc_id"], True),
-        f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    encode = _encoded(_read_ranks(docs, rank_path), "n_tokens bigint, ids_sha256 string, decoded_sha256 string", _as_digests)
+    return docs.select("doc_id", encode("text").alias("encoded")).select("doc_id", "encoded.*")
 
 
 def decode_documents(encoded: DataFrame, rank_path: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletrail.llm import text_arrays as ta
@@ -22,7 +22,7 @@ from tabletrail.session import save_and_reload
 GRAM = 4  # bytes
 PROBES = 2
 FILTER_BITS = 20
-MAX_LANGUAGES = 64
+WORD = 64  # languages in a mask
 #: A model is fitted on about this many documents of each language at most, and keeps this many n-grams
 #: a language.
 FIT_DOCUMENTS = 20_000
@@ -35,7 +35,7 @@ BLOCK_BYTES = 1 << 20
 @dataclass
 class LanguageFilters:
     languages: list[str]
-    masks: np.ndarray  # bit i of entry h: language i may contain an n-gram that hashes to h
+    masks: list[np.ndarray]  # for each 64 languages: bit i of entry h says that the i-th may contain an n-gram that hashes to h
     chance: np.ndarray  # share of foreign n-grams that each language's filter lets through
     usual: np.ndarray  # share of the n-grams of each language's own texts that its filter was given
 
@@ -80,7 +80,7 @@ def fit_language_filters(labelled: DataFrame, max_documents: int = FIT_DOCUMENTS
     At most about ``max_documents`` rows of each language are read, chosen evenly by a hash of the
     text, so a language is learnt equally well however large the others are; rows without a text or
     language don't count. An n-gram is typical of a language if its share among the
-    language's n-grams is at least half of that in any other. Up to 64 languages.
+    language's n-grams is at least half of that in any other.
     """
     known = labelled.select("text", "lang").filter("text is not null and lang is not null")
     large = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > max_documents).collect()
@@ -92,47 +92,55 @@ def fit_language_filters(labelled: DataFrame, max_documents: int = FIT_DOCUMENTS
                              .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-grams")
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages; the masks hold {MAX_LANGUAGES}")
     usual = np.zeros(len(languages))
-    masks = np.zeros(1 << FILTER_BITS, np.uint8 if len(languages) <= 8 else np.uint64)
+    masks = [np.zeros(1 << FILTER_BITS, np.uint8 if len(languages) <= 8 else np.uint64) for _ in range(0, len(languages), WORD)]
     if languages:
-        sizes = counts.sparkSession.createDataFrame(list(totals.items()), "lang string, total bigint")
+        sizes = counts.sparkSession.createDataFrame([(lang, i, totals[lang]) for i, lang in enumerate(languages)], "lang string, number int, total bigint")
         rates = counts.join(sizes, "lang").withColumn("rate", F.col("n") / F.col("total"))
-        typical = (rates.groupBy("gram").agg(F.max("rate").alias("best"), F.collect_list(F.struct("lang", "rate", "n")).alias("of"))
-                   .select("gram", "best", F.inline("of")).filter("2 * rate >= best and n >= 2"))
-        for i, lang in enumerate(languages):
-            top = typical.filter(F.col("lang") == lang).orderBy(F.desc("rate"), "gram").limit(GRAMS_PER_LANGUAGE)
-            top = top.select("gram", "rate").toPandas()
+        best = rates.groupBy("gram").agg(F.max("rate").alias("best"))
+        place = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("rate"), "gram"))
+        typical = (rates.join(best, "gram").filter("2 * rate >= best and n >= 2").withColumn("place", place)
+                   .filter(F.col("place") <= GRAMS_PER_LANGUAGE).select("number", "gram", "rate").toPandas())
+        for i, top in typical.groupby("number"):
             usual[i] = top["rate"].sum()
+            mask = masks[i // WORD]
             for slot in _slots(top["gram"].to_numpy(np.uint32)):
-                masks[slot] |= masks.dtype.type(1 << i)
-    fill = np.array([np.mean(masks >> masks.dtype.type(i) & masks.dtype.type(1)) for i in range(len(languages))])
+                mask[slot] |= mask.dtype.type(1 << i % WORD)
+    fill = np.array([_has(masks[i // WORD], i).mean() for i in range(len(languages))])
     return LanguageFilters(languages, masks, fill ** PROBES, usual)
 
 
-def _predict(model: LanguageFilters, kept: list[str]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one = model.masks.dtype.type(1)
-        for rows, data, offsets in ta.text_blocks(batches, "text", BLOCK_BYTES):
-            grams, before = _grams(data, offsets)
-            found = np.bitwise_and.reduce([model.masks[s] for s in _slots(grams)])
-            n = np.diff(before)
-            left = np.zeros((len(n), max(len(model.languages), 1)))
-            for i, chance in enumerate(model.chance):
-                hits = np.concatenate(([0], np.cumsum(found >> model.masks.dtype.type(i) & one, dtype=np.int64)))
-                left[:, i] = np.maximum((np.diff(hits[before]) - n * chance) / (1 - min(chance, 0.99)), 0)
-            lettered = rows.column(rows.schema.get_field_index("has_letter")).to_numpy(zero_copy_only=False)
-            names = np.array([*model.languages, "und"], object)
-            best = np.where(lettered & (len(model.languages) > 0), left.argmax(axis=1), len(names) - 1)
-            score = np.where(lettered, left.max(axis=1) / np.maximum(left.sum(axis=1), 1e-9), 0.0)
-            usual = np.append(model.usual, 0.0)[best] * n
-            fit = np.where(usual > 0, left.max(axis=1) / np.maximum(usual, 1e-9), 0.0)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(rows.schema.get_field_index(c)) for c in kept]
-                + [pa.array(names[best], pa.string()), pa.array(np.minimum(score, 1.0)), pa.array(np.minimum(fit, 1.0))],
-                names=[*kept, "lang_pred", "score", "fit"])
-    return run
+def _has(found: np.ndarray, language: int) -> np.ndarray:
+    """0 or 1 for each mask: its bit of a language."""
+    return found >> found.dtype.type(language % WORD) & found.dtype.type(1)
+
+
+def _predict(model: LanguageFilters):
+    names = np.array([*model.languages, "und"], object)
+
+    def judge(data: np.ndarray, offsets: np.ndarray, lettered: np.ndarray) -> list[np.ndarray]:
+        grams, before = _grams(data, offsets)
+        n, slots = np.diff(before), _slots(grams)
+        left = np.zeros((len(n), max(len(model.languages), 1)))
+        for i, chance in enumerate(model.chance):
+            if i % WORD == 0:
+                found = np.bitwise_and.reduce([model.masks[i // WORD][s] for s in slots])
+            hits = np.concatenate(([0], np.cumsum(_has(found, i), dtype=np.int64)))
+            left[:, i] = np.maximum((np.diff(hits[before]) - n * chance) / (1 - min(chance, 0.99)), 0)
+        best = np.where(lettered & (len(model.languages) > 0), left.argmax(axis=1), len(names) - 1)
+        score = np.where(lettered, left.max(axis=1) / np.maximum(left.sum(axis=1), 1e-9), 0.0)
+        usual = np.append(model.usual, 0.0)[best] * n
+        fit = np.where(usual > 0, left.max(axis=1) / np.maximum(usual, 1e-9), 0.0)
+        return [best, np.minimum(score, 1.0), np.minimum(fit, 1.0)]
+
+    @F.arrow_udf("lang_pred string, score double, fit double")
+    def predict(text: pa.Array, has_letter: pa.Array) -> pa.Array:
+        rows = pa.RecordBatch.from_arrays([text, has_letter], names=["text", "has_letter"])
+        found = [judge(data, offsets, some.column(1).to_numpy(zero_copy_only=False))
+                 for some, data, offsets in ta.text_blocks([rows], "text", BLOCK_BYTES)]
+        best, score, fit = map(np.concatenate, zip(*found)) if found else (np.zeros(0, int), np.zeros(0), np.zeros(0))
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score), pa.array(fit)], names=["lang_pred", "score", "fit"])
+    return predict
 
 
 def identify_language(docs: DataFrame, model: LanguageFilters) -> DataFrame:
@@ -144,7 +152,6 @@ def identify_language(docs: DataFrame, model: LanguageFilters) -> DataFrame:
     if a text is null or has no letter. Among equals, the language first in the alphabet wins.
     Columns of these three names are replaced.
     """
-    rest = docs.drop("lang_pred", "score", "fit", "has_letter")
-    ready = rest.withColumn("has_letter", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
-    return ready.mapInArrow(_predict(model, rest.columns), f"{schema}, lang_pred string, score double, fit double")
+    rest = docs.drop("lang_pred", "score", "fit")
+    found = _predict(model)("text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    return rest.withColumn("__language", found).select(*rest.columns, "__language.*")

@@ -77,16 +77,21 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     source missing from ``weights`` weighs as little as the lightest; null is a source of its own.
     Null texts have no size. Rows are written in order: the files of the result follow one another,
     and so do the rows in them. A column ``mix_slot`` is replaced. The weights are scaled anew each
-    time a source ends, so sources should be named collections and not single pages.
+    time a source ends, so sources should be named collections and not single pages. A weight must be
+    above 0: to leave a source out, filter it out first.
     """
+    if bad := [s for s, w in (weights or {}).items() if not w > 0]:
+        raise ValueError(f"weights of {bad} are not above 0")
     spark = docs.sparkSession
     chars = F.coalesce(F.length("text"), F.lit(0)).cast("bigint")
-    rows = docs.drop("mix_slot").withColumn("__order", F.xxhash64("doc_id", "text"))
+    # The documents travel as one value, so that their columns can have any names.
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "mix_slot"]).alias("row"), "source", "doc_id", chars.alias("chars"),
+                       F.xxhash64("doc_id", "text").alias("__order"))
     counts = docs.groupBy("source").agg(F.count(F.lit(1)).alias("docs"))
     slices = F.greatest(F.ceil(F.col("docs") / SLICE_DOCUMENTS), F.lit(1))
     # The hash is cut into even ranges, so a large source is put in order by many tasks at once.
     part = F.floor((F.shiftrightunsigned("__order", 11) / float(1 << 53)) * F.col("slices")).cast("int")
-    sliced = (rows.select("source", "__order", chars.alias("chars"))
+    sliced = (rows.select("source", "__order", "chars")
               .join(counts.select(F.col("source").alias("of"), slices.alias("slices")), F.col("source").eqNullSafe(F.col("of")))
               .withColumn("part", part))
     sizes = sliced.groupBy("source", "part", "slices").agg(F.sum("chars").alias("chars"))
@@ -95,11 +100,11 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     totals = {r["source"]: r["chars"] for r in sizes.groupBy("source").agg(F.sum("chars").alias("chars")).collect()}
     if weights is None:
         weights = {s: max(n, 1) ** flatten for s, n in totals.items()}
-    known = [w for w in weights.values() if w > 0] or [1.0]
+    lightest = min(weights.values(), default=1.0)
     names = list(totals)
     # One row a block, written by one task as it goes.
     slots = save_and_reload(spark.range(0, 1, 1, 1).mapInArrow(
-        _write_schedule([totals[s] // block_chars + 1 for s in names], [weights.get(s) or min(known) for s in names]),
+        _write_schedule([totals[s] // block_chars + 1 for s in names], [weights.get(s, lightest) for s in names]),
         "number int, block bigint, slot bigint"), "mix-schedule")
     numbers = spark.createDataFrame(list(enumerate(names)), f"number int, of {docs.schema['source'].dataType.simpleString()}")
     blocks = F.expr(f"explode(sequence(before div {block_chars}, (before + chars) div {block_chars}))")
@@ -111,9 +116,9 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
 
     in_slice = Window.partitionBy("source", "part").orderBy("__order", "doc_id")
     placed = (rows.join(per_source, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("part", part)
-              .withColumn("__start", F.sum(chars).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - chars)
+              .withColumn("__start", F.sum("chars").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("chars"))
               .join(places, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part"))))
     # A source's blocks take rising slots.
     slot = F.expr(f"slots[cast((__start + before) div {block_chars} - before div {block_chars} as int)]")
-    return (placed.withColumn("mix_slot", slot).select(*[c for c in docs.columns if c != "mix_slot"], "mix_slot", "__order")
-            .repartitionByRange("mix_slot", "__order").sortWithinPartitions("mix_slot", "__order").drop("__order"))
+    return (placed.withColumn("mix_slot", slot).select("row", "mix_slot", "__order")
+            .repartitionByRange("mix_slot", "__order").sortWithinPartitions("mix_slot", "__order").select("row.*", "mix_slot"))

@@ -34,8 +34,8 @@ MEASURES = {
 #: don't move these two quantiles much unless they are many; for a source that has many, the distance
 #: is at most that of its whole language.
 SPREADS, SLACK = 8.0, 0.15
-#: Groups with fewer documents use the merged sketches of all sources of their language.
-LEAST_GROUP = 200
+#: With so many documents, a group's own quantiles weigh as much as those of its whole language.
+HALF_TRUSTED = 100
 
 
 def _per_text(positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -118,8 +118,10 @@ def _limits(measured: DataFrame) -> DataFrame:
         return F.expr(f"kll_sketch_get_quantile_double({sketch}, array(0.5D, 0.75D))")
     out = merged
     for m in MEASURES:
-        out = (out.withColumn("sketch", F.when(F.col("docs") >= LEAST_GROUP, F.col(m)).otherwise(F.col(f"all_{m}")))
-               .withColumn("at", quantiles("sketch")).withColumn("all_at", quantiles(f"all_{m}"))
+        # The more documents a group has, the more it is judged by itself.
+        out = (out.withColumn("own", F.col("docs") / (F.col("docs") + HALF_TRUSTED))
+               .withColumn("own_at", quantiles(m)).withColumn("all_at", quantiles(f"all_{m}"))
+               .withColumn("at", F.zip_with("own_at", "all_at", lambda x, y: F.col("own") * x + (1 - F.col("own")) * y))
                .withColumn(f"most_{m}", F.col("at")[0] + SPREADS * F.least(
                    F.col("at")[1] - F.col("at")[0], F.col("all_at")[1] - F.col("all_at")[0]) + SLACK))
     return out.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *[f"most_{m}" for m in MEASURES])
@@ -137,7 +139,8 @@ def apply_quality_rules(docs: DataFrame, least_words: int = 50, most_repeat_perc
         "base_failed", (F.col("n_words") < least_words)
         | (100 * F.col("n_repeat_words") > most_repeat_percent * F.col("n_words")))
     measured = counts.withColumns({m: F.expr(f"if(n_words = 0, 0D, cast({sql} as double))") for m, sql in MEASURES.items()})
-    limits = _limits(measured.filter(~F.col("base_failed")))
+    # Sketches may choose at random, so the limits are fixed before they are used.
+    limits = save_and_reload(_limits(measured.filter(~F.col("base_failed"))), "quality-limits")
     judged = measured.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
     within = F.lit(True)
     for m in MEASURES:

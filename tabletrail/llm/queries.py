@@ -60,7 +60,9 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts behind the quality rules for every document, and whether it is kept."""
-    return quality_rules.apply_quality_rules(_documents(spark, sf_dir))
+    found = quality_rules.apply_quality_rules(_documents(spark, sf_dir))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return found.select(*first, *[c for c in found.columns if c not in first])
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ Spans count code points from 0; the end is exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 
 WINDOW = 20
+PIECE = 100  # windows judged together
+BLOCK = 256  # elements of an array that are combined together
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: The first class whose pattern matches a whole part of a candidate gives the entropy, in bits a character, from
 #: which a window is a secret. Strings of letters only are words, however long.
@@ -44,6 +48,27 @@ ALLOWED = "|".join((
 ))
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out only once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column], start: int = 0) -> Column:
+    """For each element, all up to it combined. Blocks are combined first, so that long arrays take little longer."""
+    def all_of(some: Column) -> Column:
+        return F.reduce(some, F.lit(start), lambda a, b: combine(a, b))
+
+    def within(v: Column, i: Column) -> Column:
+        return all_of(F.slice(v, i - i % BLOCK + 1, i % BLOCK + 1))
+
+    def from_blocks(v: Column) -> Column:
+        numbers = F.sequence(F.lit(0), ((F.size(v) - 1) / BLOCK).cast("int"))
+        blocks = F.transform(numbers, lambda b: all_of(F.slice(v, b * BLOCK + 1, F.lit(BLOCK))))
+        before = _let(blocks, lambda all_: F.transform(all_, lambda _, b: all_of(F.slice(all_, F.lit(1), b))))
+        return _let(before, lambda done: F.transform(v, lambda _, i: combine(done[(i / BLOCK).cast("int")], within(v, i))))
+    return _let(values, lambda v: F.when(F.size(v) > 0, from_blocks(v)).otherwise(v))
+
+
 def _spans(text: Column, pattern: str, kind: str, value_group: int = 0) -> Column:
     """All matches, left to right, as (start, kind_no, end, value).
 
@@ -51,20 +76,27 @@ def _spans(text: Column, pattern: str, kind: str, value_group: int = 0) -> Colum
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = found if value_group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"), values.alias("value"))
-    none = F.expr("struct(0 as at, cast(array() as array<struct<start int, kind_no int, end int, value string>>) as spans)")
-
-    def step(acc: Column, part: Column) -> Column:
-        start = acc["at"] + F.length(part["gap"])
-        end = start + F.length(part["match"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind_no"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
     # The text after the last match has no match beside it.
-    return F.when(text.rlike(pattern), F.aggregate(F.slice(parts, F.lit(1), F.size(found)), none, step)["spans"]).otherwise(none["spans"])
+    parts = F.slice(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"), values.alias("value")), F.lit(1), F.size(found))
+
+    def placed(parts: Column) -> Column:
+        ends = _running(F.transform(parts, lambda p: F.length(p["gap"]) + F.length(p["match"])), lambda a, b: a + b)
+        return F.zip_with(parts, ends, lambda p, end: F.struct(
+            (end - F.length(p["match"])).alias("start"), F.lit(KINDS.index(kind)).alias("kind_no"), end.alias("end"), p["value"].alias("value")))
+    none = F.expr("cast(array() as array<struct<start int, kind_no int, end int, value string>>)")
+    return F.when(text.rlike(pattern), _let(parts, placed)).otherwise(none)
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy of ``window`` consecutive characters, in bits; 0 if there are fewer."""
+    """The highest Shannon entropy of ``window`` consecutive characters, in bits; 0 if there are fewer.
+
+    A long string is judged in pieces that overlap, so the time taken grows with its length alone.
+    """
+    pieces = F.regexp_extract_all(value, F.lit(f"(?s)(?=(.{{1,{PIECE + window - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+    return F.coalesce(F.array_max(F.transform(pieces, lambda piece: _piece_entropy(piece, window))), F.lit(0.0))
+
+
+def _piece_entropy(value: Column, window: int) -> Column:
     def weight(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
 
@@ -103,13 +135,24 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     assigned = F.filter(_spans(text, ASSIGN, "assign", 2), lambda s: F.length(s["value"]) >= ASSIGNED_LENGTH)
-    base = F.array_sort(F.concat(assigned, _spans(text, ACCESS, "access"), _spans(text, HEX, "hex")))
+    base = F.concat(assigned, _spans(text, ACCESS, "access"), _spans(text, HEX, "hex"))
     unknown = F.filter(_spans(text, CANDIDATE, "entropy"), lambda s: _suspicious(s["value"]))
-    plain = "transform({}, s -> struct(s.start as start, s.kind_no as kind_no, s.end as end))"
-    return (docs.drop("base", "secrets").withColumn("base", base).withColumn("unknown", unknown)
-            .withColumn("unknown", F.expr("filter(unknown, u -> not exists(base, b -> b.start < u.end and u.start < b.end))"))
-            .withColumn("secrets", F.array_sort(F.concat(F.expr(plain.format("base")), F.expr(plain.format("unknown")))))
-            .withColumn("base", F.expr(plain.format("base"))).drop("unknown"))
+
+    def without_value(spans: Column) -> Column:
+        return F.array_sort(F.transform(spans, lambda s: F.struct(*[s[c].alias(c) for c in ("start", "kind_no", "end")])))
+    return (docs.drop("base", "secrets").withColumn("base", without_value(base))
+            .withColumn("secrets", _let(without_value(F.concat("base", without_value(unknown))), _clear_of_known)))
+
+
+def _clear_of_known(spans: Column) -> Column:
+    """Sorted spans without those found by entropy that overlap one of a known form."""
+    entropy, far = KINDS.index("entropy"), (1 << 31) - 1
+    reach = _running(F.transform(spans, lambda s: F.when(s["kind_no"] == entropy, 0).otherwise(s["end"])), F.greatest)
+    starts = F.transform(F.reverse(spans), lambda s: F.when(s["kind_no"] == entropy, far).otherwise(s["start"]))
+    following = F.reverse(_running(starts, F.least, far))
+    marked = F.arrays_zip(spans.alias("span"), reach.alias("reach"), following.alias("following"))
+    kept = F.filter(marked, lambda m: (m["span"]["kind_no"] != entropy) | ((m["reach"] <= m["span"]["start"]) & (m["following"] >= m["span"]["end"])))
+    return F.transform(kept, lambda m: m["span"])
 
 
 def spans_text(spans: str) -> Column:
@@ -129,12 +172,13 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, mask: str = "<secret>") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; the rest of each text stays."""
-    # Spans that overlap are masked as one: a span counts only for what lies after all before it.
-    reach = F.expr("""aggregate(secrets, struct(0 as at, cast(array() as array<struct<a int, b int>>) as gaps),
-        (acc, s) -> struct(greatest(acc.at, s.end) as at,
-            if(s.start >= acc.at, concat(acc.gaps, array(struct(acc.at as a, s.start as b))), acc.gaps) as gaps))""")
-    masked = F.concat(
-        F.expr("array_join(transform(reach.gaps, g -> substring(text, g.a + 1, g.b - g.a)), mask)"),
-        F.expr("mask"), F.expr("substring(text, reach.at + 1)"))
-    return (find_secrets(docs).withColumn("reach", reach).withColumn("mask", F.lit(mask))
-            .withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))).select(*docs.columns))
+    def gaps(spans: Column) -> Column:
+        # Spans that overlap are masked as one: a span counts only for what lies after all before it.
+        reach = F.concat(F.array(F.lit(0)), _running(F.transform(spans, lambda s: s["end"]), F.greatest))
+        ends = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.lit((1 << 31) - 1)))
+        return F.filter(F.arrays_zip(reach.alias("a"), ends.alias("b")), lambda g: g["b"] >= g["a"])
+    # The documents travel as one value, so that their columns can have any names.
+    found = find_secrets(docs.select(F.struct("*").alias("row"), "text")).withColumn("gaps", _let(F.col("secrets"), gaps))
+    masked = F.array_join(F.transform("gaps", lambda g: F.substring("text", g["a"] + 1, g["b"] - g["a"])), mask)
+    text = F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))
+    return found.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
