@@ -19,33 +19,41 @@ LEAST_LANGUAGE_FIT = 0.25
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that aren't in one of the labelled languages, and fill in missing labels."""
+    """Drop documents that aren't in one of the labelled languages, and fill in missing labels.
+
+    A text without a letter is in none. Repeated rows are judged alike.
+    """
     model = language_id.fit_language_filters(docs)
-    found = language_id.identify_language(docs, model).filter(
+    # The documents travel as one value, so that their columns can have any names.
+    found = language_id.identify_language(docs.select(F.struct("*").alias("row"), "text", "lang"), model).filter(
         (F.col("lang_pred") != "und") & (F.col("fit") >= LEAST_LANGUAGE_FIT))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    lang = F.coalesce("lang", "lang_pred").alias("lang")
+    return found.select(*[lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of every group of similar ones.
 
-    Rows without a doc_id can't be compared and stay.
+    Rows without a doc_id can't be compared and stay. Of rows that share a doc_id, one stays: that
+    whose values have the smallest hash.
     """
     groups = ngram_join.ngram_jaccard_join(docs, n=5, percent=80)
     first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = docs.select("doc_id", F.struct("*").alias("row"), F.xxhash64("*").alias("hash")).join(first, "doc_id", "left_semi")
+    kept = rows.groupBy("doc_id").agg(F.min_by("row", "hash").alias("row")).select("row.*")
     return kept.unionByName(docs.filter("doc_id is null"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask passwords, keys and other secrets in the texts."""
+    """Mask passwords, keys and other secrets in the texts. Every row stays, and a null text stays null."""
     return secrets.mask_secrets(docs)
 
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in an order in which the sources keep their weights throughout.
 
-    The order is that of the saved files, by number, and of the rows in them.
+    The order is that of the saved files, by number, and of the rows in them. Every row stays; of
+    equal ones, either may come first. Documents without a source are a source of their own.
     """
     return mixing.mix_sources(docs).drop("mix_slot")
 
@@ -54,12 +62,13 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Replace each text by its token ids, in the order in which ``docs`` was saved.
 
     Spark reads files by size and not by name, so the saved order is restored here. ``slot`` rises
-    with it, with gaps, and the rows are sorted by it.
+    with it, with gaps, and the rows are sorted by it. A null text has no ids. Columns ``slot``,
+    ``n_tokens`` and ``ids`` are replaced.
     """
     # One task can write several files: part-<task>-<id>-c<file>.
     task, file = (F.regexp_extract("_metadata.file_name", p, 1).cast("bigint") for p in (r"^part-(\d+)", r"-c(\d+)\."))
     slot = task * F.lit(1 << 41) + file * F.lit(1 << 30) + F.col("_metadata.row_index")
-    placed = docs.select(*docs.columns, slot.alias("slot")).repartitionByRange("slot").sortWithinPartitions("slot")
+    placed = docs.select(*[c for c in docs.columns if c != "slot"], slot.alias("slot")).repartitionByRange("slot").sortWithinPartitions("slot")
     return byte_bpe.encode_documents(placed).drop("text")
 
 
