@@ -204,7 +204,7 @@ def encode_documents(docs: DataFrame, rank_path: str | None = None) -> DataFrame
     ``text`` is encoded whole, without special tokens; a null text counts as empty. Columns of these
     two names are replaced. ``rank_path`` is a .tiktoken file on the driver's machine.
     """
-    rest = docs.drop("n_tokens", "ids")
+    rest = ta.in_small_batches(docs).drop("n_tokens", "ids")
     encode = _encoded(_read_ranks(docs, rank_path), "n_tokens bigint, ids binary", _as_ids)
     return rest.withColumn("__encoded", encode("text")).select(*rest.columns, "__encoded.*")
 
@@ -212,7 +212,7 @@ def encode_documents(docs: DataFrame, rank_path: str | None = None) -> DataFrame
 def encode_round_trip(docs: DataFrame, rank_path: str | None = None) -> DataFrame:
     """doc_id, n_tokens, and the SHA-256 of each document's ids and of the bytes decoded from them."""
     encode = _encoded(_read_ranks(docs, rank_path), "n_tokens bigint, ids_sha256 string, decoded_sha256 string", _as_digests)
-    return docs.select("doc_id", encode("text").alias("encoded")).select("doc_id", "encoded.*")
+    return ta.in_small_batches(docs).select("doc_id", encode("text").alias("encoded")).select("doc_id", "encoded.*")
 
 
 def decode_documents(encoded: DataFrame, rank_path: str | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ FIT_DOCUMENTS = 20_000
 GRAMS_PER_LANGUAGE = 50_000
 HASHES = 1 << 40
 #: Text looked at in one go; the arrays made from it take some fifty times as much memory.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 
 @dataclass
@@ -82,7 +82,7 @@ def fit_language_filters(labelled: DataFrame, max_documents: int = FIT_DOCUMENTS
     language don't count. An n-gram is typical of a language if its share among the
     language's n-grams is at least half of that in any other.
     """
-    known = labelled.select("text", "lang").filter("text is not null and lang is not null")
+    known = ta.in_small_batches(labelled).select("text", "lang").filter("text is not null and lang is not null")
     large = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > max_documents).collect()
     below = F.lit(HASHES)
     for r in large:
@@ -152,6 +152,6 @@ def identify_language(docs: DataFrame, model: LanguageFilters) -> DataFrame:
     if a text is null or has no letter. Among equals, the language first in the alphabet wins.
     Columns of these three names are replaced.
     """
-    rest = docs.drop("lang_pred", "score", "fit")
+    rest = ta.in_small_batches(docs).drop("lang_pred", "score", "fit")
     found = _predict(model)("text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     return rest.withColumn("__language", found).select(*rest.columns, "__language.*")

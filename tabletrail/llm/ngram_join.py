@@ -163,7 +163,7 @@ def ngram_jaccard_join(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
     nothing, as do rows without a doc_id, whose component_id is null. Repeated rows are linked
     like any two equal documents.
     """
-    rows = docs.select("doc_id", "text")
+    rows = ta.in_small_batches(docs).select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = save_and_reload(rows.select("doc_id", "text").mapInArrow(
         _signatures(n), f"doc_id {kind}, n_shingles bigint, class bigint, keys array<bigint>"), "ngram-keys")

@@ -12,9 +12,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Text looked at in one go. The arrays made from it take many times as much memory.
 BLOCK_BYTES = 1 << 20
+#: Text that Spark hands to Python at once.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -26,6 +30,17 @@ _BYTE_VALUES = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=n
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, whose session now hands texts to Python in batches of bounded size unless it has a setting.
+
+    Texts vary in length so much that a number of rows bounds no memory.
+    """
+    conf = docs.sparkSession.conf
+    if _BATCH_SETTING not in conf.getAll:
+        conf.set(_BATCH_SETTING, BATCH_BYTES)
+    return docs
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str,
                 max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """(rows, their texts' bytes, n + 1 offsets) for runs of rows; a null text counts as empty.
@@ -130,7 +145,7 @@ class RecentlyUsed(dict):
     is forgotten with the next change.
     """
 
-    def __init__(self, make: Callable, size: int = 250_000) -> None:
+    def __init__(self, make: Callable, size: int = 50_000) -> None:
         super().__init__()
         self.make, self.size, self.older = make, size, {}
 
