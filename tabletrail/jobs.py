@@ -21,6 +21,7 @@ from tabletrail.operators.ordered import global_position, position_within
 from tabletrail.plans import build, prepare, staged
 from tabletrail.sources import catalog, column_json, csv_files
 from tabletrail.session import new_run_dir, save_and_reload, shared_dir
+from tabletrail.streaming.keyed import KeyedTable
 from tabletrail.sources.tables import (input_fingerprint, read_click_rules, read_dining_sessions,
                                        read_order_records, read_table, read_web_events)
 
@@ -192,6 +193,11 @@ def funnel_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.funnel_attrition(funnel.funnel_report(prepared_facts(spark, data_dir)))
 
 
+def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors who go from scan to payment in order within two hours, overall and per store."""
+    return funnel.ordered_funnel(prepared_facts(spark, data_dir))
+
+
 def last_step_per_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's final fact: its step and outcome."""
     return funnel.last_fact_per_visitor(prepared_facts(spark, data_dir))
@@ -332,22 +338,40 @@ def order_journey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_duration_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time from first QR scan to last event of the dining sessions, per outcome and store."""
-    return visits.session_durations(build_stage(spark, data_dir, "enriched"), upsert_order_status(spark, data_dir))
+    return visits.session_durations(build_stage(spark, data_dir, "enriched"), current_orders(spark, data_dir))
 
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in five segments of similar ordering behaviour."""
-    measures = segments.customer_measures(upsert_order_status(spark, data_dir), order_journey(spark, data_dir))
+    measures = segments.customer_measures(current_orders(spark, data_dir), order_journey(spark, data_dir))
     return segments.segment_customers(save_and_reload(measures, "customers"))
 
 
 # --- orders ----------------------------------------------------------------------------
 
-def upsert_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per order from the order and session dumps."""
+def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per order, worked out from all dumps."""
     return orders.upsert_order_status(read_order_records(spark, data_dir), read_dining_sessions(spark, data_dir))
 
 
+def upsert_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per order, in a table into which the dumps are merged one after the other.
+
+    The table belongs to these input files. Dumps that it has are passed over when the job runs again.
+    """
+    rows = orders.order_state_rows(read_order_records(spark, data_dir), read_dining_sessions(spark, data_dir))
+    dump = F.coalesce("order_snapshot", "session_snapshot")
+    table = KeyedTable(spark, f"{build_dir(spark, data_dir)}-orders", ["order_id"])
+    for (day,) in rows.select(dump).distinct().orderBy(dump).collect():
+        table.merge(rows.filter(dump.eqNullSafe(F.lit(day))), f"dump {day}", orders.latest_order_state)
+    return orders.current_order_state(table.read(orders.ORDER_STATE_SCHEMA))
+
+
+def order_status_at_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event of a known order with the status that the order had then."""
+    return orders.order_status_at_event(build_stage(spark, data_dir, "enriched"), order_status_history(spark, data_dir))
+
+
 def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """All order and session dump rows stacked by column name."""
     return orders.union_snapshots(read_order_records(spark, data_dir), read_dining_sessions(spark, data_dir))
@@ -355,12 +379,12 @@ def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store: orders, outcomes, success rate and mean party size."""
-    return orders.store_outcome_summary(upsert_order_status(spark, data_dir))
+    return orders.store_outcome_summary(current_orders(spark, data_dir))
 
 
 def login_method_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session success rate by sign-in method and member type."""
-    return orders.login_method_conversion(upsert_order_status(spark, data_dir))
+    return orders.login_method_conversion(current_orders(spark, data_dir))
 
 
 def weekly_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:

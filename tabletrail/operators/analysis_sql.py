@@ -17,7 +17,7 @@ stepped AS (SELECT *, {_STEP} AS step FROM prepared),
 last_facts AS (
   SELECT user_pseudo_id, event_time, step, session_status,
          coalesce(starts_with(step, 'payment'), false) AS ends_at_payment
-  FROM (SELECT *, row_number() OVER (PARTITION BY user_pseudo_id ORDER BY event_time DESC, event_seq DESC,
+  FROM (SELECT *, row_number() OVER (PARTITION BY user_pseudo_id ORDER BY event_time DESC,
                                      step DESC NULLS LAST, session_status DESC NULLS LAST) AS rn
         FROM stepped WHERE user_pseudo_id IS NOT NULL)
   WHERE rn = 1
@@ -151,7 +151,7 @@ starts AS (SELECT user_pseudo_id, min(event_time) AS first_start FROM prepared
            WHERE event_name = 'session_start' AND user_pseudo_id IS NOT NULL GROUP BY user_pseudo_id),
 pays AS (
   SELECT s.user_pseudo_id, p.event_time, p.session_status,
-         row_number() OVER (PARTITION BY s.user_pseudo_id ORDER BY p.event_time, p.event_seq, p.session_status NULLS FIRST) AS rn
+         row_number() OVER (PARTITION BY s.user_pseudo_id ORDER BY p.event_time, p.session_status NULLS FIRST) AS rn
   FROM starts s JOIN prepared p
     ON p.user_pseudo_id = s.user_pseudo_id AND p.event_time >= s.first_start AND starts_with(p.uri, 'payment')
 )
@@ -206,3 +206,21 @@ def _profile_query() -> str:
 
 # Minimum and maximum are taken on the typed column, then written as text.
 PROFILE_FACT_COLUMNS_SQL = _profile_query()
+
+
+ORDERED_FUNNEL_SQL = "WITH" + PREPARED_FACTS_CTES + f""",
+places AS (SELECT * FROM (VALUES (1, 'session_start'), (2, 'menus'), (3, 'tab'), (4, 'payment/approval')) AS t(position, step)),
+scoped AS (SELECT *, {_STEP} AS step FROM prepared UNION ALL SELECT * REPLACE (NULL AS store_id), {_STEP} FROM prepared WHERE store_id IS NOT NULL),
+hits AS (SELECT DISTINCT store_id, user_pseudo_id AS v, position, epoch_us(event_time) AS t
+         FROM scoped JOIN places USING (step) WHERE user_pseudo_id IS NOT NULL),
+from_2 AS (SELECT *, max(CASE WHEN position = 1 THEN t END) OVER w AS s2 FROM hits WINDOW w AS (PARTITION BY store_id, v ORDER BY t)),
+from_3 AS (SELECT *, max(CASE WHEN position = 2 THEN s2 END) OVER w AS s3 FROM from_2 WINDOW w AS (PARTITION BY store_id, v ORDER BY t)),
+from_4 AS (SELECT *, max(CASE WHEN position = 3 THEN s3 END) OVER w AS s4 FROM from_3 WINDOW w AS (PARTITION BY store_id, v ORDER BY t)),
+took AS (SELECT store_id, v, position, min(t - CASE position WHEN 1 THEN t WHEN 2 THEN s2 WHEN 3 THEN s3 ELSE s4 END) AS us
+         FROM from_4 GROUP BY ALL),
+done AS (SELECT store_id, position, count(*) AS visitors, median(us / 1e6) AS median_seconds FROM took WHERE us <= 7200000000 GROUP BY ALL),
+stores AS (SELECT store_id FROM prepared UNION SELECT NULL),
+counted AS (SELECT s.store_id, p.position, p.step, coalesce(d.visitors, 0)::BIGINT AS visitors, d.median_seconds
+            FROM stores s CROSS JOIN places p LEFT JOIN done d ON d.position = p.position AND d.store_id IS NOT DISTINCT FROM s.store_id)
+SELECT store_id, position, step, visitors, visitors / nullif(lag(visitors) OVER (PARTITION BY store_id ORDER BY position), 0) AS conversion, median_seconds
+FROM counted"""

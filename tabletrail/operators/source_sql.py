@@ -312,15 +312,40 @@ FROM ranked r JOIN own ON r.item_id = own.item_id WHERE r.rank <= 5"""
 
 # --- histories, durations and audits ---------------------------------------------------
 
-ORDER_STATUS_HISTORY_SQL = """
-WITH dumps AS (SELECT DISTINCT order_id, snapshot_date, upper(trim(order_status)) AS order_status FROM order_records),
+_STATUS_PERIODS_CTES = """
+dumps AS (SELECT DISTINCT order_id, snapshot_date, upper(trim(order_status)) AS order_status FROM order_records),
 marked AS (SELECT *, CASE WHEN order_status IS DISTINCT FROM lag(order_status) OVER w THEN 1 ELSE 0 END AS changed
            FROM dumps WINDOW w AS (PARTITION BY order_id ORDER BY snapshot_date)),
 numbered AS (SELECT *, sum(changed) OVER (PARTITION BY order_id ORDER BY snapshot_date) AS period FROM marked),
 periods AS (SELECT order_id, period, any_value(order_status) AS order_status, min(snapshot_date) AS valid_from, count(*) AS dumps
-            FROM numbered GROUP BY order_id, period)
-SELECT order_id, order_status, valid_from, lead(valid_from) OVER (PARTITION BY order_id ORDER BY period) AS valid_to, dumps
-FROM periods"""
+            FROM numbered GROUP BY order_id, period),
+history AS (
+  SELECT order_id, order_status, valid_from, lead(valid_from) OVER (PARTITION BY order_id ORDER BY period) AS valid_to, dumps
+  FROM periods
+)"""
+
+ORDER_STATUS_HISTORY_SQL = "WITH" + _STATUS_PERIODS_CTES + "\nSELECT * FROM history"
+
+ORDER_STATUS_AT_EVENT_SQL = "WITH" + EVENT_FACTS_CTES + "," + _STATUS_PERIODS_CTES + """
+SELECT e.export_id, e.event_time, e.event_name, e.user_pseudo_id, e.filled_order_id AS order_id, h.order_status AS status_at_event,
+       h.valid_from AS status_since, l.order_status AS latest_status
+FROM enriched e
+LEFT JOIN history h ON h.order_id = e.filled_order_id AND h.valid_from <= e.event_time::DATE
+                    AND (h.valid_to IS NULL OR e.event_time::DATE < h.valid_to)
+LEFT JOIN history l ON l.order_id = e.filled_order_id AND l.valid_to IS NULL
+WHERE e.filled_order_id IS NOT NULL"""
+
+CURRENT_ORDERS_OF_VISITS_SQL = "WITH" + EVENT_FACTS_CTES + """,
+visits AS (
+  SELECT user_pseudo_id, ga_session_id, max(event_time) AS last_event_at, count(DISTINCT "myCurrentOrderId") AS orders,
+         max(CASE WHEN "myCurrentOrderId" IS NOT NULL THEN event_time END) AS order_seen_at
+  FROM enriched WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL GROUP BY ALL
+)
+SELECT v.user_pseudo_id, v.ga_session_id,
+       (SELECT max(e."myCurrentOrderId") FROM enriched e WHERE e.user_pseudo_id = v.user_pseudo_id AND e.ga_session_id = v.ga_session_id
+          AND e.event_time = v.order_seen_at) AS order_id,
+       v.order_seen_at, v.last_event_at, v.orders, v.last_event_at < (SELECT max(last_event_at) FROM visits) - INTERVAL 30 MINUTE AS ended
+FROM visits v"""
 
 SESSION_DURATION_BY_OUTCOME_SQL = "WITH" + EVENT_FACTS_CTES + "," + _CURRENT_ORDERS_CTES + """,
 spans AS (SELECT filled_order_id, epoch_us(max(event_time)) - epoch_us(min(event_time) FILTER (WHERE event_name = 'session_start')) AS us

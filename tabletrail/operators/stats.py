@@ -44,10 +44,12 @@ def sample_cohorts(prepared: DataFrame, n: int = SAMPLE_SIZE, seed: int = 0,
                    cohorts: tuple[str, ...] = COHORTS) -> DataFrame:
     """A seeded uniform sample without replacement of up to n transition clicks per outcome.
 
-    A click that became several facts, one for each session of its order, counts once in a cohort.
+    The facts are sampled: a click that became several of them, one for each order or session row that it
+    matched, counts as often and can be drawn as often.
     """
-    clicks = _transition_facts(prepared, cohorts).dropDuplicates(["cohort", "event_seq"])
-    return _draw(clicks, ["event_seq"], n, seed, cohorts)
+    copies = Window.partitionBy("cohort", "event_seq").orderBy("engagement_time_msec")
+    clicks = _transition_facts(prepared, cohorts).withColumn("copy", F.row_number().over(copies))
+    return _draw(clicks, ["event_seq", "copy"], n, seed, cohorts).drop("copy")
 
 
 def _cohort_aggs(value, status, first: str, second: str):
@@ -147,12 +149,12 @@ def exact_quantiles(long: DataFrame, probs=QUARTILES, partitions: int | None = N
            .select("column", "value", (F.col("__off") + F.col("__cum")).alias("__end"),
                    (F.col("__off") + F.col("__cum") - F.col("n")).alias("__start"), "__total"))
     sizes = offsets.select("column", "__total").distinct()
-    # Wanted ranks: a handful per column, so the table is tiny and safe to broadcast.
+    # Wanted ranks: a handful per column.
     wanted = sizes.select("column", "__total", F.explode(F.array(*[
         F.struct(F.lit(i).alias("q"), F.lit(p).alias("p")) for i, p in enumerate(probs)])).alias("w"))
     wanted = wanted.select("column", "w.q", ((F.col("__total") - 1) * F.col("w.p")).alias("pos"))
     ranks = wanted.select("column", "q", "pos", F.explode(F.array(F.floor("pos"), F.ceil("pos"))).alias("rank"))
-    hits = cum.join(F.broadcast(ranks), "column").filter(
+    hits = cum.join(ranks, "column").filter(
         (F.col("__start") <= F.col("rank")) & (F.col("rank") < F.col("__end")))
     per_q = hits.groupBy("column", "q", "pos").agg(F.min(F.struct("rank", "value")).alias("lo"),
                                                    F.max(F.struct("rank", "value")).alias("hi"))

@@ -8,6 +8,7 @@ Paths may be local (plain or ``file:``) or any file system pyarrow can open (``h
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -56,29 +57,41 @@ def list_files(root: str, recursive: bool = True) -> list[tuple[str, int, float]
     return sorted(out)
 
 
-def _write_exclusive(root: str, rel: str, body: bytes, mtime: float | None) -> bool:
-    """Write a file unless one already exists; True when written."""
+def write_if_absent(root: str, rel: str, body: bytes, mtime: float | None = None) -> bool:
+    """Write a file unless one already exists; True when written.
+
+    The body goes to a name of its own first. A writer that dies leaves no file under the real name,
+    and of two writers one succeeds.
+    """
     fs, base = filesystem(root)
     target = join_path(base, rel)
-    parent = target.rsplit("/", 1)[0]
-    fs.create_dir(parent, recursive=True)
-    if isinstance(fs, pafs.LocalFileSystem):
-        try:
-            fd = os.open(target, os.O_WRONLY | os.O_CREAT | os.O_EXCL, 0o644)
-        except FileExistsError:
-            return False
-        with os.fdopen(fd, "wb") as fh:
-            fh.write(body)
-        if mtime is not None:
-            os.utime(target, (mtime, mtime))
-        return True
     if fs.get_file_info(target).type != pafs.FileType.NotFound:
         return False
-    with fs.open_output_stream(target) as out:
+    parent, name = target.rsplit("/", 1)
+    fs.create_dir(parent, recursive=True)
+    partial = f"{parent}/.{name}.{uuid.uuid4().hex}"
+    with fs.open_output_stream(partial) as out:
         out.write(body)
+    if not isinstance(fs, pafs.LocalFileSystem):
+        fs.move(partial, target)
+        return True
+    if mtime is not None:
+        os.utime(partial, (mtime, mtime))
+    try:
+        os.link(partial, target)  # unlike a rename, fails if the target exists
+    except FileExistsError:
+        return False
+    finally:
+        os.unlink(partial)
     return True
 
 
+def read_small_file(uri: str) -> bytes:
+    fs, path = filesystem(uri)
+    with fs.open_input_stream(path) as file:
+        return file.read()
+
+
 def land_files_if_absent(files: DataFrame, target_root: str, path: str = "path", body: str = "body",
                          landed_at: str | None = "landed_at") -> DataFrame:
     """Write each row's body to ``target_root/<path>`` unless a file is already there.
@@ -97,7 +110,7 @@ def land_files_if_absent(files: DataFrame, target_root: str, path: str = "path",
             for rel, text, us in zip(batch["path"], batch["body"], batch["landed_us"]):
                 data = (text or "").encode("utf-8")
                 mtime = None if us is None or pd.isna(us) else float(us) / 1e6
-                written.append(_write_exclusive(target_root, rel, data, mtime))
+                written.append(write_if_absent(target_root, rel, data, mtime))
             yield pd.DataFrame({"path": batch["path"], "written": written})
 
     return files.select(*cols).mapInPandas(write, "path string, written boolean")
@@ -144,4 +157,5 @@ def child_names(uri: str) -> list[str]:
     """Names directly inside a folder (empty if it does not exist)."""
     fs, base = filesystem(uri)
     info = fs.get_file_info(pafs.FileSelector(base, recursive=False, allow_not_found=True))
-    return sorted(i.path.rstrip("/").rsplit("/", 1)[-1] for i in info)
+    names = (i.path.rstrip("/").rsplit("/", 1)[-1] for i in info)
+    return sorted(n for n in names if not n.startswith("."))

@@ -21,6 +21,8 @@ CASES = {
     "order_engagement_totals": A.ORDER_ENGAGEMENT_TOTALS_SQL,
     "funnel_report": A.FUNNEL_REPORT_SQL,
     "funnel_attrition": A.FUNNEL_ATTRITION_SQL,
+    "ordered_funnel": A.ORDERED_FUNNEL_SQL,
+    "order_status_at_event": S.ORDER_STATUS_AT_EVENT_SQL,
     "last_step_per_visitor": A.LAST_STEP_PER_VISITOR_SQL,
     "engagement_by_label": A.ENGAGEMENT_BY_LABEL_SQL,
     "top_engagement_labels": A.TOP_ENGAGEMENT_LABELS_SQL,
