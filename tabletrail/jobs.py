@@ -38,7 +38,7 @@ def build_dir(spark: SparkSession, data_dir: str) -> str:
     the library source, so jobs over unchanged inputs resume from the completed stages,
     as the analyses of a materialised fact table do, while any change starts a new build.
     """
-    return f"{shared_dir(spark)}/facts-build-{input_fingerprint(data_dir, BUILD_TABLES)}"
+    return f"{shared_dir(spark)}/facts-build-{input_fingerprint(spark, data_dir, BUILD_TABLES)}"
 
 
 def event_facts(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
@@ -400,8 +400,9 @@ def orphan_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- raw events ------------------------------------------------------------------------
 
 def dedup_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct events with their first export and copy count."""
-    return event_ops.dedup_events(read_web_events(spark, data_dir)).select(
+    """The table of distinct events, each in its first export, told by some columns and its copy count."""
+    distinct = save_and_reload(event_ops.dedup_events(read_web_events(spark, data_dir)), "distinct-events")
+    return distinct.select(
         "event_timestamp", "event_name", "user_pseudo_id", "event_bundle_sequence_id", "export_id", "copies")
 
 
@@ -432,9 +433,17 @@ def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw events tagged with the first schema rule they break (null when loadable)."""
-    return event_ops.tag_bad_events(read_web_events(spark, data_dir)).select(
-        "export_id", "event_timestamp", "user_pseudo_id", "reason")
+    """Write loadable events to one table and the others, with the first rule that each breaks, to a second.
+
+    Running the job again replaces what it wrote for the same exports. Returns the rows of both tables.
+    """
+    tagged = event_ops.tag_bad_events(read_table(spark, data_dir, "web_events"))
+    exports = tagged.select("export_id").distinct()
+    tables = {CLEAN_EVENTS_TABLE: tagged.filter("reason is null").drop("reason"), BAD_EVENTS_TABLE: tagged.filter("reason is not null")}
+    for name, rows in tables.items():
+        catalog.replace_partitions(rows, FACTS_NAMESPACE, name, loaded=exports)
+    clean, bad = (catalog.read_partitions(spark, FACTS_NAMESPACE, name, "export_id", exports) for name in tables)
+    return clean.withColumn("reason", F.lit(None).cast("string")).unionByName(bad).select("export_id", "event_timestamp", "user_pseudo_id", "reason")
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -504,6 +513,7 @@ FACTS_NAMESPACE = "tabletrail"
 FACTS_TABLE = "event_facts"
 DASHBOARD_TABLE = "store_days"
 HISTORY_TABLE = "order_dumps"
+CLEAN_EVENTS_TABLE, BAD_EVENTS_TABLE = "clean_events", "bad_events"
 
 
 def load_facts_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -552,9 +562,9 @@ def export_prepared_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared facts written as a CSV folder and read back, numbered by visitor and time."""
     prepared = prepared_facts(spark, data_dir)
     out = new_run_dir(spark, "prepared-csv")
-    csv_files.write_csv(prepared, out)
-    back = csv_files.read_csv(spark, out, prepared.schema)
     order = [F.col("user_pseudo_id").asc_nulls_last(), F.col("event_time").asc(), F.col("event_seq").asc()]
+    csv_files.write_csv(prepared, out, order)
+    back = csv_files.read_csv(spark, out, prepared.schema)
     return global_position(back, order, "position")
 
 

@@ -37,7 +37,7 @@ def backfill_landed_exports(spark: SparkSession, landing_root: str, rules: DataF
     """Facts of all landed exports, loaded per export and read back from the table."""
     events, orders, sessions, files = landed_inputs(spark, landing_root)
     facts = staged.staged_facts(events, orders, sessions, rules, stage_dir, carry=("export_id",))
-    catalog.replace_partitions(facts, namespace, table)
+    catalog.replace_partitions(facts, namespace, table, loaded=events.select("export_id"))
     exports = facts.select("export_id").distinct()
     loaded = spark.table(f"`{namespace}`.`{table}`").join(exports, "export_id", "left_semi")
     files.write.mode("errorifexists").parquet(join_path(stage_dir, "consumed"))

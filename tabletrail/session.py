@@ -38,6 +38,15 @@ def build_session(master: str | None = None, app_name: str = "tabletrail",
     return spark
 
 
+def qualified(path: str) -> str:
+    """``path`` on Spark's default file system if it names none. To be called where the session is."""
+    spark = SparkSession.getActiveSession()
+    if spark is None or "://" in path or path.startswith("file:"):
+        return path
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
+    return path if default.startswith("file:") else default.rstrip("/") + os.path.abspath(path)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -51,7 +60,7 @@ def shared_dir(spark: SparkSession) -> str:
         raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-    return base.rstrip("/")
+    return qualified(base).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

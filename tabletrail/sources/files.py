@@ -16,11 +16,12 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletrail.session import local_path
+from tabletrail.session import local_path, qualified
 
 
 def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
     """The pyarrow file system and the path within it."""
+    uri = qualified(uri)
     local = local_path(uri)
     if local is not None:
         return pafs.LocalFileSystem(), local
@@ -100,6 +101,7 @@ def land_files_if_absent(files: DataFrame, target_root: str, path: str = "path",
     existing file is never overwritten, so a second run writes nothing. Local files get
     their landing time as modification time.
     """
+    target_root = qualified(target_root)
     cols = [F.col(path).alias("path"), F.col(body).alias("body")]
     landed = F.unix_micros(F.col(landed_at).cast("timestamp")) if landed_at else F.lit(None).cast("bigint")
     cols.append(landed.alias("landed_us"))
@@ -120,6 +122,7 @@ def move_files(paths: DataFrame, source_root: str, archive_root: str, path: str
     """Move (rename) each listed file from ``source_root`` to ``archive_root`` under the same
     relative name; returns (path, archived). Runs in the tasks holding the paths. Both roots
     must be on one file system, so a move never copies and deletes."""
+    source_root, archive_root = qualified(source_root), qualified(archive_root)
     src_kind = type(filesystem(source_root)[0])
     if src_kind is not type(filesystem(archive_root)[0]):
         raise ValueError("the archive must be on the same file system as the landing folder")

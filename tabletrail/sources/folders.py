@@ -7,7 +7,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletrail.schemas import SNAPSHOT_HEADER_NAMES
 from tabletrail.sources.dumps import align_by_header, read_csv_lines
 from tabletrail.sources.exports import parse_documents, read_documents, relative_path
 from tabletrail.sources.files import join_path, list_files
@@ -16,7 +15,7 @@ from tabletrail.sources.files import join_path, list_files
 def read_folder(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Every ``.csv`` and ``.json`` file directly in ``root/folder`` (not its subfolders),
     stacked by column name: one map of name -> text per data row, with path and format."""
-    csv_rows = align_by_header(read_csv_lines(spark, root, folder, recursive=False), list(SNAPSHOT_HEADER_NAMES))
+    csv_rows = align_by_header(read_csv_lines(spark, root, folder, recursive=False))
     csv = csv_rows.select("path", F.lit("csv").alias("format"), "row")
     docs = read_documents(spark, root, folder, recursive=False)
     json_rows = parse_documents(docs).select("path", F.lit("json").alias("format"), F.col("cells").alias("row"))

@@ -15,8 +15,6 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabletrail.sources.files import exists, filesystem, list_files
-
 # Row positions take the low 40 bits; the file's number within the table the bits above.
 ROW_BITS = 40
 # Up to this many files, the file numbering is broadcast to the scan instead of shuffled.
@@ -33,22 +31,14 @@ def _code_digest() -> str:
     return h.hexdigest()
 
 
-def input_fingerprint(data_dir: str, names: Sequence[str]) -> str:
-    """A short digest of the tables' files (relative path, size, modification time) and the
-    library code. Only file metadata is read."""
-    h = hashlib.sha1(_code_digest().encode())
-    for name in names:
-        path = table_path(data_dir, name)
-        h.update(path.encode())
-        if exists(path):
-            fs, local = filesystem(path)
-            info = fs.get_file_info(local)
-            if info.type.name == "File":
-                h.update(f"{info.size}:{info.mtime_ns}".encode())
-            else:
-                for rel, size, mtime in list_files(path):
-                    h.update(f"{rel}:{size}:{mtime}".encode())
-    return h.hexdigest()[:16]
+def input_fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A short digest of the tables' files (path, size, modification time) and the library code.
+
+    Spark lists the files, so they can be wherever it reads; their content isn't read.
+    """
+    files = spark.read.format("binaryFile").load([table_path(data_dir, name) for name in names])
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha1(f"{_code_digest()}:{state[0]}:{state[1]}".encode()).hexdigest()[:16]
 
 
 def table_path(data_dir: str, name: str) -> str:

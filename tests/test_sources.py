@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tables import sf_dir
 from tabletrail import jobs
 from tabletrail.functions.params import param_int
-from tabletrail.sources import column_json, csv_files, dumps, exports, folders
+from tabletrail.sources import column_json, csv_files, dumps, exports, files, folders
 from tabletrail.sources.files import land_files_report, list_files
 from tabletrail.streaming import ingest, live
 
@@ -213,3 +213,41 @@ def test_dumps_with_new_columns_lose_nothing(spark, tmp_path):
     assert {len(r.cells) for r in wide.collect()} == {12}
     rows = dumps.read_typed_snapshots(spark, str(tmp_path), sources=(("order", "landing/query_order"),))
     assert sorted(r.order_id for r in rows.collect()) == [5, 6, 7]
+
+
+def test_the_first_line_is_the_header_whatever_it_names(spark, tmp_path):
+    folder = tmp_path / "landing" / "query_order"
+    folder.mkdir(parents=True)
+    (folder / "new.csv").write_text("a,b,c,orderId\n1,2,3,4\na,b,c,orderId\n")
+    rows = dumps.read_typed_snapshots(spark, str(tmp_path), sources=(("order", "landing/query_order"),)).collect()
+    assert sorted((r.order_id is None, r.order_id) for r in rows) == [(False, 4), (True, None)]
+    counted, = folders.read_folder_files(spark, str(tmp_path), "landing/query_order").collect()
+    assert counted["data_rows"] == 2
+
+
+def test_bad_exports_are_set_aside(spark, tmp_path):
+    folder = tmp_path / "in" / "landing" / "ga"
+    folder.mkdir(parents=True)
+    # Deliberately broken and empty exports, made up for the test.
+    bodies = {"list.json": "[]", "none.json": "{}", "cut.json": '{"columns": ["a"', "blank.json": "", "short.json": '{"columns": ["a"], "data": [[1]]}', "note.txt": "x"}
+    for name, body in bodies.items():
+        (folder / name).write_text(body)
+    root = str(tmp_path / "in")
+    report = exports.quarantine_bad_exports(spark, root, str(tmp_path / "aside"), str(tmp_path / "report"))
+    found = {r["path"].rsplit("/", 1)[1]: r["status"] for r in report.collect()}
+    assert found == {"list.json": "empty", "none.json": "empty", "cut.json": "bad", "blank.json": "bad", "short.json": "bad", "note.txt": "not_data"}
+    assert {p.name for p in folder.iterdir() if p.suffix != ".crc"} == {"list.json", "none.json", "note.txt"}
+    assert len(list((tmp_path / "aside" / "landing" / "ga").iterdir())) == 3
+
+
+def test_exported_csv_is_in_order(spark, tmp_path):
+    df = spark.range(2000).selectExpr("string(id * 7919 % 100) as v", "id * 31 % 2000 as n").repartition(5)
+    csv_files.write_csv(df, str(tmp_path / "out"), [F.col("v"), F.col("n")])
+    lines = [line for part in sorted((tmp_path / "out").glob("part-*.csv")) for line in part.read_text().splitlines()[1:]]
+    rows = [(v, int(n)) for v, n in (line.split(",") for line in lines)]
+    assert len(rows) == 2000 and rows == sorted(rows)
+
+
+def test_a_file_appears_whole_or_not_at_all(tmp_path):
+    assert files.write_if_absent(str(tmp_path), "a/b.json", b"one") and not files.write_if_absent(str(tmp_path), "a/b.json", b"two")
+    assert (tmp_path / "a" / "b.json").read_bytes() == b"one" and len(list((tmp_path / "a").iterdir())) == 1
