@@ -16,7 +16,7 @@ from tabletrail.functions.pages import page_uri
 from tabletrail.functions.params import param_int, param_text
 from tabletrail.operators import audience, clicks, engagement, events as event_ops, funnel, identity, orders
 from tabletrail.operators import facts as facts_ops
-from tabletrail.operators import associations, identities, menus, model, segments, stats, visits
+from tabletrail.operators import active_visitors, associations, export_changes, gap_intervals, identities, menus, model, segments, stats, visits
 from tabletrail.operators.ordered import global_position, position_within
 from tabletrail.plans import build, prepare, staged
 from tabletrail.sources import catalog, column_json, csv_files
@@ -198,6 +198,21 @@ def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.ordered_funnel(prepared_facts(spark, data_dir))
 
 
+def store_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors per store over the last day, week and 28 days, from a table of daily summaries.
+
+    The summaries of the days on the facts are replaced; all others, and all older facts, stay as they are.
+    """
+    summaries = active_visitors.visitor_summaries(prepared_facts(spark, data_dir))
+    catalog.replace_partitions(summaries, FACTS_NAMESPACE, SUMMARIES_TABLE, "day")
+    return active_visitors.store_active_visitors(catalog.read_partitions(spark, FACTS_NAMESPACE, SUMMARIES_TABLE, "day", summaries))
+
+
+def transition_gap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The engagement gap of each transition button with its 95% interval."""
+    return gap_intervals.transition_gap_intervals(prepared_facts(spark, data_dir))
+
+
 def last_step_per_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's final fact: its step and outcome."""
     return funnel.last_fact_per_visitor(prepared_facts(spark, data_dir))
@@ -367,6 +382,11 @@ def upsert_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.current_order_state(table.read(orders.ORDER_STATE_SCHEMA))
 
 
+def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that diners saw paid but the records don't, or the reverse."""
+    return orders.reconcile_payments(build_stage(spark, data_dir, "enriched"), read_order_records(spark, data_dir), current_orders(spark, data_dir))
+
+
 def order_status_at_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event of a known order with the status that the order had then."""
     return orders.order_status_at_event(build_stage(spark, data_dir, "enriched"), order_status_history(spark, data_dir))
@@ -406,6 +426,11 @@ def dedup_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_timestamp", "event_name", "user_pseudo_id", "event_bundle_sequence_id", "export_id", "copies")
 
 
+def compare_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in the events' fields and parameters from each export to the next."""
+    return export_changes.compare_exports(read_table(spark, data_dir, "web_events"))
+
+
 def discover_param_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parameter key and value slot in use, with event and entry counts."""
     return event_ops.discover_param_keys(read_web_events(spark, data_dir))
@@ -513,6 +538,7 @@ FACTS_NAMESPACE = "tabletrail"
 FACTS_TABLE = "event_facts"
 DASHBOARD_TABLE = "store_days"
 HISTORY_TABLE = "order_dumps"
+SUMMARIES_TABLE = "visitor_summaries"
 CLEAN_EVENTS_TABLE, BAD_EVENTS_TABLE = "clean_events", "bad_events"
 
 

@@ -224,3 +224,14 @@ counted AS (SELECT s.store_id, p.position, p.step, coalesce(d.visitors, 0)::BIGI
             FROM stores s CROSS JOIN places p LEFT JOIN done d ON d.position = p.position AND d.store_id IS NOT DISTINCT FROM s.store_id)
 SELECT store_id, position, step, visitors, visitors / nullif(lag(visitors) OVER (PARTITION BY store_id ORDER BY position), 0) AS conversion, median_seconds
 FROM counted"""
+
+
+STORE_ACTIVE_VISITORS_SQL = "WITH" + PREPARED_FACTS_CTES + """,
+present AS (SELECT DISTINCT (event_time + INTERVAL 8 HOUR)::DATE AS d, store_id, user_pseudo_id AS v FROM prepared),
+scopes AS (SELECT * FROM present WHERE store_id IS NOT NULL UNION ALL SELECT DISTINCT d, NULL, v FROM present),
+days AS (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS day FROM present),
+ages AS (SELECT day, store_id, v, min(day - d) AS newest, bool_or(day - d BETWEEN 7 AND 13) AS before
+         FROM days JOIN scopes ON day - d BETWEEN 0 AND 27 GROUP BY ALL)
+SELECT day, store_id, count(*) FILTER (WHERE newest = 0) AS visitors_1d, count(*) FILTER (WHERE newest < 7) AS visitors_7d,
+       count(*) AS visitors_28d, count(*) FILTER (WHERE newest < 7 AND before) AS returning_7d
+FROM ages GROUP BY day, store_id"""

@@ -377,3 +377,57 @@ SELECT export_id, count(*) FILTER (WHERE stage = 'raw') AS raw_rows, count(*) FI
        count(*) FILTER (WHERE stage = 'audience') AS audience_rows, count(*) FILTER (WHERE stage = 'matched') AS matched_rows,
        count(*) FILTER (WHERE stage = 'fact') AS fact_rows, count(*) FILTER (WHERE stage = 'prepared') AS prepared_rows
 FROM stages GROUP BY export_id"""
+
+
+RECONCILE_PAYMENTS_SQL = "WITH" + EVENT_FACTS_CTES + "," + _CURRENT_ORDERS_CTES + """,
+seen AS (SELECT filled_order_id AS order_id, min(event_time) FILTER (WHERE uri = 'customer-receipt') AS approved_at
+         FROM enriched WHERE filled_order_id IS NOT NULL GROUP BY 1),
+recorded AS (SELECT DISTINCT order_id AS id FROM order_records),
+every AS (SELECT id AS order_id FROM recorded UNION SELECT order_id FROM seen)
+SELECT e.order_id, c.store_id, c.order_status, s.approved_at,
+       CASE WHEN s.approved_at IS NOT NULL AND r.id IS NULL THEN 'unrecorded'
+            WHEN s.approved_at IS NOT NULL AND coalesce(c.order_status NOT IN ('PAID', 'REFUNDED'), true) THEN 'unpaid'
+            WHEN s.approved_at IS NULL AND c.order_status IN ('PAID', 'REFUNDED') AND r.id IS NOT NULL
+            THEN CASE WHEN s.order_id IS NULL THEN 'no_events' ELSE 'not_seen' END END AS finding
+FROM every e LEFT JOIN seen s ON s.order_id = e.order_id LEFT JOIN recorded r ON r.id = e.order_id
+LEFT JOIN current_orders c ON c.order_id = e.order_id AND r.id IS NOT NULL"""
+
+
+COMPARE_EXPORTS_SQL = "WITH" + FLAT_EVENTS_CTES + f""",
+named AS (SELECT export_id, event_name, device.category AS device_category, device.browser AS browser, geo.country AS country,
+                 {URI_SQL.format(u="page_location")} AS uri, engagement_time_msec, ga_session_number,
+                 list_distinct(list_transform(event_params, lambda x: x.key)) AS keys FROM flat),
+sizes AS (SELECT export_id, count(*) AS n, lag(export_id) OVER (ORDER BY export_id) AS previous_export FROM named GROUP BY export_id),
+pairs AS (SELECT s.export_id, s.previous_export, s.n, p.n AS previous_n FROM sizes s JOIN sizes p ON s.previous_export = p.export_id),
+texts AS (SELECT export_id, unnest(['event_name', 'device_category', 'browser', 'country', 'uri']) AS field,
+                 unnest([event_name, device_category, browser, country, uri]) AS v FROM named),
+key_names AS (SELECT DISTINCT export_id, unnest(keys) AS k FROM named),
+pair_keys AS (SELECT DISTINCT p.export_id, k FROM pairs p JOIN key_names n ON n.export_id IN (p.export_id, p.previous_export)),
+has_key AS (SELECT export_id, k, count(*) AS n FROM (SELECT export_id, unnest(keys) AS k FROM named) GROUP BY ALL),
+text_counts AS (SELECT export_id, field, v, count(*) AS n FROM texts GROUP BY ALL),
+text_values AS (SELECT p.*, f.field, f.v FROM pairs p JOIN (SELECT DISTINCT export_id AS e, field, v FROM text_counts) f ON f.e IN (p.export_id, p.previous_export)),
+text_rows AS (
+  SELECT DISTINCT t.*, coalesce(a.n, 0) / t.n AS share, coalesce(b.n, 0) / t.previous_n AS previous_share
+  FROM text_values t
+  LEFT JOIN text_counts a ON a.export_id = t.export_id AND a.field = t.field AND a.v IS NOT DISTINCT FROM t.v
+  LEFT JOIN text_counts b ON b.export_id = t.previous_export AND b.field = t.field AND b.v IS NOT DISTINCT FROM t.v),
+number_values AS (SELECT export_id, unnest(['engagement_time_msec', 'ga_session_number']) AS field,
+                         unnest([engagement_time_msec, ga_session_number]) AS v FROM named),
+number_lists AS (SELECT export_id, field, count(v) AS known, count(*) - count(v) AS missing FROM number_values GROUP BY ALL),
+number_counts AS (SELECT export_id, field, v, count(*) AS n FROM number_values WHERE v IS NOT NULL GROUP BY ALL),
+signed AS (SELECT p.export_id, c.field, c.v, c.n / l.known AS s FROM pairs p JOIN number_counts c USING (export_id) JOIN number_lists l USING (export_id, field)
+           UNION ALL SELECT p.export_id, c.field, c.v, -c.n / l.known FROM pairs p JOIN number_counts c ON c.export_id = p.previous_export
+           JOIN number_lists l ON l.export_id = c.export_id AND l.field = c.field),
+apart AS (SELECT export_id, field, max(abs(total)) AS distance FROM
+            (SELECT export_id, field, sum(sum(s)) OVER (PARTITION BY export_id, field ORDER BY v) AS total FROM signed GROUP BY export_id, field, v) GROUP BY ALL)
+SELECT export_id, previous_export, field, sum(CASE WHEN v IS NULL THEN share ELSE 0 END) AS missing,
+       sum(CASE WHEN v IS NULL THEN previous_share ELSE 0 END) AS previous_missing, round(sum(abs(share - previous_share)) / 2, 12) AS distance
+FROM text_rows GROUP BY ALL
+UNION ALL
+SELECT p.export_id, p.previous_export, 'has ' || k, 0, 0, round(abs(coalesce(a.n, 0) / p.n - coalesce(b.n, 0) / p.previous_n), 12)
+FROM pairs p JOIN pair_keys USING (export_id) LEFT JOIN has_key a USING (export_id, k) LEFT JOIN has_key b ON b.export_id = p.previous_export AND b.k = pair_keys.k
+UNION ALL
+SELECT p.export_id, p.previous_export, l.field, l.missing / p.n, b.missing / p.previous_n,
+       CASE WHEN l.known > 0 AND b.known > 0 THEN round(d.distance, 12) END
+FROM pairs p JOIN number_lists l USING (export_id) JOIN number_lists b ON b.export_id = p.previous_export AND b.field = l.field
+LEFT JOIN apart d ON d.export_id = p.export_id AND d.field = l.field"""

@@ -22,6 +22,9 @@ CASES = {
     "funnel_report": A.FUNNEL_REPORT_SQL,
     "funnel_attrition": A.FUNNEL_ATTRITION_SQL,
     "ordered_funnel": A.ORDERED_FUNNEL_SQL,
+    "store_active_visitors": A.STORE_ACTIVE_VISITORS_SQL,
+    "compare_exports": S.COMPARE_EXPORTS_SQL,
+    "reconcile_payments": S.RECONCILE_PAYMENTS_SQL,
     "order_status_at_event": S.ORDER_STATUS_AT_EVENT_SQL,
     "last_step_per_visitor": A.LAST_STEP_PER_VISITOR_SQL,
     "engagement_by_label": A.ENGAGEMENT_BY_LABEL_SQL,
