@@ -25,19 +25,41 @@ _END = np.zeros(256, bool)
 _END[list(b".!?|")] = True
 
 
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``text_arrays.words``, with every character of Chinese, Japanese, Thai and Lao as a word of its own,
+    since these are written without spaces."""
+    starts, ends, before = ta.words(data, offsets)
+    after = np.append(data[1:], 0)
+    alone = np.flatnonzero(((data >= 0xE3) & (data <= 0xE9)) | ((data == 0xE0) & (after >= 0xB8) & (after <= 0xBB)))
+    if not len(alone):
+        return starts, ends, before
+    # What follows such a character within a word starts another one.
+    following = np.setdiff1d(alone + 3, ends)
+    starts = np.union1d(starts, np.concatenate((alone, following)))
+    ends = np.minimum(np.append(starts[1:], len(data)), ends[np.searchsorted(ends, starts, "right")])
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def _ends_sentence(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each word ends with a mark that ends a sentence, ASCII or full-width."""
+    last, middle, first = (data[np.maximum(ends - i, 0)] for i in (1, 2, 3))
+    wide = ((first == 0xE3) & (middle == 0x80) & (last == 0x82)) | ((first == 0xEF) & (middle == 0xBC) & ((last == 0x81) | (last == 0x9F)))
+    return _END[last] | wide
+
+
 def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Word starts and hashes, the first word of every sentence, and how many sentences precede each
     text.
 
     A sentence ends with a word that ends in a full stop, an exclamation or question mark or a bar,
-    with its line, and with its text; long ones are cut further, see ``CUT_EVERY``.
+    with its line, and with its text (or a full-width mark); long ones are cut further, see ``CUT_EVERY``.
     """
     data = ta.LOWER[data]
-    starts, ends, before = ta.words(data, offsets)
+    starts, ends, before = _words(data, offsets)
     words = ta.slice_hashes(ta.prefix_hashes(data), starts, ends)
     lines = np.concatenate(([0], np.cumsum(data == 0x0A)))
     opens = np.ones(len(starts), bool)
-    opens[1:] = _END[data[ends[:-1] - 1]] | (lines[starts[1:]] > lines[ends[:-1]]) | (words[:-1] % np.uint64(CUT_EVERY) == 0)
+    opens[1:] = _ends_sentence(data, ends[:-1]) | (lines[starts[1:]] > lines[ends[:-1]]) | (words[:-1] % np.uint64(CUT_EVERY) == 0)
     opens[before[:-1][before[:-1] < len(starts)]] = True
     heads = np.flatnonzero(opens)
     return starts, words, heads, np.searchsorted(heads, before)

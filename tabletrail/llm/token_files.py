@@ -231,5 +231,7 @@ def read_token_ids(doc_ids: DataFrame, manifest: DataFrame) -> DataFrame:
     keys = doc_ids.select(F.col("doc_id").cast("bigint")).filter("doc_id is not null")
     places = manifest.select("path", "first_id", "last_id", F.col("start").alias("shard_start"))
     wanted = keys.join(places, F.col("doc_id").between(F.col("first_id"), F.col("last_id")))
-    return wanted.select("doc_id", "path", "shard_start").groupBy("path").applyInArrow(
+    # The keys are small, but each shard is a file to read: without a fixed number, few tasks would get them all.
+    tasks = int(doc_ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return wanted.select("doc_id", "path", "shard_start").repartition(tasks, "path").groupBy("path").applyInArrow(
         _read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
