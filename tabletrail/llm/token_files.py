@@ -127,7 +127,7 @@ class WordEncoder:
         # Byte-level models spell the bytes that can't be printed with the letters from 256 on.
         shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         self.spelling = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown)}
-        self.words, self.pieces = ta.RecentlyUsed(self._word), ta.RecentlyUsed(self._piece)
+        self.words, self.pieces = ta.RecentlyUsed(self._word, 250_000), ta.RecentlyUsed(self._piece, 250_000)
 
     def _piece(self, piece: str) -> bytes:
         spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.spelling)
