@@ -229,8 +229,15 @@ def read_token_ids(doc_ids: DataFrame, manifest: DataFrame) -> DataFrame:
     32-bit integers) for each row whose document is there. Only the shards that hold a wanted document are read, each once.
     """
     keys = doc_ids.select(F.col("doc_id").cast("bigint")).filter("doc_id is not null")
-    places = manifest.select("path", "first_id", "last_id", F.col("start").alias("shard_start"))
-    wanted = keys.join(places, F.col("doc_id").between(F.col("first_id"), F.col("last_id")))
+    # Shards are filed under the one or two stretches of ids that they touch, each a power of 16 long and no
+    # shorter than the shard: a document then meets its shard by equal keys, however many shards there are.
+    half = F.shiftright("last_id", 1) - F.shiftright("first_id", 1)
+    places = manifest.select("path", "first_id", "last_id", F.col("start").alias("shard_start"),
+                             F.least(F.ceil((F.length(F.bin(half)) + 1) / 4) * 4, F.lit(63)).cast("int").alias("bits"))
+    places = places.withColumn("stretch", F.explode(F.array_distinct(F.expr("array(shiftright(first_id, bits), shiftright(last_id, bits))"))))
+    lengths = [r["bits"] for r in places.select("bits").distinct().collect()] or [63]  # 16 at most
+    wanted = (keys.withColumn("bits", F.explode(F.array(*map(F.lit, lengths)))).withColumn("stretch", F.expr("shiftright(doc_id, bits)"))
+              .join(places, ["bits", "stretch"]).filter(F.col("doc_id").between(F.col("first_id"), F.col("last_id"))))
     # The keys are small, but each shard is a file to read: without a fixed number, few tasks would get them all.
     tasks = int(doc_ids.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return wanted.select("doc_id", "path", "shard_start").repartition(tasks, "path").groupBy("path").applyInArrow(
