@@ -8,6 +8,8 @@ the job's columns. Jobs that need a saved stage or table write it when they are
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tabletrail.functions.pages import page_uri
 from tabletrail.functions.params import param_int, param_text
 from tabletrail.operators import audience, clicks, engagement, events as event_ops, funnel, identity, orders
 from tabletrail.operators import facts as facts_ops
-from tabletrail.operators import active_visitors, associations, export_changes, gap_intervals, identities, menus, model, segments, stats, visits
+from tabletrail.operators import active_visitors, associations, export_changes, gap_intervals, identities, menus, model, paths, segments, sharing, stats, visits
 from tabletrail.operators.ordered import global_position, position_within
 from tabletrail.plans import build, prepare, staged
 from tabletrail.sources import catalog, column_json, csv_files
@@ -356,6 +358,11 @@ def session_duration_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame
     return visits.session_durations(build_stage(spark, data_dir, "enriched"), current_orders(spark, data_dir))
 
 
+def frequent_failure_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page paths that many failed dining sessions contain, and how much commoner they are there."""
+    return paths.frequent_failure_paths(paths.journey_steps(build_stage(spark, data_dir, "enriched"), current_orders(spark, data_dir)))
+
+
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in five segments of similar ordering behaviour."""
     measures = segments.customer_measures(current_orders(spark, data_dir), order_journey(spark, data_dir))
@@ -594,6 +601,19 @@ def export_prepared_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return global_position(back, order, "position")
 
 
+def share_anonymous_facts(spark: SparkSession, data_dir: str, key: bytes | None = None, out: str | None = None) -> DataFrame:
+    """The prepared facts written to ``out`` as Parquet files for outside analysts, without personal data.
+
+    Files written with the same ``key`` have the same pseudonyms. By default the key is a new random one
+    that nobody keeps, so these files can't be linked with others.
+    """
+    labels = {rule.label for rule in load_click_rules(read_click_rules(spark, data_dir))}
+    shared = sharing.anonymous_facts(prepared_facts(spark, data_dir), labels, key or secrets.token_bytes(32))
+    out = out or new_run_dir(spark, "shared-facts")
+    shared.write.mode("errorifexists").parquet(out)
+    return spark.read.schema(shared.schema).parquet(out)
+
+
 def read_column_json_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw event columns written as column-major JSON and read back typed."""
     rows = read_web_events(spark, data_dir).select(

@@ -431,3 +431,30 @@ SELECT p.export_id, p.previous_export, l.field, l.missing / p.n, b.missing / p.p
        CASE WHEN l.known > 0 AND b.known > 0 THEN round(d.distance, 12) END
 FROM pairs p JOIN number_lists l USING (export_id) JOIN number_lists b ON b.export_id = p.previous_export AND b.field = l.field
 LEFT JOIN apart d ON d.export_id = p.export_id AND d.field = l.field"""
+
+
+def _path_levels(longest: int = 5) -> str:
+    """One table per path length: each journey's paths and where the journey first completes them."""
+    levels = ["ends_1 AS (SELECT j, failed, [step] AS path, min(n) AS n FROM numbered GROUP BY ALL)"]
+    for k in range(2, longest + 1):
+        levels.append(f"""grown_{k} AS (SELECT e.j, e.failed, list_append(e.path, s.step) AS path, min(s.n) AS n
+           FROM ends_{k - 1} e JOIN numbered s ON s.j = e.j AND s.n > e.n GROUP BY ALL),
+ends_{k} AS (SELECT * FROM grown_{k} WHERE path IN (SELECT path FROM grown_{k} GROUP BY path HAVING count(*) FILTER (WHERE failed) >= 0.1 * (SELECT failed FROM totals)))""")
+    return ",\n".join(levels)
+
+
+FREQUENT_FAILURE_PATHS_SQL = "WITH" + EVENT_FACTS_CTES + "," + _CURRENT_ORDERS_CTES + """,
+steps AS (SELECT DISTINCT (e.user_pseudo_id, e.ga_session_id, e.filled_order_id) AS j, c.session_status = 'Failed' AS failed, e.event_time AS t,
+                 CASE WHEN event_name = 'session_start' THEN 'session_start'
+                      WHEN starts_with(uri, '?') OR starts_with(uri, 'payment') THEN 'payment/approval' ELSE uri END AS step
+          FROM enriched e JOIN current_orders c ON c.order_id = e.filled_order_id
+          WHERE c.session_status IN ('Failed', 'Success') AND e.user_pseudo_id IS NOT NULL AND e.ga_session_id IS NOT NULL),
+changes AS (SELECT * FROM steps WHERE step IS NOT NULL QUALIFY step IS DISTINCT FROM lag(step) OVER (PARTITION BY j ORDER BY t, step)),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY j ORDER BY t, step) AS n FROM changes),
+totals AS (SELECT count(DISTINCT j) FILTER (WHERE failed) AS failed, count(DISTINCT j) FILTER (WHERE NOT failed) AS successful FROM numbered),
+""" + _path_levels() + """,
+counts AS (SELECT path, count(*) FILTER (WHERE failed) AS f, count(*) FILTER (WHERE NOT failed) AS s
+           FROM (FROM ends_2 UNION ALL FROM ends_3 UNION ALL FROM ends_4 UNION ALL FROM ends_5) GROUP BY path)
+SELECT path[1] AS page_1, path[2] AS page_2, path[3] AS page_3, path[4] AS page_4, path[5] AS page_5, f AS failed_journeys,
+       f / failed AS failed_share, s / nullif(successful, 0) AS success_share, (f / failed) / nullif(s / nullif(successful, 0), 0) AS lift
+FROM counts, totals WHERE f > 0 AND f / failed >= 0.1"""

@@ -65,6 +65,7 @@ CASES = {
     "suggest_menu_items": S.SUGGEST_MENU_ITEMS_SQL,
     "order_status_history": S.ORDER_STATUS_HISTORY_SQL,
     "session_duration_by_outcome": S.SESSION_DURATION_BY_OUTCOME_SQL,
+    "frequent_failure_paths": S.FREQUENT_FAILURE_PATHS_SQL,
     "refresh_dashboard": S.REFRESH_DASHBOARD_SQL,
     "audit_fact_build": S.AUDIT_FACT_BUILD_SQL,
 }
