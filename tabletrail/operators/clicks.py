@@ -61,14 +61,14 @@ def rule_hit_counts(events: DataFrame, rules: Sequence[ClickRule], rules_df: Dat
     shadowed by earlier rules (holds somewhere, names nothing)."""
     rows = click_rows(events)
     cols = {"path": F.col("__text"), **{k: v for k, v in part_columns(F.col("__text")).items() if k != "path"}}
-    held = F.filter(F.array(*[F.when(F.coalesce(rule_holds(r, F.col("__text"), cols), F.lit(False)),
-                                     F.lit(r.rule_no)) for r in rules]), lambda x: x.isNotNull())
-    per_click = rows.select(held.alias("held"))
-    exploded = per_click.select(F.explode("held").alias("rule_no"),
-                                F.element_at("held", 1).alias("first"))
-    counts = (exploded.groupBy("rule_no")
-              .agg(F.count(F.lit(1)).alias("holds"),
-                   F.count(F.when(F.col("rule_no") == F.col("first"), True)).alias("hits")))
+    held = F.array(*[F.when(F.coalesce(rule_holds(r, F.col("__text"), cols), F.lit(False)), F.lit(r.rule_no)) for r in rules])
+    # Clicks on which the same rules hold are counted together; their rules are told apart afterwards.
+    alike = rows.groupBy(held.alias("held")).agg(F.count(F.lit(1)).alias("n")).select(F.array_compact("held").alias("held"), "n")
+    # The outer explode keeps Spark from testing every click for an empty list first, which would
+    # repeat all rules and lookups in a filter on the raw events.
+    exploded = alike.select(F.explode_outer("held").alias("rule_no"), F.get("held", F.lit(0)).alias("first"), "n")
+    counts = (exploded.filter("rule_no is not null").groupBy("rule_no")
+              .agg(F.sum("n").alias("holds"), F.sum(F.when(F.col("rule_no") == F.col("first"), F.col("n"))).alias("hits")))
     base = rules_df.select(F.col("rule_no").cast("int").alias("rule_no"), "label")
     out = base.join(counts, "rule_no", "left")
     hits = F.coalesce("hits", F.lit(0)).cast("bigint")

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tables import sf_dir
 from tabletrail import jobs
+from tabletrail.functions import clicks as clicks_functions
 from tabletrail.operators import clicks, funnel, identities, model, stats
 from tabletrail.operators.ordered import fill_forward_then_back, global_position, position_within, previous_row
+from tabletrail.sources.tables import read_click_rules, read_web_events
 
 
 @pytest.fixture(scope="module")
@@ -154,3 +156,10 @@ def test_build_plan_has_no_python_and_no_global_windows(spark, capsys):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "SinglePartition" not in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_rule_counts_look_parameters_up_once_per_click(spark):
+    rules = clicks_functions.load_click_rules(read_click_rules(spark, sf_dir()))
+    counts = clicks.rule_hit_counts(read_web_events(spark, sf_dir()), rules, read_click_rules(spark, sf_dir()))
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_position") < 50  # not once for each rule
