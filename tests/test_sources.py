@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tables import sf_dir
 from tabletrail import jobs
+from tabletrail.functions.clicks import load_click_rules
 from tabletrail.functions.params import param_int
+from tabletrail.operators.facts import order_session_outcomes
+from tabletrail.plans import build
 from tabletrail.sources import column_json, csv_files, dumps, exports, files, folders
 from tabletrail.sources.files import land_files_report, list_files
 from tabletrail.streaming import ingest, live
@@ -142,6 +145,22 @@ def test_ingest_is_restartable_and_retires_consumed_files(spark, landing):
     assert third == first
 
 
+def test_facts_of_an_export_come_from_few_jobs(spark, landing):
+    root, _ = landing
+    rules = load_click_rules(jobs.read_click_rules(spark, sf_dir("sf0.001")))
+    orders, sessions = (read(spark, sf_dir("sf0.001")) for read in (jobs.read_order_records, jobs.read_dining_sessions))
+    docs = exports.read_documents(spark, root, "landing/ga", recursive=False).filter("path like '%events_20240101_00.json'")
+    events = exports.typed_events(exports.parse_documents(docs, only_valid=True))
+    expected = build.build_event_facts(events, orders, sessions, rules)
+    spark.sparkContext.setJobGroup("one-export", "")
+    with ingest.facts_per_export(docs, order_session_outcomes(orders, sessions), rules) as facts:
+        got = facts.drop("path").collect()
+    found = spark.sparkContext.statusTracker().getJobIdsForGroup("one-export")
+    spark.sparkContext.setJobGroup("others", "")
+    assert sorted(map(str, got)) == sorted(map(str, expected.collect()))
+    assert len(found) < 80
+
+
 def test_streams_equal_batch_results(spark):
     events = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "web_events.parquet"))
     src = tempfile.mkdtemp() + "/src"
