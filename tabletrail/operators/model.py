@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletrail.functions.labels import is_transition
+from tabletrail.session import save_and_reload
 
 FEATURES = ("visitors", "visits", "events", "engagement_msec", "transition_clicks", "transition_msec")
 TRAIN_SHARE = 80
@@ -45,7 +46,8 @@ def split_orders(features: DataFrame, seed: int = 7, train_share: int = TRAIN_SH
 
 def failed_session_classifier(journeys: DataFrame, prepared: DataFrame, seed: int = 7) -> DataFrame:
     """One row per order: its split and the predicted probability of a failed session."""
-    data = split_orders(order_features(journeys, prepared), seed)
+    # Scaling, training and scoring each read the features, often several times.
+    data = save_and_reload(split_orders(order_features(journeys, prepared), seed), "order-features")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)

@@ -11,8 +11,9 @@ from tables import sf_dir
 from tabletrail import jobs
 from tabletrail.functions import clicks as clicks_functions
 from tabletrail.operators import clicks, funnel, identities, model, stats
+from tabletrail.operators.events import event_digest
 from tabletrail.operators.ordered import fill_forward_then_back, global_position, position_within, previous_row
-from tabletrail.sources.tables import read_click_rules, read_web_events
+from tabletrail.sources.tables import read_click_rules, read_web_events, spread_input
 
 
 @pytest.fixture(scope="module")
@@ -163,3 +164,32 @@ def test_rule_counts_look_parameters_up_once_per_click(spark):
     counts = clicks.rule_hit_counts(read_web_events(spark, sf_dir()), rules, read_click_rules(spark, sf_dir()))
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("array_position") < 50  # not once for each rule
+
+
+def test_rows_of_few_splits_are_dealt_out_by_size(spark):
+    rows = spark.range(0, 400_000, 1, 1).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        assert spread_input(rows).rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def test_event_digest_tells_value_slots_apart(spark):
+    schema = "export_id string, params array<struct<key: string, float_value: double, double_value: double>>"
+    events = spark.createDataFrame([("a", [("k", 1.0, None)]), ("b", [("k", 1.0, None)]), ("a", [("k", None, 1.0)]), ("a", None)], schema)
+    assert events.select(event_digest(events)).distinct().count() == 3
+
+
+def test_visits_are_summed_without_moving_parameter_lists(spark):
+    plan = jobs.visit_summary(spark, sf_dir())._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("event_params" in line for line in grouped)
+
+
+def test_classifier_reads_saved_features(spark):
+    journeys = spark.range(200).select(F.col("id").alias("order_id"), F.when(F.col("id") % 3 == 0, "Failed").otherwise("Success").alias("session_status"),
+                                       *[(F.col("id") % n).alias(c) for n, c in enumerate(model.FEATURES[:4], 2)])
+    scored = model.failed_session_classifier(journeys, jobs.prepared_facts(spark, sf_dir("sf0.001")))
+    assert scored.count() == 200
+    assert all("order-features" in path for path in scored.inputFiles()) and scored.inputFiles()
