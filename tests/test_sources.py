@@ -184,6 +184,19 @@ def test_visit_ends_after_more_than_half_an_hour(spark):
     assert sorted((r.user_pseudo_id, r.events) for r in visits.collect()) == [("a", 2), ("b", 1), ("b", 1)]
 
 
+def test_late_events_join_visits_without_stream_state(spark):
+    minute = 60 * 1_000_000
+    out, schema = tempfile.mkdtemp(), "user_pseudo_id string, event_timestamp bigint"
+
+    def arrive(*minutes):
+        spark.createDataFrame([("a", m * minute) for m in minutes], schema).write.mode("append").parquet(out + "/src")
+        visits = live.stream_gap_sessions(spark, out + "/src", spark.createDataFrame([], schema).schema, out + "/ck", out + "/s")
+        return sorted(r.events for r in visits.collect())
+    assert arrive(0, 50, 50) == [1, 1]
+    assert arrive(25, 0) == [3]
+    assert not os.path.exists(out + "/ck/state")
+
+
 def test_stream_gap_sessions_and_reach_equal_brute_force(spark):
     events = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "web_events.parquet"))
     src = tempfile.mkdtemp() + "/src"
