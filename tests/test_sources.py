@@ -158,7 +158,7 @@ def test_facts_of_an_export_come_from_few_jobs(spark, landing):
     found = spark.sparkContext.statusTracker().getJobIdsForGroup("one-export")
     spark.sparkContext.setJobGroup("others", "")
     assert sorted(map(str, got)) == sorted(map(str, expected.collect()))
-    assert len(found) < 80
+    assert len(found) < 25
 
 
 def test_streams_equal_batch_results(spark):
