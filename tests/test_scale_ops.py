@@ -13,6 +13,7 @@ from tabletrail.functions import clicks as clicks_functions
 from tabletrail.operators import clicks, funnel, identities, model, stats
 from tabletrail.operators.events import event_digest
 from tabletrail.operators.ordered import fill_forward_then_back, global_position, position_within, previous_row
+from tabletrail.sources import tables
 from tabletrail.sources.tables import read_click_rules, read_web_events, spread_input
 
 
@@ -175,6 +176,19 @@ def test_rows_of_few_splits_are_dealt_out_by_size(spark):
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 
+def test_shuffles_get_more_partitions_with_larger_tables(spark, monkeypatch):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    try:
+        read_web_events(spark, sf_dir())
+        assert spark.conf.get(setting) == before
+        monkeypatch.setattr(tables, "SHUFFLE_FILE_BYTES", 1_000)
+        read_web_events(spark, sf_dir())
+        assert int(spark.conf.get(setting)) > 2 * int(before)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_event_digest_tells_value_slots_apart(spark):
     schema = "export_id string, params array<struct<key: string, float_value: double, double_value: double>>"
     events = spark.createDataFrame([("a", [("k", 1.0, None)]), ("b", [("k", 1.0, None)]), ("a", [("k", None, 1.0)]), ("a", None)], schema)
