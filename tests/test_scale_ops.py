@@ -13,6 +13,7 @@ from tabletrail.functions import clicks as clicks_functions
 from tabletrail.operators import clicks, funnel, identities, model, stats
 from tabletrail.operators.events import event_digest
 from tabletrail.operators.ordered import fill_forward_then_back, global_position, position_within, previous_row
+from tabletrail.plans import build
 from tabletrail.sources import tables
 from tabletrail.sources.tables import read_click_rules, read_web_events, spread_input
 
@@ -207,3 +208,11 @@ def test_classifier_reads_saved_features(spark):
     scored = model.failed_session_classifier(journeys, jobs.prepared_facts(spark, sf_dir("sf0.001")))
     assert scored.count() == 200
     assert all("order-features" in path for path in scored.inputFiles()) and scored.inputFiles()
+
+
+def test_the_jvm_can_compile_the_parameter_lookups(spark):
+    events = spark.read.parquet(f"{sf_dir()}/web_events.parquet").withColumn("event_seq", F.lit(1))
+    # The JVM interprets methods of 8,000 bytes and more.
+    code = build.flat_columns(events)._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [code.apply(i)._3().maxMethodCodeSize() for i in range(code.length())]
+    assert sizes and max(sizes) < 8_000
