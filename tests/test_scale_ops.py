@@ -210,6 +210,18 @@ def test_classifier_reads_saved_features(spark):
     assert all("order-features" in path for path in scored.inputFiles()) and scored.inputFiles()
 
 
+def test_jobs_over_saved_facts_size_their_shuffles(spark, monkeypatch):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    try:
+        jobs.prepared_facts(spark, sf_dir())
+        monkeypatch.setattr(tables, "SHUFFLE_FILE_BYTES", 1_000)
+        jobs.prepared_facts(spark, sf_dir())
+        assert int(spark.conf.get(setting)) > 2 * int(before)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_the_jvm_can_compile_the_parameter_lookups(spark):
     events = spark.read.parquet(f"{sf_dir()}/web_events.parquet").withColumn("event_seq", F.lit(1))
     # The JVM interprets methods of 8,000 bytes and more.
