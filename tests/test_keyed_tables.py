@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabletrail.operators import orders
 from tabletrail.schemas import EVENT_PARAMS
 from tabletrail.session import new_run_dir
+from tabletrail.streaming import live
 from tabletrail.streaming.keyed import KeyedTable
 from tabletrail.streaming.visits import stream_current_orders
 
@@ -95,3 +96,15 @@ def test_status_at_event_takes_the_day_s_dump(spark):
     found = [(r["order_id"], r["status_at_event"], r["latest_status"]) for r in orders.order_status_at_event(events, periods).collect()]
     assert sorted(found, key=str) == sorted([(1, None, "PAID"), (1, "PENDING", "PAID"), (1, "PENDING", "PAID"), (1, "PAID", "PAID"),
                                              (1, "PAID", "PAID"), (3, None, None)], key=str)
+
+
+def test_funnel_reach_counts_returning_visitors_once_and_keeps_no_stream_state(spark, tmp_path):
+    source, checkpoint, output = (str(tmp_path / name) for name in ("facts", "checkpoint", "reach"))
+    columns = "event_name string, uri string, user_pseudo_id string"
+    for rows in ([("Click", "menus", "a"), ("Click", "menus", "a"), ("session_start", "menus", "b"), ("Click", None, None)],
+                 [("Click", "menus", "a"), ("Click", "menus", "c")]):
+        facts = spark.createDataFrame(rows, columns)
+        facts.write.mode("append").parquet(source)
+        reach = live.stream_funnel_reach(spark, source, facts.schema, checkpoint, output)
+    assert {tuple(r) for r in reach.collect()} == {("menus", 2), ("session_start", 1), (None, 0)}
+    assert not (tmp_path / "checkpoint" / "state").exists()
