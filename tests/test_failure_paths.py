@@ -5,6 +5,8 @@ from collections import Counter
 from datetime import datetime, timedelta
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from tabletrail.operators import paths
 
 START = datetime(2024, 1, 1)
@@ -52,3 +54,16 @@ def test_journeys_of_one_outcome_or_none(spark):
         current = spark.createDataFrame([(1, outcome)], "order_id bigint, session_status string")
         found = paths.frequent_failure_paths(paths.journey_steps(events, current)).collect()
         assert [tuple(r) for r in found] == [("menus", "tab", None, None, None, 1, 1.0, None, None)] * n
+
+
+def test_paths_of_a_long_journey_grow_without_comparing_its_steps(spark):
+    pages = ["menus", "tab", "help", "cart"]
+    rows = [("v", 1, 1, "Click", pages[i % 4], START + timedelta(minutes=i)) for i in range(2000)]
+    events = spark.createDataFrame(rows, EVENTS)
+    steps = paths.journey_steps(events, spark.createDataFrame([(1, "Failed")], "order_id bigint, session_status string"))
+    assert dict(steps.dtypes)["place"] == "bigint"
+    following = {r["id"]: r["following"] for r in paths.following_steps(steps.withColumn("id", F.col("place")), pages).collect()}
+    places = sorted(following)
+    assert [following[p] for p in places] == [
+        [next((places[j] for j in range(i + 1, min(i + 5, 2000)) if j % 4 == page), None) for page in range(4)] for i in range(2000)]
+    assert paths.frequent_failure_paths(steps).count() == sum(4 ** n for n in range(2, 6))
