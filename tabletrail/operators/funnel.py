@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabletrail.functions.pages import funnel_step
 from tabletrail.operators.stats import exact_quantiles
+from tabletrail.session import save_and_reload
 
 # Outcome rows that always appear in the funnel report, even at zero.
 FIXED_OUTCOMES = ("success", "failed")
@@ -131,6 +132,7 @@ def ordered_funnel(prepared: DataFrame, steps: Sequence[str] = ORDERED_STEPS, li
     shortest = (seen.filter(F.col("own") & (took <= limit)).groupBy("store_id", "user_pseudo_id", "position")
                 .agg((F.min(took) / 1e6).alias("value"))
                 .select(F.struct("store_id", "position").alias("column"), "value"))
+    shortest = save_and_reload(shortest, "shortest-chains")  # counted and ranked
     counts = shortest.groupBy("column").agg(F.count(F.lit(1)).alias("visitors"))
     medians = exact_quantiles(shortest, (0.5,))
 

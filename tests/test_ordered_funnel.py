@@ -36,6 +36,14 @@ def test_ordered_funnel_equals_trying_all_chains(spark):
         assert r["conversion"] == (len(times) / before if before else None)
 
 
+def test_chains_are_looked_for_once(spark, capsys):
+    facts = spark.createDataFrame([("v", "S1", "session_start", None, START)], SCHEMA)
+    found = funnel.ordered_funnel(facts)
+    found.explain()
+    assert "RangeFrame" not in capsys.readouterr().out  # the windows over the steps
+    assert found.filter("visitors = 1").count() == 2
+
+
 def test_facts_of_one_time_are_told_by_step_and_outcome(spark):
     schema = "user_pseudo_id string, event_seq bigint, event_time timestamp, event_name string, uri string, session_status string"
     rows = [("v", 9, START, "Click", "menus", "Success"), ("v", 1, START, "Click", "payment/approval", "Failed"),
