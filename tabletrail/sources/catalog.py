@@ -48,6 +48,8 @@ def replace_partitions(df: DataFrame, namespace: str, table: str, partition: str
     Dynamic partition overwrite rewrites only the partitions the rows belong to, at job
     commit; a failed load raises and leaves every partition as it was. ``loaded`` holds all
     partition values of the load; those without rows in ``df`` are emptied.
+
+    Each task sorts its rows by partition before it writes them, so they are dealt out by size first.
     """
     spark = df.sparkSession
     name = ensure_partitioned_table(spark, df, namespace, table, partition)
@@ -55,14 +57,14 @@ def replace_partitions(df: DataFrame, namespace: str, table: str, partition: str
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.select(*columns).write.insertInto(name, overwrite=True)
+        df.select(*columns).hint("rebalance", partition).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     if loaded is None:
         return
     stored = spark.table(name)
-    emptied = (loaded.select(partition).distinct().join(df.select(partition), partition, "left_anti")
-               .join(stored.select(partition), partition, "left_semi"))
+    emptied = (loaded.select(partition).distinct().join(df.select(partition).distinct(), partition, "left_anti")
+               .join(stored.select(partition).distinct(), partition, "left_semi"))
     nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in stored.schema if f.name != partition)
     for row in emptied.collect():
         value = str(row[partition]).replace("\\", "\\\\").replace("'", "\\'")

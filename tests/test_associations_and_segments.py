@@ -71,3 +71,10 @@ def test_a_load_without_rows_empties_its_partition(spark):
     catalog.replace_partitions(rows, "loads", "emptied")
     catalog.replace_partitions(rows.filter("x = 1"), "loads", "emptied", loaded=rows.filter("x != 2"))
     assert sorted(r["x"] for r in catalog.read_table(spark, "loads", "emptied").collect()) == [1, 2]
+
+
+def test_loads_are_dealt_out_before_they_are_written(spark):
+    rows = spark.range(0, 800, 1, 8).selectExpr("id", "id % 3 x")
+    catalog.replace_partitions(rows, "loads", "dealt_out", "x")
+    stored = catalog.read_table(spark, "loads", "dealt_out")
+    assert (stored.count(), len(stored.inputFiles())) == (800, 3)
