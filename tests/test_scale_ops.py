@@ -1,5 +1,6 @@
 """Skew-safe and approximate operators against brute-force versions, and plan checks."""
 
+import re
 import random
 import tempfile
 
@@ -228,3 +229,13 @@ def test_the_jvm_can_compile_the_parameter_lookups(spark):
     code = build.flat_columns(events)._jdf.queryExecution().debug().codegenToSeq()
     sizes = [code.apply(i)._3().maxMethodCodeSize() for i in range(code.length())]
     assert sizes and max(sizes) < 8_000
+
+
+def test_events_are_shuffled_once_to_get_orders_and_totals(spark, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs.attach_orders_and_labels(spark, sf_dir("sf0.001")).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"hashpartitioning\([^)]*__salt", capsys.readouterr().out)) == 1
